@@ -64,3 +64,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(base: str, name: str) -> str:
     """Location of one landed table under a base folder."""
     return os.path.join(base, f"{name}.parquet")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Cuts the lineage of tables that many later jobs reuse (model fits run
+    dozens of jobs over their inputs): every reuse then starts from files
+    that survive lost executors, and plans stay small.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
