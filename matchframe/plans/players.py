@@ -19,6 +19,10 @@ FORM_STATS = ("minutes", "xg", "progressive_passes", "pressures", "defensive_act
 TEAM_FORM_INPUTS = ("xg_w", "progressive_passes_w", "pressures_w", "defensive_actions_w",
                     "depth_gap")
 
+# The logs record xG to two decimals; summing as decimals keeps equal
+# totals equal, so rank ties are resolved by player_id as intended.
+XG_DECIMAL = "decimal(18,2)"
+
 # Rank error bound for approximate distinct counts (relative standard deviation).
 DISTINCT_RSD = 0.01
 
@@ -98,7 +102,8 @@ def top_players_npxg(spark: SparkSession, base: str, top: int = 10) -> DataFrame
     """
     apps = MatchData(spark, base).appearances
     per_player = (apps.groupBy("league", "season", "player_id")
-                  .agg(F.sum("npxg").alias("npxg"), F.sum("minutes").cast("long").alias("minutes"),
+                  .agg(F.sum(F.col("npxg").cast(XG_DECIMAL)).cast("double").alias("npxg"),
+                       F.sum("minutes").cast("long").alias("minutes"),
                        F.count(F.lit(1)).alias("appearances"),
                        F.max_by("player", F.struct("date", "scraped_at")).alias("player"))
                   .where(F.col("npxg").isNotNull()))
@@ -248,3 +253,89 @@ def approx_player_npxg_quantiles(spark: SparkSession, base: str,
     return q.select("league", "season", F.col("n").alias("players"),
                     F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90"),
                     F.col("_q")[2].alias("q99"))
+
+
+# Reference SQL (DuckDB dialect) stating what the player jobs return.
+APPEARANCES_CTE = """
+latest_appearances AS (
+  SELECT * FROM player_match
+  QUALIFY row_number() OVER (PARTITION BY match_ref, player_id ORDER BY scraped_at DESC) = 1),
+appearances AS (
+  SELECT * FROM latest_appearances
+  WHERE NOT coalesce(minutes < 0 OR minutes > 130, false)
+    AND NOT coalesce(shots < 0, false) AND NOT coalesce(touches < 0, false)
+    AND NOT coalesce(passes_completed < 0, false) AND NOT coalesce(passes_attempted < 0, false)
+    AND NOT coalesce(progressive_passes < 0, false) AND NOT coalesce(pressures < 0, false)
+    AND NOT coalesce(defensive_actions < 0, false)
+    AND NOT coalesce(passes_completed > passes_attempted, false)
+    AND NOT coalesce(xg < 0, false) AND NOT coalesce(npxg < 0, false)
+    AND NOT coalesce(npxg > xg, false))"""
+
+TEAM_MINUTES_CHECK_SQL = f"""
+WITH {APPEARANCES_CTE},
+per_team AS (
+  SELECT match_ref, team, min(date) AS date, count(*) AS players,
+         count(*) FILTER (WHERE starter) AS starters, sum(minutes)::BIGINT AS minutes
+  FROM appearances GROUP BY match_ref, team)
+SELECT *, (count(*) OVER (PARTITION BY match_ref)) > 1 AS opponent_present,
+       starters = 11 AND minutes BETWEEN 900 AND 1100
+         AND (count(*) OVER (PARTITION BY match_ref)) > 1 AS ok
+FROM per_team"""
+
+PLAYER_PER90_RATES_SQL = f"""
+WITH {APPEARANCES_CTE}
+SELECT player_id, season, count(*) AS appearances, sum(minutes)::BIGINT AS minutes,
+       90 * sum(xg) / nullif(sum(minutes) FILTER (WHERE xg IS NOT NULL), 0) AS xg_per90,
+       90 * sum(progressive_passes)
+         / nullif(sum(minutes) FILTER (WHERE progressive_passes IS NOT NULL), 0)
+         AS progressive_passes_per90,
+       90 * sum(pressures) / nullif(sum(minutes) FILTER (WHERE pressures IS NOT NULL), 0)
+         AS pressures_per90,
+       90 * sum(defensive_actions)
+         / nullif(sum(minutes) FILTER (WHERE defensive_actions IS NOT NULL), 0)
+         AS defensive_actions_per90
+FROM appearances GROUP BY player_id, season"""
+
+MINUTES_WEIGHTED_STATS_SQL = f"""
+WITH {APPEARANCES_CTE}
+SELECT match_ref, team, min(league) AS league, min(season) AS season, min(date) AS date,
+       min(opponent) AS opponent, min(venue) AS venue, count(*) AS players,
+       sum(minutes)::BIGINT AS minutes,
+       sum(xg * minutes) / nullif(sum(minutes) FILTER (WHERE xg IS NOT NULL), 0) AS xg_w,
+       sum(progressive_passes * minutes)
+         / nullif(sum(minutes) FILTER (WHERE progressive_passes IS NOT NULL), 0)
+         AS progressive_passes_w,
+       sum(pressures * minutes) / nullif(sum(minutes) FILTER (WHERE pressures IS NOT NULL), 0)
+         AS pressures_w,
+       sum(defensive_actions * minutes)
+         / nullif(sum(minutes) FILTER (WHERE defensive_actions IS NOT NULL), 0)
+         AS defensive_actions_w
+FROM appearances GROUP BY match_ref, team"""
+
+SQUAD_DEPTH_SQL = f"""
+WITH {APPEARANCES_CTE},
+per_team AS (
+  SELECT match_ref, team, min(date) AS date,
+         90 * sum(xg) FILTER (WHERE starter)
+           / nullif(sum(minutes) FILTER (WHERE starter AND xg IS NOT NULL), 0) AS starter_xg90,
+         90 * sum(xg) FILTER (WHERE NOT starter)
+           / nullif(sum(minutes) FILTER (WHERE NOT starter AND xg IS NOT NULL), 0) AS bench_xg90
+  FROM appearances GROUP BY match_ref, team)
+SELECT *, starter_xg90 - bench_xg90 AS depth_gap FROM per_team"""
+
+PLAYER_NAME_COLLISIONS_SQL = """
+SELECT player, count(DISTINCT player_id) AS player_ids,
+       count(DISTINCT (match_ref, player_id)) AS appearances, count(DISTINCT team) AS teams
+FROM player_match GROUP BY player HAVING count(DISTINCT player_id) >= 2"""
+
+TOP_PLAYERS_NPXG_SQL = f"""
+WITH {APPEARANCES_CTE},
+per_player AS (
+  SELECT league, season, player_id, sum(npxg::DECIMAL(18,2))::DOUBLE AS npxg, sum(minutes)::BIGINT AS minutes,
+         count(*) AS appearances, arg_max(player, (date, scraped_at)) AS player
+  FROM appearances GROUP BY league, season, player_id HAVING sum(npxg) IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY league, season ORDER BY npxg DESC, player_id) AS rank
+  FROM per_player)
+SELECT league, season, rank::INT AS rank, player_id, player, npxg, minutes, appearances
+FROM ranked WHERE rank <= 10"""

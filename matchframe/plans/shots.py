@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from matchframe.plans.data import MatchData
 from matchframe.sources.schedule import played
 
-GOAL = F.col("result") == "Goal"
+def _goal():
+    return F.col("result") == "Goal"
 
 
 def ingest_shots(spark: SparkSession, base: str) -> DataFrame:
@@ -33,8 +34,8 @@ def shot_finishing(spark: SparkSession, base: str) -> DataFrame:
     shots = MatchData(spark, base).valid_shots
     np = F.col("situation") != "Penalty"
     return (shots.groupBy("league", "season", "team")
-            .agg(F.count(F.lit(1)).alias("shots"), F.count(F.when(GOAL, 1)).alias("goals"),
-                 F.sum("xg").alias("xg"), F.count(F.when(GOAL & np, 1)).alias("np_goals"),
+            .agg(F.count(F.lit(1)).alias("shots"), F.count(F.when(_goal(), 1)).alias("goals"),
+                 F.sum("xg").alias("xg"), F.count(F.when(_goal() & np, 1)).alias("np_goals"),
                  F.sum(F.when(np, F.col("xg")).otherwise(0.0)).alias("np_xg"))
             .withColumn("goals_minus_xg", F.col("goals") - F.col("xg")))
 
@@ -43,7 +44,7 @@ def shot_profile(spark: SparkSession, base: str) -> DataFrame:
     """Shots, goals, conversion, mean xG and shots on target by situation and body part."""
     shots = MatchData(spark, base).valid_shots
     return (shots.groupBy("league", "season", "situation", "shot_type")
-            .agg(F.count(F.lit(1)).alias("shots"), F.count(F.when(GOAL, 1)).alias("goals"),
+            .agg(F.count(F.lit(1)).alias("shots"), F.count(F.when(_goal(), 1)).alias("goals"),
                  F.avg("xg").alias("mean_xg"),
                  F.count(F.when(F.col("result").isin("Goal", "SavedShot"), 1)).alias("on_target"))
             .withColumn("conversion", F.col("goals") / F.col("shots"))
@@ -57,7 +58,7 @@ def shot_map_grid(spark: SparkSession, base: str) -> DataFrame:
     x_bin = F.least(F.floor(F.col("x") * 10), F.lit(9)).cast("int")
     y_bin = F.least(F.floor(F.col("y") * 10), F.lit(9)).cast("int")
     return (shots.groupBy("league", "season", x_bin.alias("x_bin"), y_bin.alias("y_bin"))
-            .agg(F.count(F.lit(1)).alias("shots"), F.count(F.when(GOAL, 1)).alias("goals"),
+            .agg(F.count(F.lit(1)).alias("shots"), F.count(F.when(_goal(), 1)).alias("goals"),
                  F.sum("xg").alias("xg")))
 
 
@@ -112,9 +113,78 @@ def timeline_from_shots(shots: DataFrame) -> DataFrame:
     """
     per_minute = (shots.groupBy("game_id", "team", "minute")
                   .agg(F.count(F.lit(1)).alias("n_shots"), F.sum("xg").alias("minute_xg"),
-                       F.count(F.when(GOAL, 1)).alias("_goals")))
+                       F.count(F.when(_goal(), 1)).alias("_goals")))
     w = (Window.partitionBy("game_id", "team").orderBy("minute")
          .rowsBetween(Window.unboundedPreceding, 0))
     return per_minute.select("game_id", "team", "minute", "n_shots", "minute_xg",
                              F.sum("minute_xg").over(w).alias("cum_xg"),
                              F.sum("_goals").over(w).cast("long").alias("cum_goals"))
+
+
+# Reference SQL (DuckDB dialect) stating what the shot jobs return; the
+# tests run it over the same tables and compare.
+VALID_SHOTS_CTE = """
+unique_shots AS (
+  SELECT * FROM shots
+  QUALIFY row_number() OVER (PARTITION BY shot_id ORDER BY scraped_at) = 1),
+valid_shots AS (
+  SELECT * FROM unique_shots
+  WHERE xg BETWEEN 0 AND 1 AND x BETWEEN 0 AND 1 AND y BETWEEN 0 AND 1 AND minute >= 0
+    AND h_a IN ('h', 'a')
+    AND result IN ('Goal', 'SavedShot', 'MissedShots', 'BlockedShot', 'ShotOnPost')
+    AND situation IN ('OpenPlay', 'FromCorner', 'SetPiece', 'DirectFreekick', 'Penalty')
+    AND shot_type IN ('RightFoot', 'LeftFoot', 'Head'))"""
+
+SHOT_FINISHING_SQL = f"""
+WITH {VALID_SHOTS_CTE}
+SELECT league, season, team, count(*) AS shots,
+       count(*) FILTER (WHERE result = 'Goal') AS goals, sum(xg) AS xg,
+       count(*) FILTER (WHERE result = 'Goal' AND situation <> 'Penalty') AS np_goals,
+       coalesce(sum(xg) FILTER (WHERE situation <> 'Penalty'), 0) AS np_xg,
+       count(*) FILTER (WHERE result = 'Goal') - sum(xg) AS goals_minus_xg
+FROM valid_shots GROUP BY league, season, team"""
+
+SHOT_PROFILE_SQL = f"""
+WITH {VALID_SHOTS_CTE}
+SELECT league, season, situation, shot_type, count(*) AS shots,
+       count(*) FILTER (WHERE result = 'Goal') AS goals,
+       count(*) FILTER (WHERE result = 'Goal') / count(*) AS conversion,
+       avg(xg) AS mean_xg,
+       count(*) FILTER (WHERE result IN ('Goal', 'SavedShot')) AS on_target
+FROM valid_shots GROUP BY league, season, situation, shot_type"""
+
+SHOT_MAP_GRID_SQL = f"""
+WITH {VALID_SHOTS_CTE}
+SELECT league, season, least(floor(10 * x), 9)::INT AS x_bin, least(floor(10 * y), 9)::INT AS y_bin,
+       count(*) AS shots, count(*) FILTER (WHERE result = 'Goal') AS goals, sum(xg) AS xg
+FROM valid_shots GROUP BY ALL"""
+
+XG_TIMELINE_SQL = f"""
+WITH {VALID_SHOTS_CTE},
+per_minute AS (
+  SELECT game_id, team, minute, count(*) AS n_shots, sum(xg) AS minute_xg,
+         count(*) FILTER (WHERE result = 'Goal') AS goals
+  FROM valid_shots GROUP BY game_id, team, minute)
+SELECT game_id, team, minute, n_shots, minute_xg,
+       sum(minute_xg) OVER (PARTITION BY game_id, team ORDER BY minute) AS cum_xg,
+       sum(goals) OVER (PARTITION BY game_id, team ORDER BY minute)::BIGINT AS cum_goals
+FROM per_minute"""
+
+SHOT_XG_RECONCILIATION_SQL = f"""
+WITH {VALID_SHOTS_CTE},
+current_schedule AS (
+  SELECT * FROM xg_schedule
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY scraped_at DESC) = 1),
+per_game AS (
+  SELECT game_id, count(*) FILTER (WHERE h_a = 'h') AS hs, count(*) FILTER (WHERE h_a = 'a') AS aws,
+         coalesce(sum(xg) FILTER (WHERE h_a = 'h'), 0) AS hx,
+         coalesce(sum(xg) FILTER (WHERE h_a = 'a'), 0) AS ax
+  FROM valid_shots GROUP BY game_id),
+joined AS (
+  SELECT s.game_id, s.league, s.season, coalesce(hs, 0) AS home_shots, coalesce(aws, 0) AS away_shots,
+         coalesce(hx, 0) AS home_shot_xg, coalesce(ax, 0) AS away_shot_xg,
+         s.home_xg - coalesce(hx, 0) AS home_gap, s.away_xg - coalesce(ax, 0) AS away_gap
+  FROM current_schedule s LEFT JOIN per_game p USING (game_id) WHERE s.is_result)
+SELECT *, CASE WHEN coalesce(abs(home_gap) > 0.001, false) OR coalesce(abs(away_gap) > 0.001, false)
+               THEN true WHEN home_gap IS NULL OR away_gap IS NULL THEN NULL ELSE false END AS mismatch
+FROM joined"""

@@ -91,3 +91,69 @@ def schedule_revisions(spark: SparkSession, base: str) -> DataFrame:
 def postponed_games(spark: SparkSession, base: str) -> DataFrame:
     """Games planned for one day and played on another."""
     return schedule_source.postponed_games(MatchData(spark, base).xg_schedule)
+
+
+# Reference SQL (DuckDB dialect) stating what the schedule jobs return.
+CURRENT_SCHEDULE_CTE = """
+current_schedule AS (
+  SELECT * FROM xg_schedule
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY scraped_at DESC) = 1)"""
+
+TEAM_XG_CTE = CURRENT_SCHEDULE_CTE + """,
+team_xg AS (
+  SELECT game_id, league, season, CAST(date AS DATE) AS date, home_team AS team, 'H' AS venue,
+         home_xg AS xg_for, away_xg AS xg_against
+  FROM current_schedule WHERE is_result AND home_xg IS NOT NULL AND away_xg IS NOT NULL
+  UNION ALL
+  SELECT game_id, league, season, CAST(date AS DATE), away_team, 'A', away_xg, home_xg
+  FROM current_schedule WHERE is_result AND home_xg IS NOT NULL AND away_xg IS NOT NULL)"""
+
+CURRENT_SCHEDULE_SQL = f"WITH {CURRENT_SCHEDULE_CTE} SELECT * FROM current_schedule"
+
+TEAM_XG_SQL = f"WITH {TEAM_XG_CTE} SELECT * FROM team_xg"
+
+TEAM_ROLLING_FORM_SQL = f"""
+WITH {TEAM_XG_CTE}
+SELECT game_id, team, date, venue, xg_for - xg_against AS xg_diff,
+       avg(xg_for - xg_against) OVER (PARTITION BY team ORDER BY date, game_id
+                                      ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS xg_diff_roll
+FROM team_xg"""
+
+TEAM_LAG_SQL = f"""
+WITH {TEAM_XG_CTE}
+SELECT game_id, venue, team, date, xg_for - xg_against AS xg_diff,
+       lag(xg_for - xg_against) OVER (PARTITION BY team ORDER BY date, game_id) AS prev_xg_diff
+FROM team_xg"""
+
+SEASON_XG_TABLE_SQL = f"""
+WITH {CURRENT_SCHEDULE_CTE},
+sides AS (
+  SELECT league, season, home_team AS team, home_goals AS gf, away_goals AS ga,
+         home_xg AS xf, away_xg AS xa FROM current_schedule WHERE is_result
+  UNION ALL
+  SELECT league, season, away_team, away_goals, home_goals, away_xg, home_xg
+  FROM current_schedule WHERE is_result)
+SELECT league, season, team, count(*) AS played,
+       sum(CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END)::BIGINT AS points,
+       sum(gf)::BIGINT AS goals_for, sum(ga)::BIGINT AS goals_against,
+       count(*) FILTER (WHERE xf IS NOT NULL AND xa IS NOT NULL) AS xg_games,
+       sum(xf) FILTER (WHERE xf IS NOT NULL AND xa IS NOT NULL) AS xg_for,
+       sum(xa) FILTER (WHERE xf IS NOT NULL AND xa IS NOT NULL) AS xg_against
+FROM sides GROUP BY league, season, team"""
+
+POSTPONED_GAMES_SQL = """
+WITH latest AS (
+  SELECT * FROM xg_schedule
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY scraped_at DESC) = 1),
+played AS (
+  SELECT game_id, CAST(date AS DATE) AS played_date FROM xg_schedule WHERE is_result
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY scraped_at DESC) = 1),
+planned AS (
+  SELECT game_id, CAST(date AS DATE) AS planned_date FROM xg_schedule WHERE NOT is_result
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY scraped_at DESC) = 1),
+moved AS (
+  SELECT DISTINCT u.game_id FROM xg_schedule u JOIN played p USING (game_id)
+  WHERE NOT u.is_result AND CAST(u.date AS DATE) <> p.played_date)
+SELECT l.game_id, l.league, l.season, l.home_team, l.away_team, planned_date, played_date,
+       CAST(played_date - planned_date AS INT) AS days_moved
+FROM moved JOIN latest l USING (game_id) JOIN played USING (game_id) JOIN planned USING (game_id)"""
