@@ -13,7 +13,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.functions.columns import season_to_code
 from matchframe.operators.features import Features, rolling_features
 from matchframe.operators.teams import team_xg
 from matchframe.sources.players import ValidatedRows, validate_appearances
@@ -102,6 +101,11 @@ class MatchData:
         return self.validated_shots.rows
 
 
+def season_code(season: str) -> str:
+    """``2022-2023`` -> ``2223``."""
+    return f"{season[2:4]}{season[7:9]}"
+
+
 class SelectedMatchData(MatchData):
     """MatchData restricted to chosen leagues and seasons.
 
@@ -114,7 +118,7 @@ class SelectedMatchData(MatchData):
         super().__init__(spark, base)
         self.leagues = list(leagues)
         self.seasons = list(seasons)
-        known = {r["league"] for r in super().league_codes
+        known = {r["league"] for r in self.table("league_codes")
                  .where(F.col("league").isin(*self.leagues)).select("league").collect()}
         missing = sorted(set(self.leagues) - known)
         if missing:
@@ -127,7 +131,7 @@ class SelectedMatchData(MatchData):
     @cached_property
     def result_files(self) -> DataFrame:
         codes = [r["code"] for r in self.league_codes.select("code").collect()]
-        season_codes = [f"{s[2:4]}{s[7:9]}" for s in self.seasons]
+        season_codes = [season_code(s) for s in self.seasons]
         paths = [f"landing/results/{s}/{c}.csv" for s in season_codes for c in codes]
         return self.table("result_files").where(F.col("path").isin(*paths))
 
@@ -136,5 +140,3 @@ class SelectedMatchData(MatchData):
         return self.table("xg_schedule").where(F.col("league").isin(*self.leagues)
                                                & F.col("season").isin(*self.seasons))
 
-
-__all__ = ["MatchData", "SelectedMatchData", "season_to_code"]
