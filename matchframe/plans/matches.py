@@ -58,6 +58,16 @@ def reconcile_matches(spark: SparkSession, base: str, strict: bool = False) -> D
     return rec.matches
 
 
+def unmapped_team_names(spark: SparkSession, base: str) -> DataFrame:
+    """Raw results-file team names that have no alias row, sorted."""
+    return MatchData(spark, base).rolling((5,)).reconciled.unmapped
+
+
+def unmatched_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Mapped results rows lacking the home or away team's xG on that date."""
+    return MatchData(spark, base).rolling((5,)).reconciled.unmatched
+
+
 def reconcile_reports(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """The three reconciliation reports as DataFrames."""
     rec = MatchData(spark, base).rolling((5,)).reconciled
