@@ -66,11 +66,16 @@ def team_components(matches: DataFrame) -> DataFrame:
             updated = updated.checkpoint()
         else:
             updated = updated.cache()
+        # A full count (not limit(1)) computes every partition of the
+        # cached round, so releasing the previous round costs no recompute.
         changed = (updated.join(labels.withColumnRenamed("label", "_old"), "team")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
+                   .agg(F.count(F.when(F.col("label") != F.col("_old"), 1)).alias("n"))
+                   .first()["n"])
+        labels.unpersist()
         labels = updated
         if changed == 0:
             break
+    edges.unpersist()
     return labels.withColumnRenamed("label", "component")
 
 

@@ -72,27 +72,33 @@ def team_form(team_xg: DataFrame, window: int = 5, by: tuple[str, ...] = ("team"
             .withColumn("_src_last", lagged_max(F.col("date"), keys, order, window)))
 
 
-def as_of_value(rows: DataFrame, probes: DataFrame, value: str, name: str) -> DataFrame:
+def as_of_value(rows: DataFrame, probes: DataFrame, value: str, name: str,
+                keys: tuple[str, ...] = ("_probe_id",)) -> DataFrame:
     """For each probe (team, date), ``value`` of the team's latest row dated
     strictly before the probe's date; null when there is none.
 
     ``rows`` has team, date, game_id and a non-null ``value``; ``probes`` has
-    ``_probe_id``, team and date.  Probes are merged into the team's time
-    series, sorted before same-day rows, and the last value is carried
-    forward with ``last(..., ignorenulls)``: an as-of join in one window
-    pass, with no range join and no pairs.  Returns (_probe_id, name).
+    team, date and the ``keys`` columns naming each probe (they may be team
+    and date themselves).  Probes are merged into the team's time series,
+    sorted before same-day rows, and the last value is carried forward with
+    ``last(..., ignorenulls)``: an as-of join in one window pass, with no
+    range join and no pairs.  Returns (``keys``..., name).
     """
+    tagged = [f"_key_{k}" for k in keys]
     data = rows.select("team", "date", "game_id", F.col(value).alias("_v"),
-                       F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_probe_id"))
+                       F.lit(1).alias("_kind"),
+                       *[F.lit(None).cast(probes.schema[k].dataType).alias(t)
+                         for k, t in zip(keys, tagged)])
     asks = probes.select("team", "date", F.lit(None).cast("long").alias("game_id"),
                          F.lit(None).cast(rows.schema[value].dataType).alias("_v"),
-                         F.lit(0).alias("_kind"), "_probe_id")
+                         F.lit(0).alias("_kind"),
+                         *[F.col(k).alias(t) for k, t in zip(keys, tagged)])
     w = entity_window(["team"], ["date", "_kind", "game_id"]).rowsBetween(
         Window.unboundedPreceding, -1)
     return (data.unionByName(asks)
             .withColumn(name, F.last("_v", ignorenulls=True).over(w))
             .where(F.col("_kind") == 0)
-            .select("_probe_id", name))
+            .select(*[F.col(t).alias(k) for k, t in zip(keys, tagged)], name))
 
 
 def as_of_form(team_xg: DataFrame, probes: DataFrame, window: int = 5,

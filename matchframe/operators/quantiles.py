@@ -1,9 +1,9 @@
 """Distributed quantiles: approximate within a rank bound, and exact.
 
-The exact version never gathers a column into one task: an approximate
-pass brackets each wanted rank, a second pass counts the values below the
-bracket and returns the (value, count) pairs inside it, whose size is a
-small fraction of the data set by the approximation accuracy.
+The exact version never gathers a column into one task: approximate passes
+narrow a bracket around each wanted rank, counting the values below and
+inside it, until the bracket is small enough that its (value, count) pairs
+can be read on the driver; that size is capped, not a fraction of the data.
 """
 
 from __future__ import annotations
@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 # percentile_approx accuracy: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
+# Most distinct values per wanted rank whose (value, count) cells reach the
+# driver (estimated with HyperLogLog, so exceeded by a few percent at most).
+MAX_GATHERED_CELLS = 50_000
+# Narrowing passes before giving up (each shrinks a bracket ~2500-fold).
+MAX_REFINEMENTS = 12
 
 
 def approx_quantiles(df: DataFrame, column: str, probs: list[float],
@@ -27,44 +32,93 @@ def approx_quantiles(df: DataFrame, column: str, probs: list[float],
                  F.percentile_approx(column, probs, accuracy).alias("_q")))
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> tuple[int, list]:
+def _cells(values: DataFrame, brackets: dict[int, tuple]) -> list:
+    """Sorted (v, count) pairs of the values inside any bracket."""
+    inside = None
+    for lo, hi, _, _, _ in brackets.values():
+        cond = _within(lo, hi)
+        inside = cond if inside is None else inside | cond
+    return values.where(inside).groupBy("v").count().orderBy("v").collect()
+
+
+def _within(lo, hi):
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col("v") >= lo)
+    if hi is not None:
+        cond = cond & (F.col("v") <= hi)
+    return cond
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: list[float],
+                    max_cells: int = MAX_GATHERED_CELLS) -> tuple[int, list]:
     """Linearly interpolated quantiles of a column (nulls skipped).
 
     Returns ``(n, [value per prob])``; values are None when n is 0.
     Quantile q lies at position q*(n-1) of the ascending values.
+
+    Each wanted rank keeps a bracket [lo, hi] of values known to contain
+    it, with the count of values below and inside and an estimate of the
+    distinct values inside.  While a bracket may hold more than
+    ``max_cells`` distinct values, an approximate quantile of the values
+    inside it narrows it (every pass divides its size by about
+    ``APPROX_ACCURACY / 4``); then its distinct values and their counts are
+    gathered and the rank is read off.  What reaches the driver is capped by
+    ``max_cells`` per rank, whatever the data size.
     """
     values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("v"))
     n = values.count()
     if n == 0:
         return 0, [None] * len(probs)
     ranks = sorted({r for q in probs for r in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
-    slack = 2 * n / APPROX_ACCURACY + 1
-    lo_probs = [max(0.0, (r - slack) / n) for r in ranks]
-    hi_probs = [min(1.0, (r + slack + 1) / n) for r in ranks]
-    bounds = values.agg(F.percentile_approx("v", lo_probs + hi_probs, APPROX_ACCURACY)
-                        .alias("b")).first()["b"]
-    lows, highs = bounds[:len(ranks)], bounds[len(ranks):]
-    below = values.agg(*[F.count(F.when(F.col("v") < lo, 1)).alias(f"b{i}")
-                         for i, lo in enumerate(lows)]).first()
-    inside = None
-    for lo, hi in zip(lows, highs):
-        cond = (F.col("v") >= lo) & (F.col("v") <= hi)
-        inside = cond if inside is None else inside | cond
-    cells = values.where(inside).groupBy("v").count().orderBy("v").collect()
+    # rank -> (lo, hi, values below lo, values in [lo, hi], distinct values
+    # in [lo, hi] estimated); None is unbounded.
+    brackets = {r: (None, None, 0, n, n) for r in ranks}
+    widen = 1
+    for _ in range(MAX_REFINEMENTS):
+        wide = {r: b for r, b in brackets.items() if b[4] > max_cells}
+        if not wide:
+            break
+        bounds = values.agg(*[
+            F.percentile_approx(F.when(_within(lo, hi), F.col("v")),
+                                [max(0.0, (r - below - slack) / m),
+                                 min(1.0, (r - below + slack + 1) / m)],
+                                APPROX_ACCURACY).alias(f"b{r}")
+            for r, (lo, hi, below, m, _) in wide.items()
+            for slack in [widen * (2 * m / APPROX_ACCURACY + 1)]]).first()
+        counts = values.agg(*[
+            agg
+            for r, (lo, hi, _, _, _) in wide.items()
+            for new_lo, new_hi in [tuple(bounds[f"b{r}"])]
+            for agg in (F.count(F.when(_within(lo, hi) & (F.col("v") < new_lo), 1)).alias(f"l{r}"),
+                        F.count(F.when(_within(new_lo, new_hi), 1)).alias(f"m{r}"),
+                        F.approx_count_distinct(F.when(_within(new_lo, new_hi), F.col("v")))
+                        .alias(f"d{r}"))]).first()
+        missed = False
+        for r, (lo, hi, below, m, _) in wide.items():
+            new_lo, new_hi = bounds[f"b{r}"]
+            new_below, new_m = below + counts[f"l{r}"], counts[f"m{r}"]
+            if new_below <= r < new_below + new_m:
+                distinct = 1 if new_lo == new_hi else counts[f"d{r}"]
+                brackets[r] = (new_lo, new_hi, new_below, new_m, distinct)
+            else:
+                missed = True
+        # A bracket that missed its rank (beyond the sketch's error bound)
+        # is retried with a wider margin.
+        widen = widen * 4 if missed else 1
+    else:
+        raise RuntimeError("quantile brackets did not narrow; raise max_cells")
+    cells = _cells(values, brackets)
     found: dict[int, float] = {}
-    for i, (r, lo, hi) in enumerate(zip(ranks, lows, highs)):
-        pos = below[f"b{i}"]
+    for r, (lo, hi, below, _, _) in brackets.items():
+        pos = below
         for cell in cells:
-            if cell["v"] < lo or cell["v"] > hi:
+            if (lo is not None and cell["v"] < lo) or (hi is not None and cell["v"] > hi):
                 continue
             if pos <= r < pos + cell["count"]:
                 found[r] = cell["v"]
                 break
             pos += cell["count"]
-        if r not in found:
-            # The approximate bracket missed (it should not): locate this
-            # rank with a distributed sort instead.
-            found[r] = values.orderBy("v").offset(r).limit(1).first()["v"]
     out = []
     for q in probs:
         pos = q * (n - 1)

@@ -159,17 +159,17 @@ def prior_matches(spark: SparkSession, base: str, window: int = 5) -> DataFrame:
     on (team, position): equi-joins only, no range join.
     """
     data = MatchData(spark, base)
-    feats = (data.features.where(F.col("xg_diff_5").isNotNull())
-             .withColumn("_probe_row", F.monotonically_increasing_id()))
-    probes = (feats.select("_probe_row", "match_id", "date",
-                           F.inline(F.array(
-                               F.struct(F.lit("home").alias("side"), F.col("home_team").alias("team")),
-                               F.struct(F.lit("away").alias("side"), F.col("away_team").alias("team")))))
-              .withColumn("_probe_id", F.monotonically_increasing_id()))
+    sides = (data.features.where(F.col("xg_diff_5").isNotNull())
+             .select("match_id", "date", F.inline(F.array(
+                 F.struct(F.lit("home").alias("side"), F.col("home_team").alias("team")),
+                 F.struct(F.lit("away").alias("side"), F.col("away_team").alias("team"))))))
     rows = data.team_xg.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("team").orderBy("date", "game_id")))
-    last_pos = as_of_value(rows, probes, "_pos", "_last_pos")
-    wanted = (probes.join(last_pos, "_probe_id")
+    # The latest earlier position depends only on (team, date), so each
+    # distinct pair is looked up once and joined back on those columns.
+    asks = sides.select("team", "date").distinct()
+    last_pos = as_of_value(rows, asks, "_pos", "_last_pos", keys=("team", "date"))
+    wanted = (sides.join(last_pos, ["team", "date"])
               .where(F.col("_last_pos").isNotNull())
               .select("match_id", "side", "team", "_last_pos",
                       F.explode(F.sequence(F.lit(1), F.least(F.lit(window),

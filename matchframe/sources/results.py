@@ -93,29 +93,36 @@ def _blank_to_null(value: Column) -> Column:
     return F.when(value != "", value)
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """One row per line after the header of each file in ``files``.
+def _all_lines(files: DataFrame) -> DataFrame:
+    """One row per line of each file in ``files``, header line included.
 
-    Keeps every column of ``files`` except the content, and adds
-    ``line_no`` (1-based line in the file, the header being line 1),
-    ``line`` (the text), ``fields``, ``header``, ``is_empty`` and the parsed
-    ``date``.
+    The header is split once per file, before the lines are exploded, so
+    each line is parsed once and binds its fields to its own file's header.
     """
     keep = [c for c in files.columns if c != "content"]
     exploded = (files
                 .select(*keep, _lines(F.col("content")).alias("_lines"))
                 .select(*keep,
                         F.transform(_fields(F.get(F.col("_lines"), 0)), F.trim).alias("header"),
-                        F.posexplode(F.col("_lines")).alias("_pos", "line"))
-                .where(F.col("_pos") > 0))
+                        F.posexplode(F.col("_lines")).alias("_pos", "line")))
     fields = _fields(F.col("line"))
     return (exploded
             .withColumn("line_no", (F.col("_pos") + 1).cast("int"))
             .withColumn("fields", fields)
             .withColumn("is_empty", F.forall(F.col("fields"), lambda f: f == ""))
             .withColumn("date_text", F.trim(field(F.col("fields"), F.col("header"), "Date")))
-            .withColumn("date", day_first_date(F.col("date_text")))
-            .drop("_pos"))
+            .withColumn("date", day_first_date(F.col("date_text"))))
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """One row per line after the header of each file in ``files``.
+
+    Keeps every column of ``files`` except the content, and adds
+    ``line_no`` (1-based line in the file, the header being line 1),
+    ``line`` (the text), ``fields``, ``header``, ``is_empty`` and the parsed
+    ``date``.
+    """
+    return _all_lines(files).where(F.col("_pos") > 0).drop("_pos")
 
 
 def typed_results(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -159,29 +166,20 @@ def ingest_results(result_files: DataFrame, league_codes: DataFrame) -> ParsedRe
 def fetch_inventory(result_files: DataFrame, league_codes: DataFrame) -> DataFrame:
     """Per path: fetch count, newest fetch time and its line counts.
 
-    Line counts come from higher-order functions over each file's line
-    array, so the newest fetch is never exploded into rows.
+    The newest fetch of each path is exploded into lines (header kept, so a
+    file with no data lines still yields a row) and counted per path.  The
+    lines come from one input row, so partial aggregation folds them back
+    to one row per path inside the task that exploded them.
     """
     latest = with_file_keys(latest_fetches(result_files), league_codes)
-    lines = _lines(F.col("content"))
-    header = F.transform(_fields(F.get(lines, 0)), F.trim)
-    body = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
-    date_idx = F.array_position(header, F.lit("Date")).cast("int") - 1
-
-    def empty(line: Column) -> Column:
-        return F.forall(_fields(line), lambda f: f == "")
-
-    def dated(line: Column) -> Column:
-        return day_first_date(F.trim(F.get(_fields(line), date_idx))).isNotNull()
-
-    return (latest
-            .withColumn("_body", body)
-            .select(
-                "path", "league", "season", "fetches",
-                F.col("fetched_at").alias("latest_fetched_at"),
-                F.size("_body").cast("long").alias("lines"),
-                F.size(F.filter("_body", empty)).cast("long").alias("empty_lines"),
-                F.size(F.filter("_body", lambda l: ~empty(l) & dated(l))).cast("long")
-                 .alias("data_lines"),
-                F.size(F.filter("_body", lambda l: ~empty(l) & ~dated(l))).cast("long")
-                 .alias("bad_date_lines")))
+    body = F.col("_pos") > 0
+    data = body & ~F.col("is_empty")
+    return (_all_lines(latest)
+            .groupBy("path", "league", "season", "fetches", "fetched_at")
+            .agg(F.count(F.when(body, 1)).alias("lines"),
+                 F.count(F.when(body & F.col("is_empty"), 1)).alias("empty_lines"),
+                 F.count(F.when(data & F.col("date").isNotNull(), 1)).alias("data_lines"),
+                 F.count(F.when(data & F.col("date").isNull(), 1)).alias("bad_date_lines"))
+            .select("path", "league", "season", "fetches",
+                    F.col("fetched_at").alias("latest_fetched_at"),
+                    "lines", "empty_lines", "data_lines", "bad_date_lines"))

@@ -140,6 +140,19 @@ def test_exact_quantiles_match_numpy(spark):
     assert np.allclose(qs, np.quantile(values, [0.25, 0.5, 0.75]), atol=1e-12)
 
 
+@pytest.mark.parametrize("max_cells", [10, 200])
+def test_exact_quantiles_narrow_large_brackets(spark, max_cells):
+    # Few gathered cells force several narrowing passes; heavy ties and
+    # extreme quantiles check the counts below and inside each bracket.
+    rng = np.random.default_rng(5)
+    values = np.concatenate([np.round(rng.exponential(size=20000), 2), np.full(3000, 0.5)])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(7)
+    probs = [0.0, 0.001, 0.25, 0.5, 0.75, 0.999, 1.0]
+    n, qs = exact_quantiles(df, "v", probs, max_cells=max_cells)
+    assert n == len(values)
+    assert np.allclose(qs, np.quantile(values, probs), atol=1e-12)
+
+
 def test_feature_summary_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
     _, qs = exact_quantiles(df, "v", [0.25, 0.5, 0.75])

@@ -62,6 +62,16 @@ def test_fetch_inventory_counts(spark):
     assert inv["landing/results/2324/ZZ9.csv"]["league"] is None
 
 
+def test_fetch_inventory_matches_csv_module_reader(spark):
+    cols = ["path", "league", "season", "fetches", "latest_fetched_at", "lines", "empty_lines",
+            "data_lines", "bad_date_lines"]
+    for folder in ("sf0.01", "odd"):
+        base = sf(folder)
+        files = spark.read.parquet(f"{base}/result_files.parquet")
+        codes = spark.read.parquet(f"{base}/league_codes.parquet")
+        assert_same_rows(fetch_inventory(files, codes), brute.fetch_inventory(base), cols)
+
+
 def test_ingest_matches_csv_module_reader(spark):
     for folder in ("sf0.01", "odd"):
         base = sf(folder)
