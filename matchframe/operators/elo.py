@@ -3,8 +3,9 @@
 A match's pre-match ratings depend on every earlier match of both teams, so
 no window function expresses Elo.  Teams that never meet, directly or
 through a chain of opponents, never influence each other, so the matches
-are split by connected component of the team graph (found with iterative
-min-label propagation in DataFrames), range-partitioned by component and
+are split by connected component (found with iterative min-label
+propagation in DataFrames) of the leagues linked by shared teams, or of the
+team graph when no league is given; they are range-partitioned by component and
 sorted by (date, match_id) inside each partition.  ``mapInPandas`` then
 streams each partition's Arrow batches in order, keeping only the current
 rating of each team in memory: the state is bounded by the number of teams,
@@ -36,31 +37,27 @@ ELO_SCHEMA = ("_component long, _seq long, match_id string, date date, home_team
               "home_expected double, home_post double, away_post double")
 
 
-def team_components(matches: DataFrame) -> DataFrame:
-    """(team, component): the smallest team id reachable through matches.
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, component) for an undirected graph, by min-label propagation.
 
-    Each round every team takes the least label among itself and its
-    opponents; rounds stop when no label changes.  The number of rounds is
-    the graph's diameter, which promotion and relegation keep small.
+    ``nodes`` has a string column ``node``; ``edges`` has ``a`` and ``b``.
+    Each round every node takes the least label among itself and its
+    neighbours; rounds stop when no label changes, after as many rounds as
+    the graph's diameter.
     """
-    spark = matches.sparkSession
-    edges = (matches.where(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
-             .select(F.col("home_team").alias("a"), F.col("away_team").alias("b"))
-             .distinct())
+    spark = nodes.sparkSession
+    edges = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
     edges = (edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
              .distinct().cache())
-    teams = edges.select(F.col("a").alias("team")).distinct()
-    ids = teams.withColumn("_id", F.xxhash64("team"))
-    labels = ids.select("team", F.col("_id").alias("label"))
-    id_edges = (edges.join(ids.withColumnRenamed("team", "a"), "a")
-                .select("a", "b"))
+    labels = (nodes.where(F.col("node").isNotNull()).distinct()
+              .select("node", F.xxhash64("node").alias("label")))
     round_no = 0
     while True:
         round_no += 1
-        proposals = (id_edges.join(labels.withColumnRenamed("team", "b"), "b")
+        proposals = (edges.join(labels.withColumnRenamed("node", "b"), "b")
                      .groupBy("a").agg(F.min("label").alias("_best")))
-        updated = (labels.join(proposals, labels["team"] == proposals["a"], "left")
-                   .select("team", F.least("label", F.coalesce("_best", "label")).alias("label")))
+        updated = (labels.join(proposals, labels["node"] == proposals["a"], "left")
+                   .select("node", F.least("label", F.coalesce("_best", "label")).alias("label")))
         if round_no % CHECKPOINT_EVERY == 0:
             ensure_checkpoint_dir(spark)
             updated = updated.checkpoint()
@@ -68,7 +65,7 @@ def team_components(matches: DataFrame) -> DataFrame:
             updated = updated.cache()
         # A full count (not limit(1)) computes every partition of the
         # cached round, so releasing the previous round costs no recompute.
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "team")
+        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "node")
                    .agg(F.count(F.when(F.col("label") != F.col("_old"), 1)).alias("n"))
                    .first()["n"])
         labels.unpersist()
@@ -79,6 +76,32 @@ def team_components(matches: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("label", "component")
 
 
+def team_components(matches: DataFrame) -> DataFrame:
+    """(team, component): teams linked by playing each other."""
+    sides = matches.select(F.col("home_team").alias("a"), F.col("away_team").alias("b"))
+    nodes = sides.select(F.explode(F.array("a", "b")).alias("node"))
+    return connected_labels(nodes, sides).withColumnRenamed("node", "team")
+
+
+def league_components(matches: DataFrame) -> DataFrame:
+    """(league, component): leagues linked by a team that played in both.
+
+    Every team's matches lie in the leagues of one component, so rating a
+    whole component in one ordered stream gives each team's true rating
+    history; the graph has one node per league, so it converges in a round
+    or two however many matches there are.
+    """
+    member = (matches
+              .select("league", F.explode(F.array("home_team", "away_team")).alias("team"))
+              .where(F.col("team").isNotNull() & F.col("league").isNotNull())
+              .distinct())
+    other = member.select("team", F.col("league").alias("b"))
+    links = (member.join(other, "team").where(F.col("league") < F.col("b"))
+             .select(F.col("league").alias("a"), "b"))
+    nodes = member.select(F.col("league").alias("node"))
+    return connected_labels(nodes, links).withColumnRenamed("node", "league")
+
+
 def rating_stream(start: float = START_RATING, k: float = K_FACTOR, scale: float = SCALE,
                   scores: dict[str, float] | None = None):
     """Build the per-partition function that applies the rating rule.
@@ -116,17 +139,31 @@ def rating_stream(start: float = START_RATING, k: float = K_FACTOR, scale: float
 def elo_ratings(matches: DataFrame) -> DataFrame:
     """Pre-match ratings for every matches row, plus internal ordering columns.
 
+    With a ``league`` column, matches are grouped by components of leagues
+    that share teams (few nodes, few rounds); without one, by components of
+    the team graph.
+
     Returns the match columns with ``home_elo``, ``away_elo``,
     ``home_expected``, the post-match ratings and ``_component``/``_seq``
     (position within the component's order).
     """
-    matches = matches.select("match_id", "date", "home_team", "away_team", "result").cache()
-    comps = team_components(matches)
-    rows = (matches
-            .join(comps.select(F.col("team").alias("home_team"),
-                               F.col("component").alias("_component")), "home_team", "left"))
+    if "league" in matches.columns:
+        matches = matches.select("match_id", "date", "home_team", "away_team", "result",
+                                 "league").cache()
+        comps = league_components(matches)
+        rows = matches.join(comps.withColumnRenamed("component", "_component"), "league", "left")
+    else:
+        matches = matches.select("match_id", "date", "home_team", "away_team", "result").cache()
+        comps = team_components(matches)
+        rows = (matches
+                .join(comps.select(F.col("team").alias("home_team"),
+                                   F.col("component").alias("_component")), "home_team", "left"))
     rows = rows.withColumn("_component", F.coalesce("_component", F.lit(0).cast("long")))
-    ordered = (rows.repartitionByRange("_component")
+    # One range partition per component, so independent components are rated
+    # in parallel; an explicit count keeps adaptive execution from merging
+    # small components into one task.
+    n_components = max(1, comps.select("component").distinct().count())
+    ordered = (rows.repartitionByRange(n_components, "_component")
                .sortWithinPartitions("_component", "date", "match_id")
                .withColumn("_seq", F.monotonically_increasing_id()))
     ordered = ordered.select("_component", "_seq", "match_id", "date", "home_team",
