@@ -22,9 +22,14 @@ def write_current_schedule(schedule: DataFrame, out: str) -> None:
      .partitionBy("league", "season").parquet(out))
 
 
-def build_team_xg(spark: SparkSession, base: str) -> DataFrame:
-    """One row per side of each played game with both xG values."""
-    return MatchData(spark, base).team_xg
+def build_team_xg(spark: SparkSession, base: str, sort: bool = False) -> DataFrame:
+    """One row per side of each played game with both xG values.
+
+    ``sort=True`` orders the rows by (date, team) for reading; jobs that
+    only consume the table leave it unsorted and avoid the global sort.
+    """
+    rows = MatchData(spark, base).team_xg
+    return rows.orderBy("date", "team", "game_id") if sort else rows
 
 
 def write_team_xg(team_xg: DataFrame, out: str) -> None:

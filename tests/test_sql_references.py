@@ -33,3 +33,12 @@ def test_job_matches_reference_sql(spark, folder, job, sql, tables):
     actual = job(spark, base)
     expected = duck(base, sql, tables)
     assert_same_rows(actual, expected, actual.columns)
+
+
+def test_sorted_team_xg_is_ordered_and_complete(spark):
+    base = sf("odd")
+    rows = teams.build_team_xg(spark, base, sort=True).collect()
+    keys = [(r["date"], r["team"], r["game_id"]) for r in rows]
+    assert keys == sorted(keys)
+    expected = duck(base, teams.TEAM_XG_SQL, ("xg_schedule",))
+    assert_same_rows(teams.build_team_xg(spark, base, sort=True), expected, list(rows[0].asDict()))
