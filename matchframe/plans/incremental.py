@@ -26,7 +26,7 @@ from matchframe.operators.features import rolling_features
 from matchframe.operators.reconcile import canonical_names
 from matchframe.operators.teams import team_xg
 from matchframe.plans.data import MatchData
-from matchframe.session import materialize, scratch_path
+from matchframe.session import LEAGUE_SEASON, materialize, rebalanced, scratch_path
 from matchframe.sources import landing
 from matchframe.sources.schedule import SCHEDULE_COLUMNS, current_schedule
 
@@ -52,7 +52,7 @@ def read_features(spark: SparkSession, state: str) -> DataFrame:
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, LEAGUE_SEASON).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("league", "season").parquet(path))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.plans.data import MatchData, SelectedMatchData
-from matchframe.session import scratch_path
+from matchframe.session import LEAGUE_SEASON, rebalanced, scratch_path
 from matchframe.sources import landing
 from matchframe.sources.results import with_file_keys
 
@@ -59,6 +59,6 @@ def league_season_run(spark: SparkSession, base: str, leagues: list[str] | None
         leagues, seasons = default_selection(spark, base)
     feats = SelectedMatchData(spark, base, leagues, seasons).features
     if out:
-        (feats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebalanced(feats, LEAGUE_SEASON).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("league", "season").parquet(out))
     return feats

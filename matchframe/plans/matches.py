@@ -18,6 +18,7 @@ from matchframe.operators.quantiles import approx_quantiles, exact_quantiles
 from matchframe.plans.data import MatchData
 from matchframe.sources import results as results_source
 from matchframe.sources.schedule import played
+from matchframe.session import LEAGUE_SEASON, rebalanced
 
 MATCH_VIEW = ("match_id", "date", "home_team", "away_team", "result", "xg_diff_5")
 
@@ -35,7 +36,8 @@ def results_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def write_results(spark: SparkSession, base: str, out: str) -> None:
     """Write results partitioned by league and season, and the quarantine."""
     parsed = MatchData(spark, base).parsed_results
-    parsed.results.write.mode("overwrite").partitionBy("league", "season").parquet(f"{out}/results")
+    (rebalanced(parsed.results, LEAGUE_SEASON).write.mode("overwrite").partitionBy(*LEAGUE_SEASON)
+     .parquet(f"{out}/results"))
     parsed.quarantine.write.mode("overwrite").parquet(f"{out}/results_quarantine")
 
 
@@ -90,7 +92,7 @@ def build_rolling_features(spark: SparkSession, base: str, strict: bool = False)
 
 def write_features(features: DataFrame, out: str) -> None:
     """Write features partitioned by league and season (dynamic overwrite)."""
-    (features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(features, LEAGUE_SEASON).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("league", "season").parquet(out))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matchframe.operators.form import entity_window, lagged_mean
 from matchframe.operators.quantiles import approx_quantiles
 from matchframe.plans.data import MatchData
+from matchframe.session import LEAGUE_SEASON, rebalanced
 
 WEIGHTED_STATS = ("xg", "progressive_passes", "pressures", "defensive_actions")
 FORM_STATS = ("minutes", "xg", "progressive_passes", "pressures", "defensive_actions")
@@ -40,7 +41,8 @@ def player_match_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def write_appearances(spark: SparkSession, base: str, out: str) -> None:
     """Write appearances partitioned by league and season, and the quarantine."""
     checked = MatchData(spark, base).validated_appearances
-    checked.rows.write.mode("overwrite").partitionBy("league", "season").parquet(f"{out}/appearances")
+    (rebalanced(checked.rows, LEAGUE_SEASON).write.mode("overwrite").partitionBy(*LEAGUE_SEASON)
+     .parquet(f"{out}/appearances"))
     checked.quarantine.write.mode("overwrite").parquet(f"{out}/appearances_quarantine")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchframe.plans.data import MatchData
 from matchframe.sources.schedule import played
+from matchframe.session import LEAGUE_SEASON, rebalanced
 
 def _goal():
     return F.col("result") == "Goal"
@@ -25,7 +26,8 @@ def shots_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def write_shots(spark: SparkSession, base: str, out: str) -> None:
     """Write checked shots partitioned by league and season, and the quarantine."""
     checked = MatchData(spark, base).validated_shots
-    checked.rows.write.mode("overwrite").partitionBy("league", "season").parquet(f"{out}/shots")
+    (rebalanced(checked.rows, LEAGUE_SEASON).write.mode("overwrite").partitionBy(*LEAGUE_SEASON)
+     .parquet(f"{out}/shots"))
     checked.quarantine.write.mode("overwrite").parquet(f"{out}/shots_quarantine")
 
 
@@ -96,7 +98,7 @@ def shot_xg_reconciliation(spark: SparkSession, base: str, tolerance: float = 0.
 
 def write_shot_xg_mismatches(report: DataFrame, out: str) -> None:
     """Write the mismatch report partitioned by league and season."""
-    report.write.mode("overwrite").partitionBy("league", "season").parquet(out)
+    rebalanced(report, LEAGUE_SEASON).write.mode("overwrite").partitionBy(*LEAGUE_SEASON).parquet(out)
 
 
 def xg_timeline(spark: SparkSession, base: str) -> DataFrame:

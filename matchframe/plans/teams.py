@@ -9,6 +9,7 @@ from matchframe.operators.form import as_of_form, previous_value, team_form
 from matchframe.operators.teams import season_table
 from matchframe.plans.data import MatchData
 from matchframe.sources import schedule as schedule_source
+from matchframe.session import LEAGUE_SEASON, rebalanced
 
 
 def ingest_xg_schedule(spark: SparkSession, base: str) -> DataFrame:
@@ -18,7 +19,7 @@ def ingest_xg_schedule(spark: SparkSession, base: str) -> DataFrame:
 
 def write_current_schedule(schedule: DataFrame, out: str) -> None:
     """Write the current schedule partitioned by league and season."""
-    (schedule.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(schedule, LEAGUE_SEASON).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("league", "season").parquet(out))
 
 
@@ -34,7 +35,7 @@ def build_team_xg(spark: SparkSession, base: str, sort: bool = False) -> DataFra
 
 def write_team_xg(team_xg: DataFrame, out: str) -> None:
     """Write team_xg partitioned by league and season."""
-    team_xg.write.mode("overwrite").partitionBy("league", "season").parquet(out)
+    rebalanced(team_xg, LEAGUE_SEASON).write.mode("overwrite").partitionBy(*LEAGUE_SEASON).parquet(out)
 
 
 def team_rolling_form(spark: SparkSession, base: str, window: int = 5) -> DataFrame:

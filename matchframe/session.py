@@ -67,6 +67,21 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+# Partition columns of the per-league, per-season outputs.
+LEAGUE_SEASON = ("league", "season")
+
+
+def rebalanced(df, columns: list[str] | tuple[str, ...]):
+    """Lay ``df`` out for a write partitioned by ``columns``.
+
+    One shuffle (the ``rebalance`` hint) gathers each output partition's rows
+    into few tasks, so a partition gets a few files rather than one per
+    task; adaptive execution merges small partitions and splits a skewed
+    one across tasks, so a hot league never lands in a single task.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and read it back.
 

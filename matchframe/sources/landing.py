@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.session import materialize
+from matchframe.session import materialize, rebalanced
 from matchframe.sources.results import RESULTS_DDL, parse_fetches, with_file_keys
 
 STORE_DDL = RESULTS_DDL + ", fetched_at timestamp"
@@ -67,7 +67,8 @@ def _write(spark: SparkSession, store: str, fetches: DataFrame, league_codes: Da
     """Parse ``fetches`` (one per path) and replace exactly their partitions."""
     fetches = fetches.cache()
     parsed = parse_fetches(fetches, league_codes, extra=("fetched_at",))
-    (parsed.results.select(*STORE_COLUMNS).write.mode("overwrite")
+    (rebalanced(parsed.results.select(*STORE_COLUMNS), ["league", "season"])
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("league", "season")
      .parquet(f"{store}/data"))
     (parsed.quarantine.withColumn("landed_at", F.current_timestamp())
