@@ -341,3 +341,40 @@ ranked AS (
   FROM per_player)
 SELECT league, season, rank::INT AS rank, player_id, player, npxg, minutes, appearances
 FROM ranked WHERE rank <= 10"""
+
+PLAYER_FORM_SQL = f"""
+WITH {APPEARANCES_CTE}
+SELECT match_ref, player_id, date, team,
+       CAST(count(*) OVER w AS INTEGER) AS n_prior,
+       avg(minutes) OVER w AS minutes_form, avg(xg) OVER w AS xg_form,
+       avg(progressive_passes) OVER w AS progressive_passes_form,
+       avg(pressures) OVER w AS pressures_form,
+       avg(defensive_actions) OVER w AS defensive_actions_form
+FROM appearances
+WINDOW w AS (PARTITION BY player_id ORDER BY date, match_ref
+             ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
+
+PLAYER_VENUE_SPLITS_SQL = f"""
+WITH {APPEARANCES_CTE},
+days AS (
+  SELECT *, date_diff('day', DATE '1970-01-01', date) AS day_no,
+         CASE WHEN venue = 'Home' THEN xg END AS home_xg,
+         CASE WHEN venue = 'Away' THEN xg END AS away_xg
+  FROM appearances)
+SELECT match_ref, player_id, date, venue,
+       avg(home_xg) OVER w AS prior_home_xg, count(home_xg) OVER w AS prior_home_n,
+       avg(away_xg) OVER w AS prior_away_xg, count(away_xg) OVER w AS prior_away_n
+FROM days
+WINDOW w AS (PARTITION BY player_id ORDER BY day_no
+             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+PLAYER_TRANSFERS_SQL = f"""
+WITH {APPEARANCES_CTE},
+ordered AS (
+  SELECT player_id, team, date,
+         lag(team) OVER w AS from_team, lag(date) OVER w AS last_date_from
+  FROM appearances
+  WINDOW w AS (PARTITION BY player_id ORDER BY date, match_ref))
+SELECT player_id, from_team, last_date_from, team AS to_team, date AS first_date_to
+FROM ordered
+WHERE from_team IS NOT NULL AND from_team <> team"""

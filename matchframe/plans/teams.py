@@ -125,6 +125,13 @@ SELECT game_id, team, date, venue, xg_for - xg_against AS xg_diff,
                                       ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS xg_diff_roll
 FROM team_xg"""
 
+TEAM_FORM_BY_SEASON_SQL = f"""
+WITH {TEAM_XG_CTE}
+SELECT game_id, team, league, season, date, venue,
+       avg(xg_for - xg_against) OVER (PARTITION BY team, league, season ORDER BY date, game_id
+                                      ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS xg_diff_roll
+FROM team_xg"""
+
 TEAM_LAG_SQL = f"""
 WITH {TEAM_XG_CTE}
 SELECT game_id, venue, team, date, xg_for - xg_against AS xg_diff,

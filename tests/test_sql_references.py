@@ -15,6 +15,7 @@ CASES = [
     (teams.build_team_xg, teams.TEAM_XG_SQL, ("xg_schedule",)),
     (teams.team_rolling_form, teams.TEAM_ROLLING_FORM_SQL, ("xg_schedule",)),
     (teams.team_lag, teams.TEAM_LAG_SQL, ("xg_schedule",)),
+    (teams.team_form_by_season, teams.TEAM_FORM_BY_SEASON_SQL, ("xg_schedule",)),
     (teams.season_xg_table, teams.SEASON_XG_TABLE_SQL, ("xg_schedule",)),
     (teams.postponed_games, teams.POSTPONED_GAMES_SQL, ("xg_schedule",)),
     (players.team_minutes_check, players.TEAM_MINUTES_CHECK_SQL, ("player_match",)),
@@ -23,6 +24,9 @@ CASES = [
     (players.squad_depth, players.SQUAD_DEPTH_SQL, ("player_match",)),
     (players.player_name_collisions, players.PLAYER_NAME_COLLISIONS_SQL, ("player_match",)),
     (players.top_players_npxg, players.TOP_PLAYERS_NPXG_SQL, ("player_match",)),
+    (players.player_form, players.PLAYER_FORM_SQL, ("player_match",)),
+    (players.player_venue_splits, players.PLAYER_VENUE_SPLITS_SQL, ("player_match",)),
+    (players.player_transfers, players.PLAYER_TRANSFERS_SQL, ("player_match",)),
 ]
 
 
