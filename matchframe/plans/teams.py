@@ -132,6 +132,30 @@ SELECT game_id, team, league, season, date, venue,
                                       ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS xg_diff_roll
 FROM team_xg"""
 
+SCHEDULE_REVISIONS_SQL = """
+WITH scrapes AS (
+  SELECT * FROM xg_schedule
+  QUALIFY row_number() OVER (PARTITION BY game_id, scraped_at) = 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY scraped_at) AS first_rank,
+         row_number() OVER (PARTITION BY game_id ORDER BY scraped_at DESC) AS last_rank,
+         count(*) OVER (PARTITION BY game_id) AS scrapes
+  FROM scrapes),
+versions AS (
+  SELECT game_id, count(*) AS n_versions
+  FROM (SELECT DISTINCT game_id, league, season, date, home_team, away_team, home_goals,
+               away_goals, home_xg, away_xg, is_result FROM scrapes)
+  GROUP BY game_id)
+SELECT f.game_id, f.scrapes, f.scraped_at AS first_scraped_at, l.scraped_at AS last_scraped_at,
+       f.date AS first_date, l.date AS last_date, f.home_xg AS first_home_xg,
+       l.home_xg AS last_home_xg, f.away_xg AS first_away_xg, l.away_xg AS last_away_xg,
+       f.date IS DISTINCT FROM l.date AS date_changed,
+       (f.home_xg IS DISTINCT FROM l.home_xg OR f.away_xg IS DISTINCT FROM l.away_xg) AS xg_changed
+FROM ranked f
+JOIN ranked l ON l.game_id = f.game_id AND l.last_rank = 1
+JOIN versions v ON v.game_id = f.game_id
+WHERE f.first_rank = 1 AND f.scrapes >= 2 AND v.n_versions >= 2"""
+
 TEAM_LAG_SQL = f"""
 WITH {TEAM_XG_CTE}
 SELECT game_id, venue, team, date, xg_for - xg_against AS xg_diff,

@@ -18,6 +18,7 @@ CASES = [
     (teams.team_form_by_season, teams.TEAM_FORM_BY_SEASON_SQL, ("xg_schedule",)),
     (teams.season_xg_table, teams.SEASON_XG_TABLE_SQL, ("xg_schedule",)),
     (teams.postponed_games, teams.POSTPONED_GAMES_SQL, ("xg_schedule",)),
+    (teams.schedule_revisions, teams.SCHEDULE_REVISIONS_SQL, ("xg_schedule",)),
     (players.team_minutes_check, players.TEAM_MINUTES_CHECK_SQL, ("player_match",)),
     (players.player_per90_rates, players.PLAYER_PER90_RATES_SQL, ("player_match",)),
     (players.minutes_weighted_stats, players.MINUTES_WEIGHTED_STATS_SQL, ("player_match",)),
