@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matchframe.operators.form import entity_window, lagged_mean
 from matchframe.operators.quantiles import approx_quantiles
 from matchframe.plans.data import MatchData
+from matchframe.plans.teams import TEAM_XG_CTE
 from matchframe.session import LEAGUE_SEASON, rebalanced
 
 WEIGHTED_STATS = ("xg", "progressive_passes", "pressures", "defensive_actions")
@@ -378,3 +379,13 @@ ordered AS (
 SELECT player_id, from_team, last_date_from, team AS to_team, date AS first_date_to
 FROM ordered
 WHERE from_team IS NOT NULL AND from_team <> team"""
+
+XG_SOURCE_AGREEMENT_SQL = f"""
+WITH {APPEARANCES_CTE},
+{TEAM_XG_CTE},
+per_team AS (
+  SELECT match_ref, team, min(date) AS date, sum(xg) AS player_xg
+  FROM appearances GROUP BY match_ref, team)
+SELECT p.match_ref, p.team, p.date, t.game_id, p.player_xg, t.xg_for AS schedule_xg,
+       p.player_xg - t.xg_for AS gap
+FROM per_team p JOIN team_xg t ON t.team = p.team AND t.date = p.date"""

@@ -28,6 +28,8 @@ CASES = [
     (players.player_form, players.PLAYER_FORM_SQL, ("player_match",)),
     (players.player_venue_splits, players.PLAYER_VENUE_SPLITS_SQL, ("player_match",)),
     (players.player_transfers, players.PLAYER_TRANSFERS_SQL, ("player_match",)),
+    (players.xg_source_agreement, players.XG_SOURCE_AGREEMENT_SQL,
+     ("player_match", "xg_schedule")),
 ]
 
 
