@@ -228,49 +228,84 @@ def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(table) if table.count() <= rows else table
 
 
-def similar_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, n_links`` for every document.
-
-    ``n_shingles`` is the size of the document's set, ``component_id`` the
-    smallest doc_id reachable by links, itself included, and ``n_links`` the
-    number of documents it links with, copies included. A text with one to four
-    words has its word sequence as its only shingle; null and blank texts have
-    no shingles and link with nothing. Rows without a doc_id are left out. An
-    empty table gives an empty result; other columns of ``docs`` are not read.
-    """
-    spark = docs.sparkSession
-    texts = docs.where("doc_id is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-
+def _survey_texts(texts: DataFrame) -> tuple[DataFrame, bytes]:
+    """``doc_id, n_shingles, set_key`` of every text, and the corpus's table of counts."""
+    spark = texts.sparkSession
     path = scratch_path(spark, "shingle-sets")
     texts.mapInPandas(_survey, "doc_id long, n_shingles long, set_key binary, block int, counts binary") \
         .write.parquet(path)
     survey = spark.read.parquet(path)
-    sets = survey.where("block = -1").select("doc_id", "n_shingles", "set_key")
     levels = (survey.where("block >= 0").select("block", "counts").repartition("block")
               .mapInPandas(_add_counts, "block int, levels binary").orderBy("block").collect())
-    if not levels:
-        return sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"),
-                           F.lit(0).cast("long").alias("n_links"))
-    table = spark.sparkContext.broadcast(b"".join(row.levels for row in levels))
+    return (survey.where("block = -1").select("doc_id", "n_shingles", "set_key"),
+            b"".join(row.levels for row in levels))
+
 
-    classes = sets.where("set_key is not null").groupBy("set_key").agg(
+def _classes(sets: DataFrame) -> DataFrame:
+    """One row per distinct set: the smallest doc_id that has it, copies and size."""
+    return sets.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
         F.first("n_shingles").alias("size"))
 
+
+def _families(texts: DataFrame, sets: DataFrame, levels: bytes) -> DataFrame:
+    """``doc_id, size, family, family_size`` for first copies that may link with another text."""
+    table = texts.sparkSession.sparkContext.broadcast(levels)
     leading = texts.select("text").mapInPandas(
         _leading_shingles(table), "token long, low long, high long, node long")
     links = (leading.repartition("token").sortWithinPartitions("token", "low")
              .mapInPandas(_join_chains, "a long, b long"))
     node = F.conv(F.hex(F.substring("set_key", 1, 8)), 16, -10).cast("long")
-    families = components(links).withColumnRenamed("component", "family")
-    members = classes.withColumn("node", node).join(families, "node").select(
-        F.col("first_id").alias("doc_id"), "copies", "size", "family").checkpoint()
-
-    blocks = members.groupBy("family").agg(
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
-    placed = members.join(blocks, "family").withColumn(
-        "own_block", F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int"))
+    members = _classes(sets).withColumn("node", node).join(components(links), "node").select(
+        F.col("first_id").alias("doc_id"), "size", F.col("component").alias("family"))
+    totals = members.groupBy("family").agg(F.sum("size").alias("family_size"))
+    return members.join(totals, "family").checkpoint()
+
+
+def _placed(texts: DataFrame, sets: DataFrame, levels: bytes) -> DataFrame:
+    """Families as ``_families`` has them, the large ones divided again.
+
+    Counts over fewer texts tell rare shingles better, so a large family is
+    searched anew on its own. That goes on while it at least halves what is in
+    large families; a group of real near copies stays whole.
+    """
+    placed = _families(texts, sets, levels)
+    large = placed.where(F.col("family_size") > BLOCK_SHINGLES)
+    total = large.agg(F.sum("size")).first()[0]
+    while total:
+        chosen = texts.join(broadcast_if_small(large.select("doc_id")), "doc_id", "left_semi")
+        own_sets, own_levels = _survey_texts(chosen)
+        placed = placed.where(F.col("family_size") <= BLOCK_SHINGLES).union(
+            _families(chosen, own_sets, own_levels).select(placed.columns))
+        large = placed.where(F.col("family_size") > BLOCK_SHINGLES)
+        before, total = total, large.agg(F.sum("size")).first()[0]
+        if total and 2 * total > before:
+            break
+    return placed
+
+
+def similar_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id, n_links`` for every document.
+
+    ``n_shingles`` is the size of the document's set, ``component_id`` the
+    smallest doc_id reachable by links, itself included, and ``n_links`` the
+    number of documents it links with, copies included. A text with one to four
+    words has its word sequence as its only shingle; null and blank texts have
+    no shingles and link with nothing. Rows without a doc_id are left out. An
+    empty table gives an empty result; other columns of ``docs`` are not read.
+    """
+    texts = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    sets, levels = _survey_texts(texts)
+    if not levels:
+        return sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"),
+                           F.lit(0).cast("long").alias("n_links"))
+    classes = _classes(sets)
+    placed = (_placed(texts, sets, levels)
+              .join(classes.select(F.col("first_id").alias("doc_id"), "copies"), "doc_id")
+              .withColumn("n_blocks", F.ceil(F.col("family_size") / BLOCK_SHINGLES).cast("int"))
+              .withColumn("own_block", F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int"))
+              .select("doc_id", "copies", "family", "n_blocks", "own_block").checkpoint())
     grouped = (texts.join(broadcast_if_small(placed), "doc_id")
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
                .select("doc_id", "text", "copies", "family", "own_block",
