@@ -32,8 +32,8 @@ THRESHOLD = 75
 # only steers the order of shingles, so cells shared by several do no harm.
 COUNT_BITS = 22
 COUNT_BLOCKS = 64
-# Families with more shingles than this are compared in pairs of blocks.
-BLOCK_SHINGLES = 1_000_000
+# Families with more shingles than this are compared in parts.
+BLOCK_SHINGLES = 4_000_000
 # A table of at most this many rows of two numbers may be broadcast.
 BROADCAST_ROWS = 1_000_000
 _MATRIX_CELLS = 64_000_000
@@ -153,12 +153,12 @@ def _join_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def tree_links(sets: list[np.ndarray], weights: np.ndarray, sides: np.ndarray | None = None,
-               threshold: int = THRESHOLD) -> tuple[np.ndarray, np.ndarray]:
+               lower: np.ndarray | None = None, threshold: int = THRESHOLD) -> tuple[np.ndarray, np.ndarray]:
     """Join a list of distinct sets with itself by prefix tree.
 
     Returns for each set the position of the first set of its component, and
     the summed weight of the sets it links with. With ``sides``, only sets of
-    different sides are compared.
+    different sides are compared; two sets that are both ``lower`` never are.
     """
     n = len(sets)
     size = np.array([len(s) for s in sets], dtype=np.int64)
@@ -200,6 +200,8 @@ def tree_links(sets: list[np.ndarray], weights: np.ndarray, sides: np.ndarray |
                 other = queries[active]
                 hit = (100 + threshold) * overlap >= threshold * (size[other] + size[own])
                 hit &= other != own if sides is None else sides[other] != sides[own]
+                if lower is not None and lower[own]:
+                    hit &= ~lower[other]
                 found = other[hit]
                 if len(found):
                     links[own] += weights[found].sum()
@@ -218,7 +220,7 @@ def _join_family(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("doc_id", ignore_index=True)
     across = rows["first_block"].iloc[0] != rows["second_block"].iloc[0]
     label, links = tree_links([shingle_hashes(x) for x in rows["text"]], rows["copies"].to_numpy(),
-                              rows["own_block"].to_numpy() if across else None)
+                              rows["own_block"].to_numpy() if across else None, rows["lower"].to_numpy(bool))
     ids = rows["doc_id"].to_numpy()
     return pd.DataFrame({"a": ids, "b": ids[label], "links": links})
 
@@ -284,6 +286,21 @@ def _placed(texts: DataFrame, sets: DataFrame, levels: bytes) -> DataFrame:
     return placed
 
 
+def _in_parts(placed: DataFrame) -> DataFrame:
+    """Deal out families too large for one task by size, and what is still too large in blocks.
+
+    Linked sets lie in the same or in neighbouring bands of size, so each text
+    joins its own band and, as ``lower``, the next. Blocks are compared in pairs.
+    """
+    band = F.floor(F.log(F.col("size")) / F.log(F.lit(100 / THRESHOLD))).cast("int")
+    banded = placed.withColumn("band", F.explode(
+        F.when(F.col("family_size") > BLOCK_SHINGLES, F.array(band, band + 1)).otherwise(F.array(F.lit(-1)))))
+    totals = banded.groupBy("family", "band").agg(
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
+    return (banded.withColumn("lower", F.col("band") > band).join(totals, ["family", "band"])
+            .withColumn("own_block", F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int")))
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every document.
 
@@ -301,17 +318,15 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         return sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"),
                            F.lit(0).cast("long").alias("n_links"))
     classes = _classes(sets)
-    placed = (_placed(texts, sets, levels)
+    placed = (_in_parts(_placed(texts, sets, levels))
               .join(classes.select(F.col("first_id").alias("doc_id"), "copies"), "doc_id")
-              .withColumn("n_blocks", F.ceil(F.col("family_size") / BLOCK_SHINGLES).cast("int"))
-              .withColumn("own_block", F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int"))
-              .select("doc_id", "copies", "family", "n_blocks", "own_block").checkpoint())
+              .select("doc_id", "copies", "family", "band", "lower", "n_blocks", "own_block").checkpoint())
     grouped = (texts.join(broadcast_if_small(placed), "doc_id")
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-               .select("doc_id", "text", "copies", "family", "own_block",
+               .select("doc_id", "text", "copies", "family", "band", "lower", "own_block",
                        F.least("own_block", "other").alias("first_block"),
                        F.greatest("own_block", "other").alias("second_block")))
-    found = (grouped.groupBy("family", "first_block", "second_block")
+    found = (grouped.groupBy("family", "band", "first_block", "second_block")
              .applyInPandas(_join_family, "a long, b long, links long").checkpoint())
     linked = (found.groupBy("a").agg(F.sum("links").alias("links"))
               .join(components(found), F.col("a") == F.col("node"), "left"))

@@ -3,15 +3,75 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchframe.llm import jaccard
-from matchframe.session import table_path
+from matchframe.llm import chunks, decontaminate, jaccard, licences, lm, pieces, pii, quality, urls, warc
+from matchframe.session import scratch_path, table_path
+
+# Surrogates follow from this key; pass another to ``pii.with_surrogates`` where they must stay secret.
+SURROGATE_KEY = "corpus"
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of documents that an earlier document has as well."""
+    return chunks.repeated_passages(_table(spark, base, "documents"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document, by single words and by the log-bilinear model."""
+    return lm.score_texts(_table(spark, base, "documents"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Junk counts and verdict of every document."""
+    return quality.judge_texts(_table(spark, base, "documents"), _table(spark, base, "labels"))
+
+
+def judged_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict on every page's URL.
+
+    The rules decide the URLs they fit; these, with their verdicts, are the
+    labelled URLs from which the classifier learns to judge the others.
+    """
+    pages = _table(spark, base, "pages").select("page_id", "url")
+    rule = urls.matching_rule(urls.RULES)
+    labelled = (pages.select("url", urls.host(F.col("url")).alias("host"), urls.path(F.col("url")).alias("path"))
+                .select("url", F.when(rule.isNotNull(), urls.blocks(rule, urls.RULES).cast("int")).alias("blocked")))
+    return urls.judge_urls(pages, labelled)
+
+
+def licence_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return licences.licence_paragraphs(_table(spark, base, "documents"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Archive all pages, read the archives back and describe every record."""
+    folder = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, base, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
+
+
+def documents_with_surrogates(spark: SparkSession, base: str) -> DataFrame:
+    """All documents, with personal data replaced."""
+    return pii.with_surrogates(_table(spark, base, "documents"), SURROGATE_KEY)
+
+
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return jaccard.similar_texts(_table(spark, base, "documents"))
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    return pieces.encode(_table(spark, base, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Every benchmark item that a document contains."""
+    return decontaminate.contained_items(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
