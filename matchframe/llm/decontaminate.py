@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.jaccard import broadcast_if_small
-from matchframe.llm.words import SHINGLE_WORDS, words
+from matchframe.llm.words import SHINGLE_WORDS, once, words
 
 THRESHOLD = 75
 
@@ -28,7 +28,7 @@ def _shingles() -> Column:
 
 def _with_words(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col(name).isNotNull()).select(
-        F.col(name), words(F.lower(F.coalesce("text", F.lit("")))).alias("words"))
+        F.col(name), once(words(F.lower(F.coalesce("text", F.lit(""))))).alias("words"))
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

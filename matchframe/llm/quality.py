@@ -14,7 +14,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.llm.words import words
+from matchframe.llm.words import once, words
 
 CELLS = 16_384
 SMOOTHING = 1.0
@@ -44,7 +44,7 @@ def _ratio(weights: list[float]) -> Column:
 
 
 def _with_words(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("words", words(F.col("text")))
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("words", once(words(F.col("text"))))
 
 
 def junk_counts(rows: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def junk_counts(rows: DataFrame) -> DataFrame:
     covered = F.aggregate("repeated", start, lambda a, at: F.struct(
         at.alias("last"), (a["n"] + F.least(F.lit(3), at - a["last"])).alias("n")))["n"]
     lines = F.filter(F.split("text", "\n", -1), lambda x: x.rlike(r"[^ \t-\r]"))
-    return (rows.withColumn("runs", F.sort_array(runs)).withColumn("lines", lines)
+    return (rows.withColumn("runs", once(F.sort_array(runs))).withColumn("lines", lines)
             .withColumn("repeated", F.sort_array(F.transform(repeated, lambda x: x["at"])))
             .withColumns({
                 "n_words": F.size("words").cast("long"),

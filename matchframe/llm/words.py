@@ -33,6 +33,16 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAK, -1), lambda w: w != "")
 
 
+def once(value: Column) -> Column:
+    """A column that is computed once per row.
+
+    The optimiser copies a column's expression into filters above it, and from
+    there into functions over arrays, which then repeat it for every element.
+    It doesn't do so across ``explode``.
+    """
+    return F.explode(F.array(value))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers (a bijection)."""
     x = x ^ (x >> np.uint64(33))
