@@ -84,7 +84,7 @@ def split_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarra
     by_length: dict[int, list[int]] = {}
     for k, word in enumerate(words):
         by_length.setdefault(len(word), []).append(k)
-    powers = np.cumprod(np.concatenate(([1], np.full(pieces.longest, _BASE))).astype(np.uint64))
+    powers = np.cumprod(np.array([1, *[_BASE] * pieces.longest], dtype=np.uint64))
     for length, group in by_length.items():
         if not length:
             for k in group:

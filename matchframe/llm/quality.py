@@ -103,15 +103,17 @@ def judge_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 .withColumn("fit", (F.col("quality") == 1) & (F.pmod(F.hash("doc_id"), F.lit(2)) == 0)).checkpoint())
     read = _with_words(docs)
     weights = cell_weights(read, labelled.where("fit"))
-    scored = read.withColumn("cells", _cells()).withColumn("ratio", _ratio(weights)).drop("cells")
+    with_ratio = lambda rows: rows.withColumn("cells", _cells()).withColumn("ratio", _ratio(weights)).drop("cells")
     # The threshold is set on labelled documents that the weights don't know.
-    rest = scored.join(F.broadcast(labelled.where("not fit")), "doc_id").where(F.size("words") >= MIN_WORDS)
+    chosen = F.broadcast(labelled.where("not fit").select("doc_id", "quality"))
+    rest = with_ratio(_with_words(docs.select("doc_id", "text").join(chosen.select("doc_id"), "doc_id", "left_semi")))
+    rest = rest.where(F.size("words") >= MIN_WORDS).join(chosen, "doc_id")
     of = lambda quality, share: F.percentile_approx(
         F.when(F.col("quality") == quality, F.col("ratio")), share, 100_000)
     good, bad = rest.agg(of(1, LOST_SHARE), of(0, 1 - LOST_SHARE)).first()
     threshold = good if good is None or bad is None or bad > good else (good + bad) / 2
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     passed = F.lit(True) if threshold is None else F.coalesce(F.col("ratio") >= threshold, F.lit(False))
-    return junk_counts(scored).select(
+    return junk_counts(with_ratio(read)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & passed).alias("kept"), "ratio")
