@@ -78,7 +78,7 @@ class Reconciled:
         """Strict mode: raise ValueError when any report is not empty."""
         names = [r["name"] for r in self.unmapped.limit(50).collect()]
         if names:
-            raise ValueError(f"team names without an alias: {names}")
+            raise ValueError(f"{self.unmapped.count()} team names without an alias, among them {names}")
         fail_if_any(self.unmatched, "matches lacking xG")
         fail_if_any(self.pairing, "home xg_against differs from away xG")
 

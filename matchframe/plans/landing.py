@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchframe.plans.data import MatchData, SelectedMatchData
 from matchframe.session import LEAGUE_SEASON, rebalanced, scratch_path
 from matchframe.sources import landing
-from matchframe.sources.results import with_file_keys
 
 
 def land_result_partitions(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
@@ -35,29 +33,19 @@ def refresh_result_partitions(spark: SparkSession, base: str,
     return landing.refresh_partitions(spark, data.result_files, data.league_codes, store)
 
 
-def default_selection(spark: SparkSession, base: str) -> tuple[list[str], list[str]]:
-    """The alphabetically first league with result files and its earliest season."""
-    data = MatchData(spark, base)
-    first = (with_file_keys(data.result_files.select("path"), data.league_codes)
-             .where(F.col("league").isNotNull())
-             .orderBy("league", "season").select("league", "season").first())
-    if first is None:
-        return [], []
-    return [first["league"]], [first["season"]]
-
-
 def league_season_run(spark: SparkSession, base: str, leagues: list[str] | None = None,
                       seasons: list[str] | None = None, out: str | None = None) -> DataFrame:
     """The chain from landed files to rolling features for chosen partitions only.
 
     Only the chosen files are read, the schedule is cut to the chosen leagues
     and seasons at the scan, and form runs over those seasons alone.  An
-    unknown league name raises ValueError.  With ``out`` the features are
+    unknown league name raises ValueError.  Without both lists every league
+    and season runs.  With ``out`` the features are
     written there, replacing only the chosen partitions.
     """
-    if leagues is None or seasons is None:
-        leagues, seasons = default_selection(spark, base)
-    feats = SelectedMatchData(spark, base, leagues, seasons).features
+    everything = leagues is None or seasons is None
+    data = MatchData(spark, base) if everything else SelectedMatchData(spark, base, leagues, seasons)
+    feats = data.features
     if out:
         (rebalanced(feats, LEAGUE_SEASON).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("league", "season").parquet(out))

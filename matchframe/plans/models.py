@@ -310,7 +310,10 @@ def feature_collinearity(spark: SparkSession, base: str) -> DataFrame:
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         aggs += [F.count(F.when(both, 1)).alias(f"n{i}"),
-                 F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"r{i}")]
+                 # corr() fails on a constant feature; this is null there.
+                 F.try_divide(F.covar_pop(F.when(both, F.col(a)), F.when(both, F.col(b))),
+                              F.stddev_pop(F.when(both, F.col(a))) * F.stddev_pop(F.when(both, F.col(b))))
+                 .alias(f"r{i}")]
     stats = rows.agg(*aggs)
     entries = F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
                                  F.col(f"n{i}").alias("n"), F.col(f"r{i}").alias("r"))

@@ -23,7 +23,7 @@ TEAM_FORM_INPUTS = ("xg_w", "progressive_passes_w", "pressures_w", "defensive_ac
 
 # The logs record xG to two decimals; summing as decimals keeps equal
 # totals equal, so rank ties are resolved by player_id as intended.
-XG_DECIMAL = "decimal(18,2)"
+XG_DECIMAL = "decimal(28,12)"
 
 # Rank error bound for approximate distinct counts (relative standard deviation).
 DISTINCT_RSD = 0.01

@@ -68,7 +68,7 @@ def latest_fetches(result_files: DataFrame) -> DataFrame:
 def _lines(content: Column) -> Column:
     """Decoded lines; CRLF and LF alike, a final line ending adds no line."""
     text = F.decode(content, "ISO-8859-1")
-    text = F.regexp_replace(text, r"\r?\n$", "")
+    text = F.regexp_replace(text, r"\r?\n\z", "")
     return F.split(text, r"\r?\n", -1)
 
 
