@@ -31,20 +31,24 @@ SYMBOLS = FREQUENT + CLASSES
 # Counts of this many words are sent to every task; those of rarer words are joined.
 LISTED = 200_000
 VECTOR = 32
-NOISE = 64
-BATCH = 8192
+NOISE = 512
+BATCH = 1024
 STEPS = 1200
+PRIOR = 1.0
 _SLICE_BYTES = 8_000_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a bounded size of text; one text is never split."""
+    """The same rows in batches of a bounded size of text; one text is never split.
+
+    Rows are copied: Arrow's text functions misread arrays that begin inside a longer one.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
         edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else []
         for a, b in zip(edges[:-1], edges[1:]):
-            yield batch.slice(a, b - a)
+            yield batch.take(pa.array(np.arange(a, b)))
 
 
 def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -115,7 +119,7 @@ def _count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     total = counts.agg(F.sum("n"), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(LISTED).toPandas()
+    top = counts.orderBy(F.desc("n"), "word").limit(LISTED).toArrow().to_pandas()
     classes = np.zeros((2, CLASSES), dtype=np.int64)
     for row in (counts.mapInArrow(_count_classes, "of_class long, n long, n_words long")
                 .groupBy("of_class").agg(F.sum("n"), F.sum("n_words")).collect()):
@@ -152,43 +156,56 @@ def _count_pairs(vocabulary):
     return run
 
 
+def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``table`` that ``at`` names; names may repeat."""
+    order = np.argsort(at, kind="stable")
+    starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+    table[at[order][starts]] += np.add.reduceat(rows[order], starts)
+
+
 def train(pairs: np.ndarray, counts: np.ndarray, steps: int = STEPS, seed: int = 1) -> np.ndarray:
     """Log10 probabilities of each symbol after each symbol, from counts of coded pairs.
 
     Noise-contrastive estimation: observed pairs, drawn by their counts, are to
     be told from pairs whose second symbol is drawn from the symbols' own
     frequencies. Noise is shared within a batch, so scores are matrix products.
+    ``PRIOR`` pulls vectors to zero, the less the more pairs there are.
     """
     rng = np.random.default_rng(seed)
     unigram = np.bincount(pairs % SYMBOLS, counts, SYMBOLS) + 1.0
     unigram /= unigram.sum()
-    log_unigram = np.log(unigram)
-    params = [rng.normal(0, 0.05, (SYMBOLS + 1, VECTOR)), rng.normal(0, 0.05, (SYMBOLS, VECTOR)), log_unigram.copy()]
+    log_unigram = np.log(unigram).astype(np.float32)
+    vectors = lambda rows: rng.normal(0, 0.05, (rows, VECTOR)).astype(np.float32)
+    params = [vectors(SYMBOLS + 1), vectors(SYMBOLS), log_unigram.copy()]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     heap, noise_heap = np.cumsum(counts, dtype=np.float64), np.cumsum(unigram)
-    sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    pull = np.float32(PRIOR / max(1, counts.sum()))
+    base = np.float32(np.log(NOISE)) + log_unigram
+    sigmoid = lambda x: (1 + np.tanh(x / 2)) / 2
     for step in range(1, steps + 1 if len(pairs) else 1):
-        drawn = pairs[np.minimum(np.searchsorted(heap, rng.random(BATCH) * heap[-1], "right"), len(pairs) - 1)]
+        drawn = pairs[np.minimum(np.searchsorted(heap, np.sort(rng.random(BATCH)) * heap[-1], "right"), len(pairs) - 1)]
         before, word = drawn // SYMBOLS, drawn % SYMBOLS
         noise = np.minimum(np.searchsorted(noise_heap, rng.random(NOISE)), SYMBOLS - 1)
         context, target, bias = params
-        base = np.log(NOISE) + log_unigram
-        true = 1 - sigmoid((context[before] * target[word]).sum(1) + bias[word] - base[word])
-        false = -sigmoid(context[before] @ target[noise].T + bias[noise] - base[noise])
+        given = context[before]
+        true = 1 - sigmoid((given * target[word]).sum(1) + bias[word] - base[word])
+        false = -sigmoid(given @ target[noise].T + bias[noise] - base[noise])
         slopes = [np.zeros_like(p) for p in params]
-        np.add.at(slopes[0], before, true[:, None] * target[word] + false @ target[noise])
-        np.add.at(slopes[1], word, true[:, None] * context[before])
-        np.add.at(slopes[1], noise, false.T @ context[before])
-        np.add.at(slopes[2], word, true)
-        np.add.at(slopes[2], noise, false.sum(0))
-        rate = 0.02 * (1 - step / (steps + 1))
+        _add_rows(slopes[0], before, true[:, None] * target[word] + false @ target[noise])
+        _add_rows(slopes[1], word, true[:, None] * given)
+        _add_rows(slopes[1], noise, false.T @ given)
+        _add_rows(slopes[2], word, true)
+        _add_rows(slopes[2], noise, false.sum(0))
+        rate = np.float32(0.02 * (1 - step / (steps + 1)))
         for p, slope, (mean, square) in zip(params, slopes, moments):
             slope /= BATCH
+            if p is not bias:
+                slope -= pull * p
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            p += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            p += rate * (mean / np.float32(1 - 0.9**step)) / (np.sqrt(square / np.float32(1 - 0.99**step)) + np.float32(1e-8))
     context, target, bias = params
-    scores = context @ target.T + bias
+    scores = (context @ target.T + bias).astype(np.float64)
     scores -= scores.max(1, keepdims=True)
     scores -= np.log(np.exp(scores).sum(1, keepdims=True))
     return (scores / np.log(10)).astype(np.float32)
@@ -250,8 +267,8 @@ def score_texts(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_id as stri
     counts = spark.read.parquet(path)
     vocabulary = _vocabulary(counts)
     pairs = (training.mapInArrow(_count_pairs(spark.sparkContext.broadcast(vocabulary)), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values("pair"))
-    table = train(pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))
+             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow().sort_by("pair"))
+    table = train(pairs["pair"].to_numpy(), pairs["n"].to_numpy())
 
     shared = spark.sparkContext.broadcast((vocabulary, table))
     parts = texts.select("doc_id", "text").mapInArrow(_score(shared), (

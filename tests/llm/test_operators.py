@@ -98,6 +98,19 @@ def test_repeated_passage_is_found_and_cut(spark):
     assert row.doc_id == 4 and row.text.startswith(texts[4][:60]) and len(row.text) < len(texts[4]) - 200
 
 
+def test_tokens_of_divided_batches(monkeypatch):
+    monkeypatch.setattr(lm, "_SLICE_BYTES", 40)
+    texts = [None, "", "One two  THREE", "é è x", "y" * 100, "\t a b\n"] * 5
+    found = []
+    for part in lm.text_slices(iter([pa.RecordBatch.from_pydict({"text": texts})])):
+        words, places, first = lm.tokens(part.column("text"))
+        words.validate(full=True)
+        found += words.take(pa.array(places)).to_pylist()
+        assert len(first) == part.num_rows
+    lower = [(text or "").encode().lower().decode().split() for text in texts]
+    assert found == [word for text in lower for word in [*text, lm.END]]
+
+
 def test_model_scores(spark, monkeypatch):
     monkeypatch.setattr(lm, "LISTED", 20)
     rng = random.Random(3)
