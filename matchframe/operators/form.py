@@ -2,7 +2,8 @@
 
 Every window here is partitioned by the entity (team or player) and ordered
 by date, with the current row excluded from its own frame, so a value never
-depends on its own match or anything later.  A team plays a bounded number
+depends on its own match or anything later. Team form also leaves out other
+rows of the same date.  A team plays a bounded number
 of matches a year, which keeps each window partition small; Spark's window
 buffer spills to disk if one ever is not.
 """
@@ -61,15 +62,18 @@ def team_form(team_xg: DataFrame, window: int = 5, by: tuple[str, ...] = ("team"
 
     Also adds ``_src_n`` (earlier rows in the frame) and ``_src_last``
     (latest date among them), used to audit the feature for leakage.
-    Rows are ordered by date then game_id, so reruns agree even where a
-    team has two rows on one date.
+    Only rows of earlier dates count: where a team has several rows on one
+    date, all take the values of the first of them by game_id. That second
+    window needs no further shuffle or sort.
     """
     keys, order = list(by), ["date", "game_id"]
+    first = lambda column: F.first(column).over(entity_window([*keys, "date"], ["game_id"]))
     return (team_xg
             .withColumn("xg_diff", xg_diff())
-            .withColumn(name, lagged_mean(F.col("xg_diff"), keys, order, window))
-            .withColumn("_src_n", lagged_count(F.col("xg_diff"), keys, order, window))
-            .withColumn("_src_last", lagged_max(F.col("date"), keys, order, window)))
+            .withColumns({name: lagged_mean(F.col("xg_diff"), keys, order, window),
+                          "_src_n": lagged_count(F.col("xg_diff"), keys, order, window),
+                          "_src_last": lagged_max(F.col("date"), keys, order, window)})
+            .withColumns({column: first(column) for column in (name, "_src_n", "_src_last")}))
 
 
 def as_of_value(rows: DataFrame, probes: DataFrame, value: str, name: str,

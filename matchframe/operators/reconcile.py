@@ -109,6 +109,7 @@ def reconcile(results: DataFrame, aliases: DataFrame, team_rows: DataFrame,
     unmatched = (joined.where(F.col("home_xg").isNull() | F.col("away_xg").isNull())
                  .select("date", "raw_home_team", "raw_away_team").orderBy("date", "raw_home_team"))
     pairing = (joined.where(F.abs(F.col("home_xg_against") - F.col("away_xg")) > PAIRING_TOLERANCE)
-               .select("match_id", "date", "home_team", "away_team", "home_xg_against",
-                       "away_xg"))
+               .select("match_id", "league", "season", "date", "home_team", "away_team", "home_xg",
+                       F.col("home_xg_against").alias("away_xg_check"), "away_xg",
+                       "home_game_id", "away_game_id"))
     return Reconciled(joined, unmapped_names(results, aliases), unmatched, pairing)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.functions.columns import result_from_goals
+from matchframe.functions.columns import nan_to_null, result_from_goals
 
 TEAM_XG_COLUMNS = ("game_id", "league", "season", "date", "team", "venue", "xg_for",
                    "xg_against")
@@ -18,8 +18,9 @@ def team_xg(schedule: DataFrame) -> DataFrame:
     have venue H, away rows venue A with the xG values swapped.  The date is
     the kick-off's calendar day as recorded, with no zone change.  Both
     sides come from one scan through ``inline`` instead of a union of two.
-    Rows repeated in (date, team) are kept.
+    Rows repeated in (date, team) are kept. A NaN counts as a missing value.
     """
+    schedule = schedule.withColumns({c: nan_to_null(F.col(c)) for c in ("home_xg", "away_xg")})
     sides = F.array(
         F.struct(F.col("home_team").alias("team"), F.lit("H").alias("venue"),
                  F.col("home_xg").alias("xg_for"), F.col("away_xg").alias("xg_against")),

@@ -70,6 +70,21 @@ def unmatched_matches(spark: SparkSession, base: str) -> DataFrame:
     return MatchData(spark, base).rolling((5,)).reconciled.unmatched
 
 
+def pairing_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Matches whose two sides took their xG from different games.
+
+    The join by date and team can't notice that; the home side's xG against
+    (``away_xg_check``) then differs from the away side's xG.
+    """
+    return MatchData(spark, base).rolling((5,)).reconciled.pairing
+
+
+def write_matches(matches: DataFrame, out: str) -> None:
+    """Write reconciled matches partitioned by league and season."""
+    (rebalanced(matches, LEAGUE_SEASON).write.mode("overwrite").partitionBy(*LEAGUE_SEASON)
+     .parquet(out))
+
+
 def reconcile_reports(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """The three reconciliation reports as DataFrames."""
     rec = MatchData(spark, base).rolling((5,)).reconciled

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchframe.operators.form import as_of_form, previous_value, team_form
+from matchframe.operators.form import as_of_form, check_window, previous_value, team_form, xg_diff
 from matchframe.operators.teams import season_table
 from matchframe.plans.data import MatchData
 from matchframe.sources import schedule as schedule_source
@@ -89,6 +89,24 @@ def season_xg_table(spark: SparkSession, base: str) -> DataFrame:
     return season_table(MatchData(spark, base).schedule)
 
 
+def team_season_form_table(spark: SparkSession, base: str, window: int = 5) -> DataFrame:
+    """Each team's points and league position beside its form at the end of the season.
+
+    ``position`` is 1 plus the number of teams with more points. ``xg_diff_form``
+    is the mean xG difference of the team's last ``window`` games of that season;
+    null without any. One grouped pass keeps the last games of a team as an array.
+    """
+    data = MatchData(spark, base)
+    keys = ["league", "season", "team"]
+    games = F.sort_array(F.collect_list(F.struct("date", "game_id", xg_diff().alias("diff"))), asc=False)
+    form = (data.team_xg.groupBy(*keys).agg(F.slice(games, 1, check_window(window)).alias("last"))
+            .select(*keys, F.aggregate("last", F.lit(0.0), lambda total, game: total + game["diff"],
+                                       lambda total: total / F.size("last")).alias("xg_diff_form")))
+    position = F.rank().over(Window.partitionBy("league", "season").orderBy(F.desc("points")))
+    return (season_table(data.schedule).withColumn("position", position).join(form, keys, "left")
+            .select(*keys, "played", "points", "position", "xg_diff_form"))
+
+
 def schedule_revisions(spark: SparkSession, base: str) -> DataFrame:
     """Games whose scrapes differ, with the first and last scrape's values."""
     return schedule_source.schedule_revisions(MatchData(spark, base).xg_schedule)
@@ -119,18 +137,24 @@ CURRENT_SCHEDULE_SQL = f"WITH {CURRENT_SCHEDULE_CTE} SELECT * FROM current_sched
 TEAM_XG_SQL = f"WITH {TEAM_XG_CTE} SELECT * FROM team_xg"
 
 TEAM_ROLLING_FORM_SQL = f"""
-WITH {TEAM_XG_CTE}
+WITH {TEAM_XG_CTE},
+rolled AS (
+  SELECT *, avg(xg_for - xg_against) OVER (PARTITION BY team ORDER BY date, game_id
+                                           ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS roll
+  FROM team_xg)
 SELECT game_id, team, date, venue, xg_for - xg_against AS xg_diff,
-       avg(xg_for - xg_against) OVER (PARTITION BY team ORDER BY date, game_id
-                                      ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS xg_diff_roll
-FROM team_xg"""
+       first_value(roll) OVER (PARTITION BY team, date ORDER BY game_id) AS xg_diff_roll
+FROM rolled"""
 
 TEAM_FORM_BY_SEASON_SQL = f"""
-WITH {TEAM_XG_CTE}
+WITH {TEAM_XG_CTE},
+rolled AS (
+  SELECT *, avg(xg_for - xg_against) OVER (PARTITION BY team, league, season ORDER BY date, game_id
+                                           ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS roll
+  FROM team_xg)
 SELECT game_id, team, league, season, date, venue,
-       avg(xg_for - xg_against) OVER (PARTITION BY team, league, season ORDER BY date, game_id
-                                      ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS xg_diff_roll
-FROM team_xg"""
+       first_value(roll) OVER (PARTITION BY team, league, season, date ORDER BY game_id) AS xg_diff_roll
+FROM rolled"""
 
 SCHEDULE_REVISIONS_SQL = """
 WITH scrapes AS (
@@ -178,6 +202,20 @@ SELECT league, season, team, count(*) AS played,
        sum(xa) FILTER (WHERE xf IS NOT NULL AND xa IS NOT NULL) AS xg_against
 FROM sides GROUP BY league, season, team"""
 
+TEAM_SEASON_FORM_SQL = f"""
+WITH {TEAM_XG_CTE},
+standing AS ({SEASON_XG_TABLE_SQL}),
+latest AS (
+  SELECT * FROM team_xg
+  QUALIFY row_number() OVER (PARTITION BY league, season, team ORDER BY date DESC, game_id DESC) <= 5),
+form AS (
+  SELECT league, season, team, avg(xg_for - xg_against) AS xg_diff_form
+  FROM latest GROUP BY league, season, team)
+SELECT s.league, s.season, s.team, s.played, s.points,
+       CAST(1 + (SELECT count(*) FROM standing o WHERE o.league = s.league AND o.season = s.season
+                 AND o.points > s.points) AS INT) AS position, f.xg_diff_form
+FROM standing s LEFT JOIN form f USING (league, season, team)"""
+
 POSTPONED_GAMES_SQL = """
 WITH latest AS (
   SELECT * FROM xg_schedule

@@ -86,15 +86,15 @@ def team_xg(base: str) -> pd.DataFrame:
 
 
 def team_form(txg: pd.DataFrame, window: int = 5) -> pd.DataFrame:
-    """Mean xG difference of up to ``window`` rows before each row of the same team."""
+    """Mean xG difference of a team's last ``window`` rows dated before each of its rows."""
     out = txg.sort_values(["team", "date", "game_id"]).copy()
-    earlier: dict[str, list[float]] = {}
+    earlier: dict[str, list[tuple]] = {}
     means = []
-    for team, scored, conceded in zip(out["team"], out["xg_for"], out["xg_against"]):
+    for team, day, scored, conceded in zip(out["team"], out["date"], out["xg_for"], out["xg_against"]):
         before = earlier.setdefault(team, [])
-        known = [x for x in before[-window:] if x == x]
+        known = [diff for other, diff in before if other < day][-window:]
         means.append(sum(known) / len(known) if known else None)
-        before.append(scored - conceded)
+        before.append((day, scored - conceded))
     out["form"] = pd.Series(means, index=out.index, dtype=float)
     return out
 

@@ -133,3 +133,58 @@ def test_swapping_sides_negates(spark, scratch):
         h, a = form.get((r["home_team"], r["date"])), form.get((r["away_team"], r["date"]))
         if h is not None and a is not None:
             assert r["xg_diff_5"] == pytest.approx(-(a - h))
+
+
+def change_schedule(spark, folder, change):
+    """Replace the golden league's schedule by ``change`` of it."""
+    changed = change(spark.read.parquet(f"{folder}/xg_schedule.parquet"))
+    changed.write.parquet(f"{folder}/changed.parquet")
+    spark.read.parquet(f"{folder}/changed.parquet").write.mode("overwrite") \
+        .parquet(f"{folder}/xg_schedule.parquet")
+
+
+def with_second_game(schedule, home_xg, game_id=900):
+    """An invented second game of Arsenal on the day it plays Manchester City."""
+    extra = (schedule.where("game_id = 1004").withColumn("game_id", F.lit(game_id).cast("long"))
+             .withColumn("away_team", F.lit("Invented Rovers")).withColumn("home_xg", F.lit(home_xg)))
+    return schedule.unionByName(extra)
+
+
+def test_other_game_of_the_same_date_never_changes_a_feature(spark, scratch):
+    found = []
+    for home_xg in (0.5, 4.5):
+        folder = f"{scratch}/{home_xg}"
+        write_golden(spark, folder)
+        change_schedule(spark, folder, lambda schedule: with_second_game(schedule, home_xg))
+        rows = matches.build_rolling_features(spark, folder).where("date = '2022-08-20'").collect()
+        found.append([row["xg_diff_5"] for row in rows])
+    assert found[0] == found[1] == pytest.approx([-0.375, -0.375])
+
+
+def test_missing_xg_as_nan_is_left_out(spark, scratch):
+    write_golden(spark, scratch)
+    change_schedule(spark, scratch, lambda schedule: schedule.withColumn(
+        "home_xg", F.when(F.col("game_id") == 1000, float("nan")).otherwise(F.col("home_xg"))))
+    assert teams.build_team_xg(spark, scratch).count() == 14
+    diffs = [row["xg_diff_5"] for row in matches.build_rolling_features(spark, scratch).collect()]
+    assert all(diff is None or diff == diff for diff in diffs)
+
+
+def test_sides_paired_from_different_games_are_listed(spark, scratch):
+    write_golden(spark, scratch)
+    assert matches.pairing_mismatches(spark, scratch).count() == 0
+    change_schedule(spark, scratch, lambda schedule: with_second_game(schedule, 0.5).withColumn(
+        "away_xg", F.when(F.col("game_id") == 900, 9.0).otherwise(F.col("away_xg"))))
+    row = matches.pairing_mismatches(spark, scratch).collect()
+    assert [(r["match_id"], r["home_xg"], r["away_xg_check"], r["away_xg"], r["home_game_id"],
+             r["away_game_id"]) for r in row] == [
+        ("2022-08-20_arsenal_manchester_city", 0.5, 9.0, 1.25, 900, 1004)]
+
+
+def test_written_matches_read_back(spark, scratch):
+    write_golden(spark, scratch)
+    found = matches.reconcile_matches(spark, scratch)
+    matches.write_matches(found, f"{scratch}/out")
+    assert_same_rows(spark.read.parquet(f"{scratch}/out"), found, found.columns)
+    xg = {(r["date"].strftime("%d/%m/%Y"), r["home_xg"], r["away_xg"]) for r in found.collect()}
+    assert xg == {(g[0], g[7], g[8]) for g in GOLDEN}

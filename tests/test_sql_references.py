@@ -17,6 +17,7 @@ CASES = [
     (teams.team_lag, teams.TEAM_LAG_SQL, ("xg_schedule",)),
     (teams.team_form_by_season, teams.TEAM_FORM_BY_SEASON_SQL, ("xg_schedule",)),
     (teams.season_xg_table, teams.SEASON_XG_TABLE_SQL, ("xg_schedule",)),
+    (teams.team_season_form_table, teams.TEAM_SEASON_FORM_SQL, ("xg_schedule",)),
     (teams.postponed_games, teams.POSTPONED_GAMES_SQL, ("xg_schedule",)),
     (teams.schedule_revisions, teams.SCHEDULE_REVISIONS_SQL, ("xg_schedule",)),
     (players.team_minutes_check, players.TEAM_MINUTES_CHECK_SQL, ("player_match",)),
