@@ -5,12 +5,12 @@ State lives in one folder::
     results/    landing store (see ``sources.landing``)
     schedule/   current schedule, partitioned by league and season
     features/   rolling features, partitioned by league and season
-    progress/   the newest fetched_at and scraped_at already processed
+    progress/   keys of the fetches and scrapes already processed, and the aliases used
 
-A run reads only fetches and scrapes newer than the recorded progress,
+A run takes only fetches and scrapes that no earlier run has recorded, however old,
 replaces the schedule partitions those scrapes touch, and rewrites only the
-feature partitions whose inputs changed: partitions with a newer results
-fetch, and partitions holding a match of a team with a new or revised game
+feature partitions whose inputs changed: partitions with a new results
+fetch or a changed alias, and partitions holding a match of a team with a new or revised game
 on or before that match's date (form carries across seasons and leagues, so
 a late game changes that team's later features).  Progress is written last:
 a run stopped midway is simply run again, and every write is a replacement
@@ -28,9 +28,9 @@ from matchframe.operators.teams import team_xg
 from matchframe.plans.data import MatchData
 from matchframe.session import LEAGUE_SEASON, materialize, rebalanced, scratch_path
 from matchframe.sources import landing
+from matchframe.sources.results import with_file_keys
 from matchframe.sources.schedule import SCHEDULE_COLUMNS, current_schedule
 
-PROGRESS_DDL = "results_mark timestamp, schedule_mark timestamp"
 SCHEDULE_DDL = ("game_id bigint, date timestamp_ntz, home_team string, away_team string, "
                 "home_goals int, away_goals int, home_xg double, away_xg double, "
                 "is_result boolean, scraped_at timestamp, league string, season string")
@@ -48,7 +48,14 @@ def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def read_features(spark: SparkSession, state: str) -> DataFrame:
-    return _read(spark, f"{state}/features", FEATURE_DDL).select(*FEATURE_COLUMNS)
+    return _read(spark, f"{state}/features", FEATURE_DDL).where("match_id is not null").select(*FEATURE_COLUMNS)
+
+
+def _unprocessed(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Rows whose ``keys`` no earlier run has recorded under ``path``."""
+    if not landing._exists(spark, path):
+        return rows
+    return rows.join(spark.read.schema(rows.select(*keys).schema).parquet(path), keys, "left_anti")
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
@@ -59,33 +66,21 @@ def _write_partitions(df: DataFrame, path: str) -> None:
 def refresh_once(spark: SparkSession, base: str, state: str) -> DataFrame:
     """One incremental run over the tables in ``base``; returns the features."""
     data = MatchData(spark, base)
-    progress = _read(spark, f"{state}/progress", PROGRESS_DDL).first()
-    results_mark = progress["results_mark"] if progress else None
-    schedule_mark = progress["schedule_mark"] if progress else None
-
-    new_fetches = data.result_files
-    if results_mark is not None:
-        new_fetches = new_fetches.where(F.col("fetched_at") > F.lit(results_mark))
-    new_scrapes = data.xg_schedule
-    if schedule_mark is not None:
-        new_scrapes = new_scrapes.where(F.col("scraped_at") > F.lit(schedule_mark))
-    new_scrapes = materialize(new_scrapes.select(*SCHEDULE_COLUMNS))
-    new_fetches = materialize(new_fetches)
-    marks = (new_fetches.agg(F.max("fetched_at").alias("r")).first()["r"],
-             new_scrapes.agg(F.max("scraped_at").alias("s")).first()["s"])
-    if marks == (None, None):
+    done = f"{state}/progress"
+    new_fetches = materialize(_unprocessed(
+        spark, with_file_keys(data.result_files, data.league_codes).where(F.col("league").isNotNull()),
+        f"{done}/fetches", ["league", "season", "path", "fetched_at"]))
+    new_scrapes = materialize(_unprocessed(
+        spark, data.xg_schedule.select(*SCHEDULE_COLUMNS), f"{done}/scrapes", ["game_id", "scraped_at"]))
+    known = _read(spark, f"{done}/aliases", "alias string, team string")
+    names = data.aliases.select("alias", "team")
+    new_names = materialize(known.subtract(names).union(names.subtract(known)).select("alias").distinct())
+    if new_fetches.isEmpty() and new_scrapes.isEmpty() and new_names.isEmpty():
         return read_features(spark, state)
 
-    # Results: replace partitions whose newest fetch is newer than the stored one.
     store = f"{state}/results"
-    before = landing.stored_fetches(spark, store)
-    landing.refresh_partitions(spark, new_fetches, data.league_codes, store)
-    after = landing.stored_fetches(spark, store)
-    changed_results = (after.join(before, ["league", "season"], "left_anti")
-                       .unionByName(after.alias("a").join(before.alias("b"), ["league", "season"])
-                                    .where(F.col("a.stored_at") > F.col("b.stored_at"))
-                                    .select("league", "season", F.col("a.stored_at")))
-                       .select("league", "season"))
+    landing.refresh_partitions(spark, new_fetches.select("path", "fetched_at", "content"),
+                               data.league_codes, store)
 
     # Schedule: merge new scrapes into the partitions they touch.
     sched_path = f"{state}/schedule"
@@ -96,27 +91,30 @@ def refresh_once(spark: SparkSession, base: str, state: str) -> DataFrame:
     _write_partitions(merged, sched_path)
     schedule = _read(spark, sched_path, SCHEDULE_DDL).select(*SCHEDULE_COLUMNS)
 
-    # Teams whose xG history changed, and from which day.
-    changed_teams = (new_scrapes.select(F.to_date("date").alias("day"), F.explode(
-        F.array("home_team", "away_team")).alias("team"))
-        .groupBy("team").agg(F.min("day").alias("since")))
+    # Teams whose xG history changed, from the first day that any scrape gave the game.
+    changed_teams = (data.xg_schedule.join(new_scrapes.select("game_id").distinct(), "game_id", "left_semi")
+                     .select(F.to_date("date").alias("day"),
+                             F.explode(F.array("home_team", "away_team")).alias("team"))
+                     .groupBy("team").agg(F.min("day").alias("since")))
     results = landing.read_store(spark, store).drop("fetched_at")
     named = canonical_names(results, data.aliases)
     hit = (named.select("league", "season", "date", F.explode(
         F.array("home_canon", "away_canon")).alias("team"))
         .join(changed_teams, "team").where(F.col("date") >= F.col("since"))
         .select("league", "season"))
-    affected = materialize(hit.unionByName(changed_results).distinct())
+    renamed = (results.select("league", "season", F.explode(F.array("home_team", "away_team")).alias("alias"))
+               .join(new_names, "alias", "left_semi").select("league", "season"))
+    affected = materialize(hit.union(renamed).union(new_fetches.select("league", "season")).distinct())
 
-    # Recompute features of the affected partitions from full team history.
+    # Recompute features of the affected partitions from full team history. A row
+    # without match_id makes the write replace partitions that have no match left.
     chosen = results.join(affected, ["league", "season"], "left_semi")
     feats = rolling_features(chosen, data.aliases, team_xg(schedule), (5,)).features
-    _write_partitions(materialize(feats), f"{state}/features")
+    _write_partitions(materialize(feats.unionByName(affected, allowMissingColumns=True)), f"{state}/features")
 
-    new_marks = (max(m for m in (results_mark, marks[0]) if m is not None),
-                 max(m for m in (schedule_mark, marks[1]) if m is not None))
-    (spark.createDataFrame([new_marks], PROGRESS_DDL).coalesce(1).write.mode("overwrite")
-     .parquet(f"{state}/progress"))
+    new_fetches.select("league", "season", "path", "fetched_at").write.mode("append").parquet(f"{done}/fetches")
+    new_scrapes.select("game_id", "scraped_at").write.mode("append").parquet(f"{done}/scrapes")
+    materialize(names).write.mode("overwrite").parquet(f"{done}/aliases")
     return read_features(spark, state)
 
 

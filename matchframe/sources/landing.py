@@ -34,11 +34,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The store's rows (empty when nothing has been landed)."""
+    """The store's rows (empty when nothing has been landed).
+
+    Rows older than their partition's last landed fetch are left out: that
+    fetch had no data lines to replace them.
+    """
     path = f"{store}/data"
     if not _exists(spark, path):
         return spark.createDataFrame([], STORE_DDL)
-    return (spark.read.schema(STORE_DDL).option("basePath", path).parquet(path)
+    rows = spark.read.schema(STORE_DDL).option("basePath", path).parquet(path).select(*STORE_COLUMNS)
+    landed = (read_manifest(spark, store).groupBy("league", "season")
+              .agg(F.max("fetched_at").alias("landed_at")))
+    return (rows.join(landed, ["league", "season"], "left")
+            .where(F.col("landed_at").isNull() | (F.col("fetched_at") >= F.col("landed_at")))
             .select(*STORE_COLUMNS))
 
 
@@ -67,12 +75,13 @@ def _write(spark: SparkSession, store: str, fetches: DataFrame, league_codes: Da
     """Parse ``fetches`` (one per path) and replace exactly their partitions."""
     fetches = fetches.cache()
     parsed = parse_fetches(fetches, league_codes, extra=("fetched_at",))
+    # Rejected lines first: once its data is there, a partition counts as landed.
+    (parsed.quarantine.withColumn("landed_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{store}/quarantine"))
     (rebalanced(parsed.results.select(*STORE_COLUMNS), ["league", "season"])
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("league", "season")
      .parquet(f"{store}/data"))
-    (parsed.quarantine.withColumn("landed_at", F.current_timestamp())
-     .write.mode("append").parquet(f"{store}/quarantine"))
     manifest = (with_file_keys(fetches, league_codes).where(F.col("league").isNotNull())
                 .select("league", "season", "path", "fetched_at"))
     manifest.write.mode("append").parquet(f"{store}/manifest")

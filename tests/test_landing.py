@@ -90,3 +90,35 @@ def test_incremental_refresh_equals_full_build(spark, scratch):
     assert_same_rows(second, matches.build_rolling_features(spark, base), second.columns)
     third = incremental.refresh_once(spark, base, state)
     assert_same_rows(third, second, second.columns)
+
+
+def test_refresh_takes_late_rows_and_new_aliases_and_resumes(spark, scratch, monkeypatch):
+    full, part, state = sf("odd"), f"{scratch}/part", f"{scratch}/state"
+    tables = {name: spark.read.parquet(f"{full}/{name}.parquet")
+              for name in ("result_files", "xg_schedule", "team_aliases", "league_codes")}
+    # The first run lacks every third scrape, some aliases and half of the fetches, old ones among them.
+    for name, lacks in (("xg_schedule", "game_id % 3 = 0"), ("team_aliases", "crc32(alias) % 3 = 0"),
+                        ("result_files", "crc32(path) % 2 = 0"), ("league_codes", "false")):
+        tables[name].where(f"not ({lacks})").write.parquet(f"{part}/{name}.parquet")
+    incremental.refresh_once(spark, part, state)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "current_schedule", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.refresh_once(spark, full, state)
+    found = incremental.refresh_once(spark, full, state)
+    assert_same_rows(found, matches.build_rolling_features(spark, full), found.columns)
+
+
+def test_newest_fetch_without_data_lines_clears_its_partition(spark, scratch):
+    # Made-up fetches of one file; the newer one has only its header.
+    header = b"Div,Date,HomeTeam,AwayTeam,FTR,B365H,B365D,B365A\n"
+    fetches = [("landing/results/2223/E0.csv", dt.datetime(2023, 1, 1), header + b"E0,06/08/2022,A,B,H,2,3,4\n"),
+               ("landing/results/2223/E0.csv", dt.datetime(2023, 6, 1), header)]
+    files = spark.createDataFrame(fetches, "path string, fetched_at timestamp, content binary")
+    codes = spark.createDataFrame([("ENG-Top", "E0")], "league string, code string")
+    assert store_ops.land_partitions(spark, files, codes, scratch).count() == 1
+    assert store_ops.refresh_partitions(spark, files, codes, scratch).count() == 0
