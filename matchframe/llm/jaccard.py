@@ -16,6 +16,7 @@ is at least ``THRESHOLD`` percent. The work is cut down in exact steps:
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +29,9 @@ from matchframe.llm.words import shingle_hashes
 from matchframe.session import scratch_path
 
 THRESHOLD = 75
-# The count table has 2**22 one-byte cells whatever the size of the corpus; it
+# The count table has 2**24 one-byte cells whatever the size of the corpus; it
 # only steers the order of shingles, so cells shared by several do no harm.
-COUNT_BITS = 22
+COUNT_BITS = 24
 COUNT_BLOCKS = 64
 # Families with more shingles than this are compared in parts.
 BLOCK_SHINGLES = 4_000_000
@@ -49,19 +50,20 @@ def _digest(shingles: np.ndarray) -> bytes:
 
 def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per text its set's size and digest; per task its counts of shingles, in blocks."""
-    counts = np.zeros(1 << COUNT_BITS, dtype=np.uint32)
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.uint8)
     for batch in batches:
         sizes, digests = [], []
         for text in batch["text"]:
             shingles = shingle_hashes(text)
-            counts[_cells(shingles)] += 1
+            cells = _cells(shingles)
+            counts[cells] = np.minimum(counts[cells], 254) + 1
             sizes.append(len(shingles))
             digests.append(_digest(shingles) if len(shingles) else None)
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": digests,
                             "block": -1, "counts": None})
-    capped = np.minimum(counts, 255).astype(np.uint8).reshape(COUNT_BLOCKS, -1)
+    blocks = counts.reshape(COUNT_BLOCKS, -1)
     yield pd.DataFrame({"doc_id": None, "n_shingles": 0, "set_key": None,
-                        "block": np.arange(COUNT_BLOCKS), "counts": [x.tobytes() for x in capped]})
+                        "block": np.arange(COUNT_BLOCKS), "counts": [zlib.compress(x.tobytes(), 1) for x in blocks]})
 
 
 def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -69,7 +71,7 @@ def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, counts in zip(batch["block"], batch["counts"]):
-            cells = np.frombuffer(counts, dtype=np.uint8)
+            cells = np.frombuffer(zlib.decompress(counts), dtype=np.uint8)
             sums[block] = sums.get(block, 0) + cells.astype(np.int64)
     levels = {k: (2 * np.log2(np.maximum(v, 1))).astype(np.uint8) for k, v in sums.items()}
     yield pd.DataFrame({"block": list(levels), "levels": [v.tobytes() for v in levels.values()]})
@@ -104,6 +106,7 @@ def _leading_shingles(levels):
 
     Links found in the batch come as rows with sizes 0 and the other node as
     token, so a large group of copies sends one row a batch, not one a text.
+    A shingle whose cell counts one text (level 0) is in no other and isn't sent.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = np.frombuffer(levels.value, dtype=np.uint8)
@@ -117,10 +120,13 @@ def _leading_shingles(levels):
                     continue
                 seen.add(node)
                 leading = n - -(-THRESHOLD * n // 100) + 1
-                first = np.argsort(table[_cells(shingles)], kind="stable")[:leading]
-                tokens.append(shingles[first].view(np.int64))
-                sizes.append(np.full(leading, n, dtype=np.int64))
-                nodes.append(np.full(leading, node, dtype=np.int64))
+                level = table[_cells(shingles)]
+                first = np.argsort(level, kind="stable")[:leading]
+                first = first[level[first] > 0]
+                if len(first):
+                    tokens.append(shingles[first].view(np.int64))
+                    sizes.append(np.full(len(first), n, dtype=np.int64))
+                    nodes.append(np.full(len(first), node, dtype=np.int64))
             if not tokens:
                 continue
             token, size, node = map(np.concatenate, (tokens, sizes, nodes))
