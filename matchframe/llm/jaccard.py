@@ -29,8 +29,9 @@ from matchframe.llm.words import shingle_hashes
 from matchframe.session import scratch_path
 
 THRESHOLD = 75
-# The count table has 2**24 one-byte cells whatever the size of the corpus; it
-# only steers the order of shingles, so cells shared by several do no harm.
+# The count table has 2**24 one-byte cells whatever the size of the corpus. It
+# steers the order of shingles and tells some that only one text has; cells
+# shared by several shingles cost work, never a link.
 COUNT_BITS = 24
 COUNT_BLOCKS = 64
 # Families with more shingles than this are compared in parts.
