@@ -1,10 +1,12 @@
-"""Repeated passages, found by content-defined chunks.
-
-A gear hash rolls over the bytes of each text: every step shifts the hash left
-and adds a random number for the new byte, so its value depends on the last
-``WINDOW`` bytes alone. A chunk ends where the hash is below a bound. As ends
-depend on nothing but nearby bytes, an insertion moves no other boundary, and a
-passage is cut alike wherever it stands. Chunks with equal digests are copies.
+"""Repeated passages, found by stretches of text that start at content-defined places.
+
+A gear hash over ``WINDOW`` bytes is taken at every byte of a text. A chunk starts
+where the hash is the lowest of some ``2 * CHUNK_BYTES`` neighbours, so one starts
+in every stretch of that length, and nothing but nearby bytes decides where. An
+insertion moves no other start, and a passage is cut alike wherever it stands.
+From each start ``PASSAGE_BYTES`` are compared by their digest, across the chunks
+that follow. So every common text of ``PASSAGE_BYTES + 2 * CHUNK_BYTES - 1`` bytes
+is found, and none below ``PASSAGE_BYTES``.
 """
 
 from __future__ import annotations
@@ -18,20 +20,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 16
-# Mean length of a chunk. A passage loses about one chunk at either end, as its
-# outer chunks also hold bytes from outside it.
+# Mean length of a chunk. Up to twice as much may be missing at either end of a passage.
 CHUNK_BYTES = 32
-# Copied chunks count as a passage from this length on: above any stock phrase
-# or licence line, below what is left of a passage of fifty words.
+# Equal texts count as a passage from this length on: above any stock phrase or
+# licence line, and far enough below fifty words that a chunk starts in time.
 PASSAGE_BYTES = 100
 
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256).astype(np.uint32)
 
 
+def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) of every ``width`` neighbours."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = pick(values[:-step], values[step:])
+        reach += step
+    return values
+
+
 def chunk_ends(text: bytes, mean: int = CHUNK_BYTES) -> np.ndarray:
     """Ends of the chunks of a text, the last at its end; an empty text has none."""
     if not text:
         return np.empty(0, dtype=np.int64)
+    width = 2 * mean
+    if len(text) < width + WINDOW:
+        return np.array([len(text)])
     rolled = _GEAR[np.frombuffer(text, dtype=np.uint8)]
     reach = 1
     while reach < WINDOW:  # doubling: the sum over 2n bytes from two sums over n
@@ -39,31 +53,48 @@ def chunk_ends(text: bytes, mean: int = CHUNK_BYTES) -> np.ndarray:
         older[reach:] = rolled[:-reach] << np.uint32(reach)
         rolled = rolled + older
         reach *= 2
-    # The low bits depend on fewer bytes, so the top WINDOW bits are compared.
-    cuts = np.flatnonzero((rolled << np.uint32(32 - WINDOW)) < np.uint32((1 << 32) // mean)) + 1
-    return cuts if len(cuts) and cuts[-1] == len(text) else np.append(cuts, len(text))
+    ahead = rolled[WINDOW - 1 :] * np.uint32(0x9E3779B1)  # of the bytes that follow each place
+    lowest = np.pad(_sliding(np.minimum, ahead, width), width - 1)
+    cuts = np.flatnonzero(ahead <= _sliding(np.maximum, lowest, width))
+    return np.append(cuts[cuts > 0], len(text))
+
+
+def _stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Starts, lengths and digests of the stretches of a text that are compared.
+
+    The text's first and last bytes are among them, so copies of whole texts are
+    found whole. Where a text repeats itself at once, as in a ruled line, equal
+    stretches follow each other: all after the first are one longer stretch.
+    """
+    last = len(text) - PASSAGE_BYTES
+    if last < 0:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), []
+    starts = np.concatenate(([0], chunk_ends(text)[:-1]))
+    starts = np.append(starts[starts < last], last)
+    digests = [hashlib.blake2b(text[a : a + PASSAGE_BYTES], digest_size=16).digest() for a in starts.tolist()]
+    halves = np.frombuffer(b"".join(digests), dtype=np.uint64).reshape(-1, 2)
+    same = np.append([False], (halves[1:] == halves[:-1]).all(1))
+    kept = np.flatnonzero(~(same & np.append([False], same[:-1])))
+    ends = starts[np.append(kept[1:], len(starts)) - 1] + PASSAGE_BYTES
+    return starts[kept], ends - starts[kept], [digests[k] for k in kept.tolist()]
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         ids, starts, lengths, digests = [], [], [], []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            if not text:
-                continue
-            ends = chunk_ends(text)
-            begins = np.concatenate(([0], ends[:-1]))
-            ids.append(np.full(len(ends), doc_id))
+            begins, sizes, found = _stretches(text or b"")
+            ids.append(np.full(len(begins), doc_id))
             starts.append(begins)
-            lengths.append(ends - begins)
-            digests += [hashlib.blake2b(text[a:b], digest_size=16).digest()
-                        for a, b in zip(begins.tolist(), ends.tolist())]
-        if ids:
+            lengths.append(sizes)
+            digests += found
+        if digests:
             yield pd.DataFrame({"digest": digests, "doc_id": np.concatenate(ids),
                                 "start": np.concatenate(starts), "length": np.concatenate(lengths)})
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """``digest, doc_id, start, length`` for every chunk of every text, in bytes of UTF-8."""
+    """``digest, doc_id, start, length`` for the stretch from every chunk's start, in bytes of UTF-8."""
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     return texts.mapInPandas(_chunks, "digest binary, doc_id long, start int, length int")
@@ -76,7 +107,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     UTF-8 text, ``n_chunks`` and ``first_doc_id``, the smallest doc_id that
     has its first chunk. That copy stays; all others are listed. A document
     without such a passage has no row, nor has a repeat inside one document.
-    Null and empty texts have no chunks, rows without a doc_id are left out, and
+    Texts below ``PASSAGE_BYTES`` have no passages, rows without a doc_id are left out, and
     a repeated doc_id counts as one document. Other columns are not read.
 
     A digest that stands in very many texts is summed up before the shuffle,
@@ -87,13 +118,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
               .where("first_doc_id < last_doc_id").select("digest", "first_doc_id"))
     found = chunks(docs).join(copied, "digest").where("doc_id > first_doc_id").drop("digest").distinct()
     in_order = Window.partitionBy("doc_id").orderBy("start")
-    new = F.coalesce(F.lag(F.col("start") + F.col("length")).over(in_order) != F.col("start"), F.lit(True))
-    runs = (found.withColumn("new", new.cast("int"))
+    end = F.col("start") + F.col("length")
+    before = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (found.withColumn("new", F.coalesce(before < F.col("start"), F.lit(True)).cast("int"))
             .withColumn("run", F.sum("new").over(in_order)))
     return (runs.groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.sum("length").alias("length"),
+            .agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).cast("long").alias("length"),
                  F.count("*").alias("n_chunks"), F.min_by("first_doc_id", "start").alias("first_doc_id"))
-            .where(F.col("length") >= PASSAGE_BYTES).drop("run"))
+            .drop("run"))
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

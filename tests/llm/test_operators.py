@@ -98,6 +98,23 @@ def test_repeated_passage_is_found_and_cut(spark):
     assert row.doc_id == 4 and row.text.startswith(texts[4][:60]) and len(row.text) < len(texts[4]) - 200
 
 
+def test_every_repeated_passage_of_51_words_is_found(spark):
+    rng = random.Random(12)
+    passages = [sentence(rng, 51) for _ in range(1500)]
+    texts = [f"{sentence(rng, 20)} {passage} {sentence(rng, 20)}" for passage in passages * 2]
+    found = {r.doc_id: r for r in chunks.repeated_passages(documents(spark, texts)).collect()}
+    assert {k: r.first_doc_id for k, r in found.items()} == {k + 1500: k for k in range(1500)}
+    for k, row in found.items():
+        assert texts[k][row.start : row.start + row.length] in texts[k - 1500]
+
+
+def test_copies_of_whole_texts_are_passages_from_end_to_end(spark):
+    rng = random.Random(13)
+    texts = [sentence(rng, 300), "-" * 5000, "ab, " * 100 + sentence(rng, 30)] * 2
+    found = {(r.doc_id, r.start, r.length) for r in chunks.repeated_passages(documents(spark, texts)).collect()}
+    assert found == {(k, 0, len(texts[k])) for k in (3, 4, 5)}
+
+
 def test_tokens_of_divided_batches(monkeypatch):
     monkeypatch.setattr(lm, "_SLICE_BYTES", 40)
     texts = [None, "", "One two  THREE", "é è x", "y" * 100, "\t a b\n"] * 5
