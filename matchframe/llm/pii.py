@@ -21,44 +21,103 @@ from matchframe.llm.jaccard import broadcast_if_small
 
 # Given names by gender and script; a name is replaced by another of its row.
 GIVEN = {
-    "female latin": "Anna Maria Laura Julia Emma Sophie Clara Elena Carmen Lucia Alice Marie Emily Sarah Hannah Nora".split(),
-    "male latin": "Peter Paul Thomas Martin Daniel Lucas Hugo Pablo Carlos Jean Louis James John Robert David Felix".split(),
-    "female cyrillic": "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана".split(),
-    "male cyrillic": "Иван Пётр Сергей Андрей Дмитрий Алексей Николай Михаил".split(),
+    "female latin": """Anna Maria Laura Julia Emma Sophie Clara Elena Carmen Lucia Alice Marie Emily Sarah Hannah Nora
+        Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Karen Nancy Lisa Margaret Betty Sandra Ashley
+        Kimberly Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela
+        Shirley Brenda Pamela Nicole Samantha Katherine Catherine Christine Helen Debra Rachel Carolyn Janet Olivia
+        Heather Diane Ruth Joyce Virginia Victoria Kelly Lauren Christina Joan Evelyn Judith Megan Andrea Cheryl
+        Jacqueline Martha Gloria Teresa Ann Anne Sara Madison Frances Kathryn Janice Abigail Julie Amelia
+        Charlotte Isabella Mia Eva Jane Kate Lucy Molly Zoe Ella Lily Sophia Claire Ursula Monika Petra Sabine
+        Renate Helga Karin Brigitte Ingrid Erika Andrea Gisela Claudia Susanne Gabriele Christa Heike Birgit Anja
+        Katrin Katharina Johanna Lena Lea Leonie Marlene Franziska Nadine Silke Ulrike Nathalie Isabelle Sylvie
+        Monique Valérie Sandrine Véronique Céline Chantal Camille Manon Chloé Léa Inès Juliette Élodie Aurélie
+        Hélène Françoise Jeanne Ana Isabel Dolores Pilar Josefa Rosa Cristina Antonia Mercedes Rosario Juana Beatriz
+        Lucía María Marta Paula Raquel Sofía Inés Silvia Montserrat Alejandra Gabriela Valentina Camila Daniela
+        Fernanda Giulia Chiara Francesca Paola Fatima Aisha Priya Mei Yuki""".split(),
+    "male latin": """Peter Paul Thomas Martin Daniel Lucas Hugo Pablo Carlos Jean Louis James John Robert David Felix
+        Michael William Richard Joseph Charles Christopher Matthew Anthony Donald Steven Andrew Kenneth Joshua Kevin
+        Brian George Timothy Ronald Jason Edward Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin
+        Scott Brandon Benjamin Samuel Gregory Alexander Patrick Frank Raymond Jack Dennis Jerry Tyler Aaron Jose
+        Adam Nathan Henry Zachary Douglas Kyle Noah Ethan Jeremy Walter Christian Keith Roger Terry Austin Sean
+        Gerald Carl Harold Dylan Arthur Lawrence Jordan Jesse Bryan Billy Bruce Gabriel Joe Logan Alan Juan Albert
+        Willie Elijah Wayne Randy Vincent Mason Roy Ralph Bobby Russell Bradley Philip Eugene Mark Bill Bob Tom Tim
+        Jim Mike Steve Chris Dave Oliver Harry Simon Ian Neil Graham Hans Klaus Jürgen Wolfgang Günter Werner Horst
+        Manfred Uwe Dieter Bernd Heinz Helmut Gerhard Stefan Andreas Markus Matthias Sebastian Florian Tobias Jan
+        Lukas Leon Jonas Moritz Maximilian Max Fritz Karl Otto Heinrich Friedrich Johannes Ralf Sven Torsten Pierre
+        Michel André Philippe Alain Jacques Bernard Nicolas Christophe Laurent François Frédéric Olivier Stéphane
+        Pascal Julien Antoine Guillaume Mathieu Jérôme Étienne Éric Gérard René Antonio José Manuel Francisco Javier
+        Miguel Ángel Jesús Alejandro Rafael Fernando Luis Jorge Alberto Álvaro Diego Adrián Raúl Enrique Ramón
+        Vicente Sergio Andrés Mario Marco Luca Giovanni Giuseppe Mohammed Muhammad Ahmed Ali Omar Ibrahim Raj Wei
+        Hiroshi""".split(),
+    "female cyrillic": """Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Екатерина Анастасия Юлия Людмила Галина
+        Марина Валентина Надежда Виктория Дарья Любовь Вера Алина Ксения Полина Софья Александра Евгения""".split(),
+    "male cyrillic": """Иван Пётр Сергей Андрей Дмитрий Алексей Николай Михаил Александр Владимир Евгений Юрий Виктор
+        Олег Игорь Павел Максим Антон Роман Денис Артём Кирилл Никита Борис Григорий Константин Василий Петр""".split(),
 }
+GIVEN = {row: list(dict.fromkeys(names)) for row, names in GIVEN.items()}
 # Surnames are made of such syllables, with the ending of their gender where it has one.
 SYLLABLES = {"latin": "bar den fal gor hol kem lin mar nor pel ros sten tal ver wil zan".split(),
              "cyrillic": "бар вол гор дем зан кор лет мар нов пол рос сав тар фед".split()}
 
 _NAMES = {name: row for row, names in GIVEN.items() for name in names}
-_PATTERN = re.compile(r"""
+# By first letter, so that a word is compared with few names.
+_GIVEN = "|".join(f"{first}(?:{'|'.join(x[1:] for x in sorted(_NAMES) if x[0] == first)})"
+                  for first in sorted({x[0] for x in _NAMES}))
+_UPPER, _LOWER = "A-ZÀ-ÖØ-ÞĆČĎĐĘĞİĽŁŃŇŐŘŚŞŠŤŰŹŻŽА-ЯЁ", "a-zß-öø-ÿāăąćčďđēęěğīıĺľłńňōőœřśşšţťūůűźżžа-яё"
+_WORD = f"(?:Mc|Mac|[OD]['’])?[{_UPPER}][{_LOWER}]+(?:-[{_UPPER}][{_LOWER}]+)*"
+_SURNAME = (r"(?:(?:von|van|vom|zu|zum|de|del|della|der|den|di|da|du|dos|la|le)[ ]){0,3}"
+            r"(?P<%s>(?!(?:The|And|But|In|On|At|He|She|It|Der|Die|Das|Und|Er|Sie|Es|Le|La|Les|El|Los|Et|Un|Une)\b)" + _WORD + ")")
+_TITLES = r"Mrs?|Ms|Miss|Dr|Prof|Professor|Sir|Mme|Mlle|Madame|Monsieur|Sra?|Señora?"
+_PATTERN = re.compile(rf"""
     (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
   | (?<=password=)(?P<password>\S+)
-  | \b(?P<token>AKIA[0-9A-Z]{16}|[0-9a-f]{40})\b
-  | (?<!\w)(?P<phone>\+\d{1,3}[ ]?\(\d{2,4}\)[ ]?\d{3}[ -]?\d{4}|\+\d{1,3}(?:[ -]\d{2,4}){3,4})\b
-  | (?<![\w.])(?P<address>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)
-  | \b(?P<card>\d{4}(?:[ -]?\d{4}){3})\b
-  | \b(?P<given>%s)[ ](?P<surname>[A-ZА-ЯЁ][a-zà-ÿа-яё]+)
-  | \b(?P<title>Mrs?|Ms|Herr|Frau|Mme)\.?[ ](?P<titled>[A-Z][a-zà-ÿ]+)
-""" % "|".join(_NAMES), re.VERBOSE)
-_HINT = re.compile(r"[@0-9]|password=|\b(?:Mrs?|Ms|Herr|Frau|Mme|%s)\b" % "|".join(_NAMES))
+  | \b(?P<token>AKIA[0-9A-Z]{{16}}|[0-9a-f]{{40}})\b
+  | (?<!\w)(?=[+(0-9])(?P<phone>
+        \+\d{{1,3}}[ ]?\(\d{{2,4}}\)[ ]?\d{{3}}[ -]?\d{{4}}
+      | \+(?=(?:[ ()/-]{{0,2}}\d){{8,15}}(?!\d))\d{{1,3}}[ -]?(?:\(\d{{1,4}}\)[ -]?)?\d{{1,12}}(?:[ /-]\d{{2,8}}){{0,5}}
+      | (?:[18][ -])?\(\d{{2,5}}\)[ ]?\d{{3,4}}(?:[ -]?\d{{2,4}}){{1,2}}
+      | (?:1[ .-])?\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}
+      | (?!\d\d[/ -]\d\d[/ -]\d{{4}}\b)(?=(?:[ /-]?\d){{9,14}}(?!\d))00?[1-9]\d{{0,3}}(?:[ /-]\d{{2,8}}){{1,5}}
+      | 0[1-9](?:\d{{8,9}}|(?:\.\d\d){{4}}))(?!\w|\.\d)
+  | (?<![\w.])(?P<address>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)
+  | \b(?P<card>\d{{4}}(?:[ -]?\d{{4}}){{3}})\b
+  | \b(?=[{_UPPER}])(?:
+        (?P<given>{_GIVEN})(?:[ -](?P<middle>{_GIVEN}))?(?:[ ][{_UPPER}]\.)*[ ]{_SURNAME % "surname"}
+      | (?:{_TITLES})\.?[ ](?:(?:Dr|Prof)\.?[ ])?(?:(?P<called>{_WORD})[ ])?(?:[{_UPPER}]\.[ ])*{_SURNAME % "titled"}
+      | (?:Herrn?|Frau)[ ](?:(?:Dr|Prof)\.?[ ])*(?:(?P<known>{_GIVEN})[ ])?{_SURNAME % "addressed"})
+""", re.VERBOSE)
+_HINT = re.compile(rf"[@0-9]|password=|\b(?=[{_UPPER}])(?:{_TITLES}|Herrn?|Frau|{_GIVEN})\b")
 
 
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and text of each entity, in order. Surnames count as entities of their own."""
+    """Start, end, kind and text of each entity, in order.
+
+    Given names and surnames count as entities of their own. Those of a person
+    named in full or with a title are found wherever else the text has them.
+    """
     if not _HINT.search(text):
         return
+    found, names = [], {}
     for match in _PATTERN.finditer(text):
-        for group in match.re.groupindex:
-            value = match.group(group)
-            if value is None or group == "title":
+        for group, value in match.groupdict().items():
+            if value is None:
                 continue
             kind = group
-            if group == "given":
+            if group in ("given", "middle", "known") or group == "called" and value in _NAMES:
                 kind = f"given {_NAMES[value]}"
-            elif group in ("surname", "titled"):
+            elif group in ("surname", "titled", "addressed", "called"):
                 kind = "surname " + ("cyrillic" if value[0] > "Ѐ" else "latin")
-            yield *match.span(group), kind, value
+            if " " in kind and (value not in names or kind.startswith("surname")):
+                names[value] = kind
+            found.append((*match.span(group), kind, value))
+    if names:
+        bare = re.compile(r"\b(%s)(?=s?\b)" % "|".join(map(re.escape, sorted(names, key=len, reverse=True))))
+        at, gaps = 0, []
+        for start, end, *_ in [*found, (len(text), len(text))]:
+            gaps += [(*x.span(), names[x[1]], x[1]) for x in bare.finditer(text, at, start)]
+            at = end
+        found = sorted(found + gaps)
+    yield from found
 
 
 def _luhn(digits: list[int]) -> int:
@@ -92,7 +151,8 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
         value, at, domain = value.rpartition("@")
         tail = at + domain
     elif kind == "phone":
-        head, value = re.match(r"(\+\d+)(.*)", value, re.DOTALL).groups()
+        # The country's code stays, or the zeros before an area's.
+        head, value = re.match(r"(\+\d{1,3}(?=\D)|\+\d\d|0*)(.*)", value, re.DOTALL).groups()
     elif value.startswith("AKIA"):
         head, value = "AKIA", value[4:]
     low = "abcdef" if re.fullmatch(r"[0-9a-f]+", value) else "abcdefghijklmnopqrstuvwxyz"
@@ -156,8 +216,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; all columns and rows stay.
 
     Found are mail and IP addresses, phone and card numbers, passwords, access
-    tokens, and names with a known given name or a title. Texts without any,
-    null and empty texts stay as they are. Equal entities get equal surrogates
+    tokens, and names with a known given name or a title, also where the same
+    text repeats a part of them. Texts without any, null and empty texts stay as they are. Equal entities get equal surrogates
     in all documents of one call. Only entities are grouped, never texts.
     """
     text_key = F.md5(F.col("text").cast("binary"))

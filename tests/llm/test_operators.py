@@ -237,6 +237,22 @@ def test_surrogates(spark):
     assert len(made) == 16 and pii._luhn(made) == 0
 
 
+@pytest.mark.parametrize("text, found", [  # all persons and numbers are made up
+    ("Michael Smith left. Smith and Michael's dog stayed.", ["Michael", "Smith", "Smith", "Michael"]),
+    ("Ask Mr John Smith or Dr. Satoshi Tanaka.", ["John", "Smith", "Satoshi", "Tanaka"]),
+    ("Schmidt kam. Anna Schmidt und Schmidts Hund; Frau Weber Montag.", ["Schmidt", "Anna", "Schmidt", "Schmidt", "Weber"]),
+    ("John F. O'Brien, Ursula von der Linden, Jean-Pierre Roux", ["John", "O'Brien", "Ursula", "Linden", "Jean", "Pierre", "Roux"]),
+    ("(212) 555-0100, 212-555-0100, 030 1234567, 06 12 34 56 78", ["(212) 555-0100", "212-555-0100", "030 1234567", "06 12 34 56 78"]),
+    ("+491701234567 or +49 30 1234567", ["+491701234567", "+49 30 1234567"]),
+    ("+1 (212) 555-0100 10.1.2.3 06.12.34.56.78", ["+1 (212) 555-0100", "10.1.2.3", "06.12.34.56.78"]),
+    ("On 01.02.2024 10:30 or 2024-01-15 we sold 1 000 000 of 12345. The End", []),
+])
+def test_names_and_numbers_are_found(text, found):
+    entities = list(pii.entities(text))
+    assert [x[3] for x in entities] == found
+    assert all(text[a:b] == value != pii.surrogate("secret", kind, value) for a, b, kind, value in entities)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_pieces_round_trip_and_best_score(spark):
     texts = [None, "", " ", "a  b ", "▁x", "tab\tand\nline", "ñ é 😀", "the quick brown fox", "x" * 3000]
