@@ -3,7 +3,7 @@
 Words and word pairs are hashed into a fixed number of cells. Two multinomials
 over the cells, one of documents labelled as good and one of the whole corpus,
 give each cell a log-likelihood ratio; a text's mean over its words and pairs is
-compared with a threshold taken from labelled documents. All of it is built-in
+compared with a threshold taken from all labelled documents. All of it is built-in
 column functions.
 """
 
@@ -14,12 +14,13 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.llm.jaccard import broadcast_if_small
 from matchframe.llm.words import once, words
+from matchframe.operators.quantiles import exact_quantiles
+from matchframe.session import scratch_path
 
 CELLS = 16_384
 SMOOTHING = 1.0
-# At most this many labelled documents define trusted text and the threshold.
-LABELLED_DOCS = 20_000
 # The threshold lies below all but this share of the good documents, and midway to the bad
 # ones where these are apart.
 LOST_SHARE = 0.001
@@ -77,9 +78,9 @@ def junk_counts(rows: DataFrame) -> DataFrame:
 def cell_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Log-likelihood ratio of trusted text to the corpus for each cell.
 
-    ``trusted`` holds the doc_ids of good documents, at most ``LABELLED_DOCS``.
+    ``trusted`` holds the doc_ids of good documents.
     """
-    marked = docs.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("good"))), "doc_id", "left")
+    marked = docs.join(broadcast_if_small(trusted.select("doc_id", F.lit(1).alias("good"))), "doc_id", "left")
     counts = (marked.select("good", F.explode(_cells()).alias("cell")).groupBy("cell")
               .agg(F.count("*").alias("n"), F.count("good").alias("n_good")))
     rows = {row["cell"]: (row["n"], row["n_good"]) for row in counts.collect()}
@@ -96,24 +97,24 @@ def judge_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     runs), ``kept`` and ``ratio``, the mean log-likelihood ratio. A document is
     kept if it hasn't failed and its ratio is not below the threshold. Null and
     blank texts have no words, so they fail. Without labelled documents the
-    ratio decides nothing.
+    ratio decides nothing. A document labelled both ways counts as bad.
     """
-    labelled = (labels.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id")
-                .select("doc_id", "quality").dropDuplicates(["doc_id"]).limit(LABELLED_DOCS)
+    labelled = (labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
                 .withColumn("fit", (F.col("quality") == 1) & (F.pmod(F.hash("doc_id"), F.lit(2)) == 0)).checkpoint())
     read = _with_words(docs)
     weights = cell_weights(read, labelled.where("fit"))
-    with_ratio = lambda rows: rows.withColumn("cells", _cells()).withColumn("ratio", _ratio(weights)).drop("cells")
-    # The threshold is set on labelled documents that the weights don't know.
-    chosen = F.broadcast(labelled.where("not fit").select("doc_id", "quality"))
-    rest = with_ratio(_with_words(docs.select("doc_id", "text").join(chosen.select("doc_id"), "doc_id", "left_semi")))
-    rest = rest.where(F.size("words") >= MIN_WORDS).join(chosen, "doc_id")
-    of = lambda quality, share: F.percentile_approx(
-        F.when(F.col("quality") == quality, F.col("ratio")), share, 100_000)
-    good, bad = rest.agg(of(1, LOST_SHARE), of(0, 1 - LOST_SHARE)).first()
-    threshold = good if good is None or bad is None or bad > good else (good + bad) / 2
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    path = scratch_path(docs.sparkSession, "quality")
+    (junk_counts(read.withColumn("cells", _cells()).withColumn("ratio", _ratio(weights)).drop("cells"))
+     .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+             failed.alias("base_failed"), "ratio").write.parquet(path))
+    judged = docs.sparkSession.read.parquet(path)
+    # The threshold is set on the labelled documents that the weights don't know.
+    rest = judged.where(F.col("n_words") >= MIN_WORDS).join(labelled.where("not fit"), "doc_id")
+    of = lambda quality, share: exact_quantiles(rest.where(F.col("quality") == quality), "ratio", [share])[1][0]
+    good, bad = of(1, LOST_SHARE), of(0, 1 - LOST_SHARE)
+    threshold = good if good is None or bad is None or bad > good else (good + bad) / 2
     passed = F.lit(True) if threshold is None else F.coalesce(F.col("ratio") >= threshold, F.lit(False))
-    return junk_counts(with_ratio(read)).select(
+    return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & passed).alias("kept"), "ratio")
+        "base_failed", (~F.col("base_failed") & passed).alias("kept"), "ratio")

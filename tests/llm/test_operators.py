@@ -174,6 +174,15 @@ def test_quality_counts_and_verdict(spark):
     assert not any(rows[k].kept for k in range(44, len(texts)))
 
 
+def test_quality_learns_from_all_labels(spark):
+    rng = random.Random(14)
+    docs = documents(spark, [sentence(rng, 60) for _ in range(60)])
+    labels = spark.createDataFrame([(k, k % 2) for k in range(60)], "doc_id long, quality int")
+    others = spark.range(1000, 101_000).selectExpr("id as doc_id", "1 as quality")
+    few, many = (sorted(quality.judge_texts(docs, x).collect()) for x in (labels, labels.union(others)))
+    assert few == many
+
+
 def test_urls(spark):
     cases = {None: ("", "", None), "no scheme": ("", "", None), "http://A.Net/x?y#z": ("a.net", "/x", "net/"),
              "http://b.example.net/en/1": ("b.example.net", "/en/1", "example.net/en/"),
