@@ -206,6 +206,16 @@ def test_licences(spark):
     assert [(r.doc_id, r.paragraph_no, r.family) for r in rows] == [(62, 1, "mit")]
 
 
+def test_licences_inside_long_lines(spark):
+    rng = random.Random(15)
+    notices = [(family, text) for family, texts in licences.NOTICES.items() for text in texts]
+    texts = [f"{sentence(rng, 200 + k)} {text} {sentence(rng, 200)}" for k, (_, text) in enumerate(notices)]
+    both = f"{sentence(rng, 90)} {notices[0][1]} {sentence(rng, 90)} Released under the MIT License. {sentence(rng, 90)}"
+    docs = documents(spark, [*texts, both, *(sentence(rng, 40) for _ in range(200))])
+    found = sorted((r.doc_id, r.family) for r in licences.licence_paragraphs(docs).collect())
+    assert found == [*((k, family) for k, (family, _) in enumerate(notices)), (len(texts), "apache"), (len(texts), "mit")]
+
+
 def test_archives_round_trip(spark):
     html = {3: "<p>ä</p>", 5: None, 6: "", 7: "<p>ä</p>", 9: "<b>" + "x" * 50_000}
     pages = spark.createDataFrame([(k, "http://a.example", v) for k, v in html.items()],
