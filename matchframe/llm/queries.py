@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm import chunks, decontaminate, jaccard, licences, lm, pieces, pii, quality, urls, warc
+from matchframe.llm import chunks, circulant, decontaminate, jaccard, licences, lm, pieces, pii, quality, urls, warc
 from matchframe.session import scratch_path, table_path
 
 # Surrogates follow from this key; pass another to ``pii.with_surrogates`` where they must stay secret.
@@ -75,3 +75,8 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Every benchmark item that a document contains."""
     return decontaminate.contained_items(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Near-duplicate class of every document at 85 percent, and the document that stays."""
+    return circulant.near_duplicates(_table(spark, base, "documents"))
