@@ -5,12 +5,13 @@ permutation scatters the set over the universe; a second one, shifted round by
 k places, gives coordinate k of the signature as the smallest value over the
 set. Texts that agree in all coordinates of some band share a bucket:
 
-1. In every bucket one text, the hub, is compared with all others. A large group
-   of copies falls into one class this way, with one comparison each.
+1. In every bucket one text, the hub, is compared with all others. Hubs are the
+   texts that share buckets with most others: the middle of a group of copies, so
+   that a large group falls into one class with one comparison each.
 2. Only where a bucket's other texts belong to several classes are these
-   compared with each other, in blocks of bounded size and by signature first.
+   compared with each other, in blocks of bounded size.
 
-Every link is confirmed on the full sets of both texts.
+Texts are compared by sketches first; every link is confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -34,13 +35,16 @@ BANDS, BAND_ROWS = 32, 5
 COORDINATES = BANDS * BAND_ROWS
 # Signatures that agree less than this, 6.5 deviations below the threshold, aren't looked up in full.
 _SHARE = THRESHOLD / 100
-_LIKELY = math.floor(COORDINATES * _SHARE - 6.5 * math.sqrt(COORDINATES * _SHARE * (1 - _SHARE)))
+LIKELY = math.floor(COORDINATES * _SHARE - 6.5 * math.sqrt(COORDINATES * _SHARE * (1 - _SHARE)))
+# A set's parity sketch has a bit per cell, turned over by each shingle there. Two sets differ in
+# at least as many shingles as their sketches in bits, so no link is lost by it.
+PARITY_CELLS = 1024
 
 BLOCK_TEXTS = 4096
 # A hub's comparisons are dealt over this many keys.
 HUB_PARTS = 64
 
-_SURVEY = "doc_id long, text_key long, n_shingles long, node long, signature binary, buckets array<long>"
+_SURVEY = "doc_id long, text_key long, n_shingles long, node long, sketch binary, buckets array<long>"
 _CACHED_SHINGLES = 1 << 14
 _PAIRS_AT_ONCE = 1 << 18
 _FIRST = (np.uint32(0x7FEB352D), np.uint32(0x846CA68B))
@@ -87,8 +91,15 @@ def _buckets(signature: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
+def _sketch(shingles: np.ndarray, signature: np.ndarray) -> bytes:
+    """The last byte of each coordinate, the parity sketch and the set's size."""
+    cells = (shingles % np.uint64(PARITY_CELLS)).astype(np.int64)
+    parity = np.packbits(np.bincount(cells, minlength=PARITY_CELLS) % 2 == 1)
+    return signature.astype(np.uint8).tobytes() + parity.tobytes() + np.int64(len(shingles)).tobytes()
+
+
 def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Size and node of every text; signature and buckets once per node of a batch."""
+    """Size and node of every text; sketch and buckets once per node of a batch."""
     for batch in batches:
         sizes, nodes, new, sets = [], [], {}, []
         for row, text in enumerate(batch["text"]):
@@ -102,28 +113,39 @@ def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if nodes[-1] not in new:
                 new[nodes[-1]] = row
                 sets.append(shingles)
-        signature, buckets = [None] * len(batch), [None] * len(batch)
+        sketch, buckets = [None] * len(batch), [None] * len(batch)
         if sets:
             found = signatures(sets)
-            short = found.astype(np.uint8)
-            for row, own, numbers in zip(new.values(), short, _buckets(found)):
-                signature[row], buckets[row] = own.tobytes(), numbers
+            for row, own, signature, numbers in zip(new.values(), sets, found, _buckets(found)):
+                sketch[row], buckets[row] = _sketch(own, signature), numbers
         yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": sizes,
-                            "node": pd.array(nodes, dtype="Int64"), "signature": signature, "buckets": buckets})
+                            "node": pd.array(nodes, dtype="Int64"), "sketch": sketch, "buckets": buckets})
 
 
-def _agree(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first == second).sum(axis=1) >= _LIKELY
+class _Sketches:
+    """Sketches of many texts, compared row by row."""
 
+    def __init__(self, sketches: pd.Series):
+        rows = np.frombuffer(b"".join(sketches), dtype=np.uint8).reshape(len(sketches), -1)
+        self.signature = rows[:, :COORDINATES]
+        self.parity = np.ascontiguousarray(rows[:, COORDINATES:-8]).view(np.uint64)
+        self.size = np.ascontiguousarray(rows[:, -8:]).view(np.int64)[:, 0]
 
-def _matrix(signature: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(signature), dtype=np.uint8).reshape(-1, COORDINATES)
+    def likely(self, own: np.ndarray, other: _Sketches, others: np.ndarray) -> np.ndarray:
+        """Which of the pairs of rows may be linked."""
+        differ = np.bitwise_count(self.parity[own] ^ other.parity[others]).sum(axis=1, dtype=np.int64)
+        total = self.size[own] + other.size[others]
+        near = (100 + THRESHOLD) * differ <= (100 - THRESHOLD) * total
+        rest = np.flatnonzero(near)
+        agree = (self.signature[own[rest]] == other.signature[others[rest]]).sum(axis=1)
+        near[rest] = agree >= LIKELY
+        return near
 
 
 def _likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        if len(batch):
-            yield batch.loc[_agree(_matrix(batch["first"]), _matrix(batch["second"])), ["a", "b"]]
+        rows = np.arange(len(batch))
+        yield batch.loc[_Sketches(batch["first"]).likely(rows, _Sketches(batch["second"]), rows), ["a", "b"]]
 
 
 def _compare_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,7 +159,7 @@ def _compare_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         queries, others = np.flatnonzero(asks), np.flatnonzero(~asks)
         begin = np.searchsorted(group[others], group[queries])
         count = np.searchsorted(group[others], group[queries], side="right") - begin
-        node, label, matrix = rows["node"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["signature"])
+        node, label, sketches = rows["node"].to_numpy(), rows["label"].to_numpy(), _Sketches(rows["sketch"])
         part = np.cumsum(count) // _PAIRS_AT_ONCE
         for chosen in np.split(np.arange(len(queries)), np.flatnonzero(np.diff(part)) + 1):
             n = count[chosen]
@@ -145,7 +167,7 @@ def _compare_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             b = others[np.repeat(begin[chosen] - np.cumsum(n) + n, n) + np.arange(n.sum())]
             apart = label[a] != label[b]
             a, b = a[apart], b[apart]
-            near = _agree(matrix[a], matrix[b])
+            near = sketches.likely(a, sketches, b)
             a, b = node[a[near]], node[b[near]]
             yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
@@ -190,7 +212,7 @@ def _links(pairs: DataFrame, texts: DataFrame, survey: DataFrame) -> DataFrame:
     return both.mapInPandas(_confirm, "a long, b long").checkpoint()
 
 
-def _open_pairs(members: DataFrame, labels: DataFrame, signature: DataFrame) -> DataFrame:
+def _open_pairs(members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
     """Likely pairs among texts of different classes that share a bucket, its hub aside."""
     label = F.coalesce("component", "node")
     classed = members.join(labels, "node", "left").select("bucket", "node", label.alias("label"))
@@ -203,12 +225,12 @@ def _open_pairs(members: DataFrame, labels: DataFrame, signature: DataFrame) ->
                                        F.sum((F.col("label") == F.col("high")).cast("long")).alias("highs"))
     main = F.when(F.col("lows") >= F.col("highs"), F.col("low")).otherwise(F.col("high"))
     outside = F.col("texts") - F.greatest("lows", "highs")
-    rows = rows.join(sizes, "bucket").join(signature, "node").select(
-        "bucket", "node", "label", "signature", (F.col("label") != main).alias("asking"),
+    rows = rows.join(sizes, "bucket").join(sketches, "node").select(
+        "bucket", "node", "label", "sketch", (F.col("label") != main).alias("asking"),
         F.ceil(outside / BLOCK_TEXTS).alias("blocks"), F.ceil(F.col("texts") / BLOCK_TEXTS).alias("parts"))
     own_block = F.pmod(F.xxhash64("node"), "blocks")
     own_part = F.pmod(F.xxhash64("node", F.lit(1)), "parts")
-    shared = ["bucket", "node", "label", "signature"]
+    shared = ["bucket", "node", "label", "sketch"]
     asking = rows.where("asking").select(*shared, own_block.alias("block"), F.lit(True).alias("asks"),
                                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     asked = rows.select(*shared, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
@@ -238,16 +260,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     survey = spark.read.schema(_SURVEY).parquet(path)
 
     buckets = survey.where("buckets is not null").select("node", F.explode("buckets").alias("bucket"))
-    hubs = (buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-            .where("hub <> last").select("bucket", "hub"))
-    members = buckets.join(hubs, "bucket").where("node <> hub").distinct().checkpoint()
-    signature = survey.where("signature is not null").select("node", "signature").dropDuplicates(["node"])
+    shared = (buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+                                            F.count("*").alias("texts"))
+              .where("low <> high").select("bucket", "texts"))
+    members = buckets.join(shared, "bucket").distinct().checkpoint()
+    company = members.groupBy("node").agg(F.sum("texts").alias("company"))
+    hubs = (members.join(company, "node").groupBy("bucket")
+            .agg(F.max(F.struct("company", "node")).alias("top")).select("bucket", F.col("top.node").alias("hub")))
+    members = members.join(hubs, "bucket").where("node <> hub").select("bucket", "node", "hub").checkpoint()
+    sketches = survey.where("sketch is not null").select("node", "sketch").dropDuplicates(["node"])
     pairs = members.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    likely = (pairs.join(signature.select(F.col("node").alias("b"), F.col("signature").alias("second")), "b")
-              .join(signature.select(F.col("node").alias("a"), F.col("signature").alias("first")), "a")
+    likely = (pairs.join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("second")), "b")
+              .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("first")), "a")
               .mapInPandas(_likely, "a long, b long").checkpoint())
     links = _links(likely, texts, survey)
-    rest = _open_pairs(members, components(links), signature).checkpoint()
+    rest = _open_pairs(members, components(links), sketches).checkpoint()
     links = links.union(_links(rest, texts, survey))
 
     rooted = survey.join(components(links), "node", "left").select(
