@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.functions.columns import overround_probabilities, result_from_goals
+from matchframe.operators.checks import LeakageError, fail_if_any
 from matchframe.operators.features import feature_name
 from matchframe.operators.form import as_of_value
 from matchframe.operators.metrics import known_result, score
+from matchframe.operators.naming import suggest_aliases
+from matchframe.operators.point_in_time import known_form
 from matchframe.operators.quantiles import approx_quantiles, exact_quantiles
+from matchframe.operators.reconcile import MATCH_COLUMNS
 from matchframe.plans.data import MatchData
 from matchframe.sources import results as results_source
+from matchframe.sources.odds import market_odds
 from matchframe.sources.schedule import played
 from matchframe.session import LEAGUE_SEASON, rebalanced
 
@@ -41,6 +46,21 @@ def write_results(spark: SparkSession, base: str, out: str) -> None:
     parsed.quarantine.write.mode("overwrite").parquet(f"{out}/results_quarantine")
 
 
+def ingest_market_odds(spark: SparkSession, base: str) -> DataFrame:
+    """The odds of every bookmaker in the newest fetch of each landed file, one row each."""
+    data = MatchData(spark, base)
+    return market_odds(data.result_files, data.league_codes).results
+
+
+def write_market_odds(spark: SparkSession, base: str, out: str) -> None:
+    """Write odds partitioned by league and season, and the quarantined lines."""
+    data = MatchData(spark, base)
+    parsed = market_odds(data.result_files, data.league_codes)
+    (rebalanced(parsed.results, LEAGUE_SEASON).write.mode("overwrite").partitionBy(*LEAGUE_SEASON)
+     .parquet(f"{out}/odds"))
+    parsed.quarantine.write.mode("overwrite").parquet(f"{out}/odds_quarantine")
+
+
 def fetch_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Per landed file: fetches, newest fetch time and its line counts."""
     data = MatchData(spark, base)
@@ -65,6 +85,12 @@ def unmapped_team_names(spark: SparkSession, base: str) -> DataFrame:
     return MatchData(spark, base).rolling((5,)).reconciled.unmapped
 
 
+def suggest_team_aliases(spark: SparkSession, base: str) -> DataFrame:
+    """Likely canonical teams for every results-file name that has no alias row."""
+    data = MatchData(spark, base)
+    return suggest_aliases(data.results, data.aliases, data.schedule)
+
+
 def unmatched_matches(spark: SparkSession, base: str) -> DataFrame:
     """Mapped results rows lacking the home or away team's xG on that date."""
     return MatchData(spark, base).rolling((5,)).reconciled.unmatched
@@ -105,6 +131,49 @@ def build_rolling_features(spark: SparkSession, base: str, strict: bool = False)
     return feats.features
 
 
+def point_in_time_features(spark: SparkSession, base: str, strict: bool = False, window: int = 5) -> DataFrame:
+    """Rolling features beside ``xg_diff_5_known``, the feature as it could be computed before the match.
+
+    Only scrapes made before the match day count, so revised xG and late games
+    don't reach back. In strict mode any game or scrape of the match day or
+    later behind a value raises LeakageError.
+    """
+    data = MatchData(spark, base)
+    feats = data.features
+    sides = feats.select("date", F.explode(F.array("home_team", "away_team")).alias("team"))
+    known = known_form(data.xg_schedule, sides, window)
+    if strict:
+        known = known.checkpoint()
+        fail_if_any(known.where("last_game >= date or last_scrape >= date"),
+                    "forms using games or scrapes of the match day or later", LeakageError)
+    for side in ("home", "away"):
+        feats = feats.join(known.select("date", F.col("team").alias(f"{side}_team"),
+                                        F.col("known_form").alias(f"_{side}")), ["date", f"{side}_team"], "left")
+    return feats.select(*MATCH_COLUMNS, "xg_diff_5", (F.col("_home") - F.col("_away")).alias("xg_diff_5_known"))
+
+
+def match_crosswalk(spark: SparkSession, base: str) -> DataFrame:
+    """The ids and dates of each match in the results files, the xG schedule and the player logs.
+
+    A match is a league, season, home and away team, never a date, so a day's
+    difference between sources doesn't part it. A source without the match
+    leaves its columns null; several ids or dates of one match in a source give
+    a row per combination.
+    """
+    data = MatchData(spark, base)
+    pairing = ["league", "season", "home_team", "away_team"]
+    results = data.matches.select(*pairing, "match_id", F.col("date").alias("results_date")).distinct()
+    schedule = played(data.schedule).select(
+        *pairing, "game_id", F.to_date("date").alias("schedule_date")).distinct()
+    at_home = F.col("venue") == "Home"
+    logs = data.appearances.select(
+        "league", "season", F.when(at_home, F.col("team")).otherwise(F.col("opponent")).alias("home_team"),
+        F.when(at_home, F.col("opponent")).otherwise(F.col("team")).alias("away_team"),
+        "match_ref", F.col("date").alias("logs_date")).distinct()
+    return results.join(schedule, pairing, "full").join(logs, pairing, "full").select(
+        *pairing, "match_id", "results_date", "game_id", "schedule_date", "match_ref", "logs_date")
+
+
 def write_features(features: DataFrame, out: str) -> None:
     """Write features partitioned by league and season (dynamic overwrite)."""
     (rebalanced(features, LEAGUE_SEASON).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

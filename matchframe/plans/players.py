@@ -162,15 +162,49 @@ def squad_depth(spark: SparkSession, base: str) -> DataFrame:
     return squad_depth_stats(MatchData(spark, base).appearances)
 
 
-def player_form(spark: SparkSession, base: str, window: int = 5) -> DataFrame:
-    """Each appearance with the player's mean stats over the previous five."""
-    apps = MatchData(spark, base).appearances
+def with_player_form(apps: DataFrame, window: int = 5) -> DataFrame:
+    """Appearances with ``n_prior`` and the player's mean stats (``*_form``) over the previous ones."""
     keys, order = ["player_id"], ["date", "match_ref"]
     frame = entity_window(keys, order).rowsBetween(-window, -1)
-    return apps.select("match_ref", "player_id", "date", "team",
-                       F.count(F.lit(1)).over(frame).cast("int").alias("n_prior"),
-                       *[lagged_mean(F.col(s), keys, order, window).alias(f"{s}_form")
-                         for s in FORM_STATS])
+    return apps.withColumns({
+        "n_prior": F.count(F.lit(1)).over(frame).cast("int"),
+        **{f"{s}_form": lagged_mean(F.col(s), keys, order, window) for s in FORM_STATS}})
+
+
+def player_form(spark: SparkSession, base: str, window: int = 5) -> DataFrame:
+    """Each appearance with the player's mean stats over the previous five."""
+    return with_player_form(MatchData(spark, base).appearances, window).select(
+        "match_ref", "player_id", "date", "team", "n_prior", *[f"{s}_form" for s in FORM_STATS])
+
+
+def lineup_form(apps: DataFrame, window: int = 5) -> DataFrame:
+    """Per (match_ref, team) with a starter: its eleven's own earlier form.
+
+    Each stat is the mean of the starters' form, weighted by the minutes they
+    usually play; null when no starter has any. ``known`` counts starters with
+    an earlier appearance. Of the match itself only the choice of starters is
+    used, so the row can be computed as soon as the line-up is out.
+    """
+    starters = with_player_form(apps, window).where("starter")
+    means = []
+    for s in WEIGHTED_STATS:
+        has = F.col(f"{s}_form").isNotNull()
+        means.append(_ratio(F.sum(F.when(has, F.col(f"{s}_form") * F.col("minutes_form"))),
+                            F.sum(F.when(has, F.col("minutes_form")))).alias(f"{s}_lineup"))
+    return starters.groupBy("match_ref", "team").agg(
+        *[F.min(c).alias(c) for c in ("league", "season", "date", "opponent", "venue")],
+        F.count(F.lit(1)).alias("starters"), F.count(F.when(F.col("n_prior") > 0, 1)).alias("known"), *means)
+
+
+def lineup_form_features(spark: SparkSession, base: str, window: int = 5) -> DataFrame:
+    """Each starting eleven rated by its players' own earlier form."""
+    return lineup_form(MatchData(spark, base).appearances, window)
+
+
+def write_lineup_form(spark: SparkSession, base: str, out: str) -> None:
+    """Write line-up form partitioned by league and season."""
+    (rebalanced(lineup_form_features(spark, base), LEAGUE_SEASON).write.mode("overwrite")
+     .partitionBy(*LEAGUE_SEASON).parquet(out))
 
 
 def player_venue_splits(spark: SparkSession, base: str) -> DataFrame:
@@ -389,3 +423,21 @@ per_team AS (
 SELECT p.match_ref, p.team, p.date, t.game_id, p.player_xg, t.xg_for AS schedule_xg,
        p.player_xg - t.xg_for AS gap
 FROM per_team p JOIN team_xg t ON t.team = p.team AND t.date = p.date"""
+
+
+LINEUP_FORM_SQL = f"""
+WITH {APPEARANCES_CTE},
+formed AS (
+  SELECT *, count(*) OVER earlier AS n_prior, avg(minutes) OVER earlier AS m, avg(xg) OVER earlier AS x,
+         avg(progressive_passes) OVER earlier AS p, avg(pressures) OVER earlier AS r,
+         avg(defensive_actions) OVER earlier AS d
+  FROM appearances
+  WINDOW earlier AS (PARTITION BY player_id ORDER BY date, match_ref ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING))
+SELECT match_ref, team, min(league) AS league, min(season) AS season, min(date) AS date,
+       min(opponent) AS opponent, min(venue) AS venue, count(*) AS starters,
+       count(*) FILTER (WHERE n_prior > 0) AS known,
+       sum(x * m) / nullif(sum(m) FILTER (WHERE x IS NOT NULL), 0) AS xg_lineup,
+       sum(p * m) / nullif(sum(m) FILTER (WHERE p IS NOT NULL), 0) AS progressive_passes_lineup,
+       sum(r * m) / nullif(sum(m) FILTER (WHERE r IS NOT NULL), 0) AS pressures_lineup,
+       sum(d * m) / nullif(sum(m) FILTER (WHERE d IS NOT NULL), 0) AS defensive_actions_lineup
+FROM formed WHERE starter GROUP BY match_ref, team"""

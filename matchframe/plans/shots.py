@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.plans.data import MatchData
+from matchframe.plans.players import APPEARANCES_CTE
 from matchframe.sources.schedule import played
 from matchframe.session import LEAGUE_SEASON, rebalanced
 
@@ -42,6 +43,24 @@ def shot_finishing(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("goals_minus_xg", F.col("goals") - F.col("xg")))
 
 
+def link_shots_to_players(spark: SparkSession, base: str) -> DataFrame:
+    """Every shot with the person who took it, where the name leaves no doubt.
+
+    ``candidates`` counts the players of that name who appeared for the team on
+    the day of the kick-off; with several, ``player_id`` stays null. The lookup
+    has one row per day, team and name, so no shot is multiplied.
+    """
+    data = MatchData(spark, base)
+    people = (data.appearances.where("player is not null").groupBy("date", "team", "player")
+              .agg(F.count_distinct("player_id").alias("people"), F.min("player_id").alias("person"))
+              .withColumnRenamed("date", "day"))
+    shots = data.valid_shots.withColumn("day", F.to_date("date"))
+    candidates = F.coalesce("people", F.lit(0))
+    return shots.join(people, ["day", "team", "player"], "left").select(
+        "shot_id", "game_id", "league", "season", "date", "team", "player", "minute", "result", "xg",
+        F.when(candidates == 1, F.col("person")).alias("player_id"), candidates.cast("long").alias("candidates"))
+
+
 def shot_profile(spark: SparkSession, base: str) -> DataFrame:
     """Shots, goals, conversion, mean xG and shots on target by situation and body part."""
     shots = MatchData(spark, base).valid_shots
@@ -190,3 +209,13 @@ joined AS (
 SELECT *, CASE WHEN coalesce(abs(home_gap) > 0.001, false) OR coalesce(abs(away_gap) > 0.001, false)
                THEN true WHEN home_gap IS NULL OR away_gap IS NULL THEN NULL ELSE false END AS mismatch
 FROM joined"""
+
+
+SHOT_PLAYERS_SQL = f"""
+WITH {VALID_SHOTS_CTE}, {APPEARANCES_CTE},
+people AS (
+  SELECT date AS day, team, player, count(DISTINCT player_id) AS people, min(player_id) AS person
+  FROM appearances GROUP BY ALL)
+SELECT shot_id, game_id, league, season, date, s.team, s.player, minute, result, xg,
+       CASE WHEN people = 1 THEN person END AS player_id, coalesce(people, 0) AS candidates
+FROM valid_shots s LEFT JOIN people p ON p.day = s.date::DATE AND p.team = s.team AND p.player = s.player"""

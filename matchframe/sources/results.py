@@ -89,6 +89,11 @@ def field(fields: Column, header: Column, name: str) -> Column:
     return F.get(fields, F.array_position(header, F.lit(name)).cast("int") - 1)
 
 
+def file_header(content: Column) -> Column:
+    """The column names in a file's first line."""
+    return F.transform(_fields(F.get(_lines(content), F.lit(0))), F.trim)
+
+
 def _blank_to_null(value: Column) -> Column:
     return F.when(value != "", value)
 
