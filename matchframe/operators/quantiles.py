@@ -1,25 +1,23 @@
-"""Distributed quantiles: approximate within a rank bound, and exact.
+"""Distributed quantiles: approximate within a rank bound, and exact by rank selection.
 
-The exact version never gathers a column into one task: approximate passes
-narrow a bracket around each wanted rank, counting the values below and
-inside it, until the bracket is small enough that its (value, count) pairs
-can be read on the driver; that size is capped, not a fraction of the data.
+The exact version counts equal values first, deals the distinct values out by
+range and finds the range, and the place in it, that holds each wanted rank.
+It takes the same path at every size: the driver sees one row per range and the
+selected values, never a list of values, and a value that fills much of the
+column is one row.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchframe.session import materialize
+
 # percentile_approx accuracy: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
-# Most distinct values per wanted rank whose (value, count) cells reach the
-# driver (estimated with HyperLogLog, so exceeded by a few percent at most).
-MAX_GATHERED_CELLS = 50_000
-# Narrowing passes before giving up (each shrinks a bracket ~2500-fold).
-MAX_REFINEMENTS = 12
 
 
 def approx_quantiles(df: DataFrame, column: str, probs: list[float],
@@ -32,97 +30,46 @@ def approx_quantiles(df: DataFrame, column: str, probs: list[float],
                  F.percentile_approx(column, probs, accuracy).alias("_q")))
 
 
-def _cells(values: DataFrame, brackets: dict[int, tuple]) -> list:
-    """Sorted (v, count) pairs of the values inside any bracket."""
-    inside = None
-    for lo, hi, _, _, _ in brackets.values():
-        cond = _within(lo, hi)
-        inside = cond if inside is None else inside | cond
-    return values.where(inside).groupBy("v").count().orderBy("v").collect()
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """``v, n, part``: the distinct values of a column (nulls skipped), their counts and their range.
+
+    Every value of a range is smaller than all values of the next. The table is
+    written to the checkpoint folder, so that later passes see the same ranges.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(F.count("*").alias("n"))
+    return materialize(counts.repartitionByRange("v").withColumn("part", F.spark_partition_id()))
 
 
-def _within(lo, hi):
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col("v") >= lo)
-    if hi is not None:
-        cond = cond & (F.col("v") <= hi)
-    return cond
+def quantiles_of_counts(counts: DataFrame, probs: list[float]) -> tuple[int, list]:
+    """Linearly interpolated quantiles from ``value_counts``; see ``exact_quantiles``."""
+    ranges = counts.groupBy("part").agg(F.sum("n").alias("n"), F.min("v").alias("low")).orderBy("low").collect()
+    total = sum(r.n for r in ranges)
+    if not total:
+        return 0, [None] * len(probs)
+    ranks = sorted({r for q in probs for r in (math.floor(q * (total - 1)), math.ceil(q * (total - 1)))})
+    wanted, below = [], 0
+    for r in ranges:
+        wanted += [(rank, r.part, rank - below) for rank in ranks if below <= rank < below + r.n]
+        below += r.n
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    places = F.array(*[F.struct(F.lit(rank).alias("rank"), F.lit(part).alias("in_part"), F.lit(place).alias("place"))
+                       for rank, part, place in wanted])
+    found = (counts.where(F.col("part").isin([part for _, part, _ in wanted])).withColumn("upto", upto)
+             .select("v", "n", "part", "upto", F.inline(places))
+             .where("part = in_part and place < upto and place >= upto - n").select("rank", "v"))
+    value = {r.rank: r.v for r in found.collect()}
+    out = []
+    for q in probs:
+        position = q * (total - 1)
+        low, high = value[math.floor(position)], value[math.ceil(position)]
+        out.append(low + (high - low) * (position - math.floor(position)))
+    return total, out
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float],
-                    max_cells: int = MAX_GATHERED_CELLS) -> tuple[int, list]:
+def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> tuple[int, list]:
     """Linearly interpolated quantiles of a column (nulls skipped).
 
     Returns ``(n, [value per prob])``; values are None when n is 0.
     Quantile q lies at position q*(n-1) of the ascending values.
-
-    Each wanted rank keeps a bracket [lo, hi] of values known to contain
-    it, with the count of values below and inside and an estimate of the
-    distinct values inside.  While a bracket may hold more than
-    ``max_cells`` distinct values, an approximate quantile of the values
-    inside it narrows it (every pass divides its size by about
-    ``APPROX_ACCURACY / 4``); then its distinct values and their counts are
-    gathered and the rank is read off.  What reaches the driver is capped by
-    ``max_cells`` per rank, whatever the data size.
     """
-    values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("v"))
-    n = values.count()
-    if n == 0:
-        return 0, [None] * len(probs)
-    ranks = sorted({r for q in probs for r in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
-    # rank -> (lo, hi, values below lo, values in [lo, hi], distinct values
-    # in [lo, hi] estimated); None is unbounded.
-    brackets = {r: (None, None, 0, n, n) for r in ranks}
-    widen = 1
-    for _ in range(MAX_REFINEMENTS):
-        wide = {r: b for r, b in brackets.items() if b[4] > max_cells}
-        if not wide:
-            break
-        bounds = values.agg(*[
-            F.percentile_approx(F.when(_within(lo, hi), F.col("v")),
-                                [max(0.0, (r - below - slack) / m),
-                                 min(1.0, (r - below + slack + 1) / m)],
-                                APPROX_ACCURACY).alias(f"b{r}")
-            for r, (lo, hi, below, m, _) in wide.items()
-            for slack in [widen * (2 * m / APPROX_ACCURACY + 1)]]).first()
-        counts = values.agg(*[
-            agg
-            for r, (lo, hi, _, _, _) in wide.items()
-            for new_lo, new_hi in [tuple(bounds[f"b{r}"])]
-            for agg in (F.count(F.when(_within(lo, hi) & (F.col("v") < new_lo), 1)).alias(f"l{r}"),
-                        F.count(F.when(_within(new_lo, new_hi), 1)).alias(f"m{r}"),
-                        F.approx_count_distinct(F.when(_within(new_lo, new_hi), F.col("v")))
-                        .alias(f"d{r}"))]).first()
-        missed = False
-        for r, (lo, hi, below, m, _) in wide.items():
-            new_lo, new_hi = bounds[f"b{r}"]
-            new_below, new_m = below + counts[f"l{r}"], counts[f"m{r}"]
-            if new_below <= r < new_below + new_m:
-                distinct = 1 if new_lo == new_hi else counts[f"d{r}"]
-                brackets[r] = (new_lo, new_hi, new_below, new_m, distinct)
-            else:
-                missed = True
-        # A bracket that missed its rank (beyond the sketch's error bound)
-        # is retried with a wider margin.
-        widen = widen * 4 if missed else 1
-    else:
-        raise RuntimeError("quantile brackets did not narrow; raise max_cells")
-    cells = _cells(values, brackets)
-    found: dict[int, float] = {}
-    for r, (lo, hi, below, _, _) in brackets.items():
-        pos = below
-        for cell in cells:
-            if (lo is not None and cell["v"] < lo) or (hi is not None and cell["v"] > hi):
-                continue
-            if pos <= r < pos + cell["count"]:
-                found[r] = cell["v"]
-                break
-            pos += cell["count"]
-    out = []
-    for q in probs:
-        pos = q * (n - 1)
-        lo_r, hi_r = math.floor(pos), math.ceil(pos)
-        frac = pos - lo_r
-        out.append(found[lo_r] + (found[hi_r] - found[lo_r]) * frac)
-    return n, out
+    return quantiles_of_counts(value_counts(df, column), probs)

@@ -17,7 +17,7 @@ from matchframe.operators.form import as_of_value
 from matchframe.operators.metrics import known_result, score
 from matchframe.operators.naming import suggest_aliases
 from matchframe.operators.point_in_time import known_form
-from matchframe.operators.quantiles import approx_quantiles, exact_quantiles
+from matchframe.operators.quantiles import approx_quantiles, quantiles_of_counts, value_counts
 from matchframe.operators.reconcile import MATCH_COLUMNS
 from matchframe.plans.data import MatchData
 from matchframe.sources import results as results_source
@@ -202,17 +202,18 @@ def feature_coverage(spark: SparkSession, base: str) -> DataFrame:
 def feature_summary(spark: SparkSession, base: str) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max.
 
-    Quartiles are exact (linear interpolation at q*(n-1)) and found with a
-    bracketing pass, never by gathering the column in one task.
+    Equal values are counted once; everything else follows from these counts,
+    so the features are computed a single time.
     """
-    feats = MatchData(spark, base).features.select("xg_diff_5").cache()
-    stats = feats.agg(F.count("xg_diff_5").alias("count"), F.avg("xg_diff_5").alias("mean"),
-                      F.stddev_samp("xg_diff_5").alias("std"), F.min("xg_diff_5").alias("min"),
-                      F.max("xg_diff_5").alias("max"))
-    _, (q25, q50, q75) = exact_quantiles(feats, "xg_diff_5", [0.25, 0.5, 0.75])
-    quart = spark.createDataFrame([(q25, q50, q75)], "q25 double, q50 double, q75 double")
-    out = stats.crossJoin(quart).select("count", "mean", "std", "min", "q25", "q50", "q75", "max")
-    return out
+    counts = value_counts(MatchData(spark, base).features, "xg_diff_5")
+    n, quartiles = quantiles_of_counts(counts, [0.25, 0.5, 0.75])
+    low, high, total = counts.agg(F.min("v"), F.max("v"), F.sum(F.col("v") * F.col("n"))).first()
+    mean = total / n if n else None
+    spread = counts.agg(F.sum((F.col("v") - F.lit(mean)) ** 2 * F.col("n"))).first()[0]
+    std = (spread / (n - 1)) ** 0.5 if n > 1 else None
+    return spark.createDataFrame(
+        [(n, mean, std, low, *quartiles, high)],
+        "count long, mean double, std double, min double, q25 double, q50 double, q75 double, max double")
 
 
 def approx_feature_quartiles(spark: SparkSession, base: str) -> DataFrame:

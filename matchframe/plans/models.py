@@ -21,6 +21,7 @@ from matchframe.operators.elo import elo_ratings as elo_recurrence
 from matchframe.operators.holdout import cut_dates, is_test, is_train, with_split
 from matchframe.operators.logistic import fit_outcome_model
 from matchframe.operators.metrics import known_result, score
+from matchframe.operators.nested_logistic import fit_nested, log_losses, period_of
 from matchframe.plans import players as player_jobs
 from matchframe.plans.data import MatchData
 from matchframe.plans.teams import upcoming_fixture_features
@@ -190,29 +191,25 @@ def reliability_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def temporal_cv(spark: SparkSession, base: str) -> DataFrame:
-    """Log-loss per expanding time-ordered fold and penalty inside the train dates."""
+    """Log-loss per expanding time-ordered fold and penalty inside the train dates.
+
+    The models of all folds and penalties are fitted together, one pass over
+    the rows a step.
+    """
     rows = (split_features(ModelData(spark, base))
-            .where(is_train() & F.col("xg_diff_5").isNotNull() & known_result())
-            .select("date", "result", "xg_diff_5").cache())
-    cuts = cut_dates(rows, [k / (CV_FOLDS + 1) for k in range(1, CV_FOLDS + 1)]).first()
-    out = []
-    for k in range(1, CV_FOLDS + 1):
-        start, end = cuts[f"cut_{k - 1}"], cuts[f"cut_{k}"] if k < CV_FOLDS else None
-        if start is None:
-            continue
-        train = rows.where(F.col("date") < F.lit(start))
-        valid = rows.where(F.col("date") >= F.lit(start))
-        if end is not None:
-            valid = valid.where(F.col("date") < F.lit(end))
-        n_train, n_valid = train.count(), valid.count()
-        for c in CV_PENALTIES:
-            model = fit_outcome_model(train, TEAM_SET, c=c)
-            ll = (score(model.predict(valid)).first()["log_loss"]
-                  if model.model is not None and n_valid else None)
-            out.append((k, float(c), n_train, n_valid, ll))
-    rows.unpersist()
-    return spark.createDataFrame(out, "fold int, c double, n_train bigint, n_valid bigint, "
-                                      "log_loss double")
+            .where(is_train() & F.col("xg_diff_5").isNotNull() & known_result()))
+    first = cut_dates(rows, [k / (CV_FOLDS + 1) for k in range(1, CV_FOLDS + 1)]).first()
+    cuts = [first[f"cut_{k}"] for k in range(CV_FOLDS)]
+    folds = [k for k, cut in enumerate(cuts, 1) if cut is not None]
+    result_class = F.array_position(F.array(*map(F.lit, CLASSES)), F.col("result")).cast("int") - 1
+    rows = materialize(rows.select(period_of(F.col("date"), cuts).alias("period"), result_class.alias("class"),
+                                   *TEAM_SET))
+    sizes = {r.period: r["count"] for r in rows.groupBy("period").count().collect()}
+    trained = {k: sum(n for period, n in sizes.items() if period < k) for k in folds}
+    models = fit_nested(rows, TEAM_SET, [k for k in folds if trained[k]], CV_PENALTIES)
+    counts = spark.createDataFrame([(k, c, trained[k], sizes.get(k, 0)) for k in folds for c in CV_PENALTIES],
+                                   "fold int, c double, n_train bigint, n_valid bigint")
+    return counts.join(log_losses(rows, TEAM_SET, models), ["fold", "c"], "left")
 
 
 def _calibration_inputs(data: MatchData) -> tuple[DataFrame, DataFrame]:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from matchframe.operators.elo import elo_ratings
 from matchframe.operators.holdout import with_split
 from matchframe.operators.logistic import fit_outcome_model
+from matchframe.operators.metrics import score
 from matchframe.operators.quantiles import exact_quantiles
-from matchframe.plans import matches
+from matchframe.plans import matches, models
 from tests.helpers import sf
 
 CLASSES = ["H", "D", "A"]
@@ -140,19 +141,56 @@ def test_exact_quantiles_match_numpy(spark):
     assert np.allclose(qs, np.quantile(values, [0.25, 0.5, 0.75]), atol=1e-12)
 
 
-@pytest.mark.parametrize("max_cells", [10, 200])
-def test_exact_quantiles_narrow_large_brackets(spark, max_cells):
-    # Few gathered cells force several narrowing passes; heavy ties and
-    # extreme quantiles check the counts below and inside each bracket.
+@pytest.mark.parametrize("ranges", [1, 3, 40])
+def test_exact_quantiles_select_ranks_across_ranges(spark, ranges):
+    # Heavy ties fill whole ranges of the counts; extreme quantiles lie in the first and last.
     rng = np.random.default_rng(5)
-    values = np.concatenate([np.round(rng.exponential(size=20000), 2), np.full(3000, 0.5)])
+    values = np.concatenate([np.round(rng.exponential(size=20000), 2), np.full(9000, 0.5)])
     df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(7)
     probs = [0.0, 0.001, 0.25, 0.5, 0.75, 0.999, 1.0]
-    n, qs = exact_quantiles(df, "v", probs, max_cells=max_cells)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        n, qs = exact_quantiles(df, "v", probs)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert n == len(values)
     assert np.allclose(qs, np.quantile(values, probs), atol=1e-12)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feature_summary_equals_numpy(spark, folder):
+    rows = matches.build_rolling_features(spark, sf(folder)).select("xg_diff_5").collect()
+    values = np.array([r[0] for r in rows if r[0] is not None])
+    expected = (len(values), values.mean(), values.std(ddof=1), values.min(),
+                *np.quantile(values, [0.25, 0.5, 0.75]), values.max())
+    assert tuple(matches.feature_summary(spark, sf(folder)).first()) == pytest.approx(expected, abs=1e-9)
+
+
+def test_no_values_have_no_quantiles(spark):
+    assert exact_quantiles(spark.createDataFrame([(None,)], "v double"), "v", [0.5]) == (0, [None])
+
+
+def test_temporal_cv_equals_separate_fits(spark):
+    """Folds cut by a plain loop, each model fitted on its own."""
+    found = {(r.fold, r.c): r for r in models.temporal_cv(spark, sf("sf0.01")).collect()}
+    rows = models.split_features(models.ModelData(spark, sf("sf0.01"))).where(
+        "split = 'train' and xg_diff_5 is not null and result in ('H', 'D', 'A')").cache()
+    dates = sorted(r.date for r in rows.select("date").collect())
+    cuts = [next(d for d in dates if sum(x <= d for x in dates) > k / 6 * len(dates)) for k in range(1, 6)]
+    assert len(found) == 20
+    for k, c in [(1, 0.01), (3, 1.0), (5, 10.0)]:
+        train = rows.where(F.col("date") < F.lit(cuts[k - 1]))
+        valid = rows.where(F.col("date") >= F.lit(cuts[k - 1]))
+        if k < 5:
+            valid = valid.where(F.col("date") < F.lit(cuts[k]))
+        alone = score(fit_outcome_model(train, ["xg_diff_5"], c=c).predict(valid)).first()
+        assert (found[k, c].n_train, found[k, c].n_valid) == (train.count(), alone.n)
+        assert found[k, c].log_loss == pytest.approx(alone.log_loss, abs=1e-7)
+
+
 def test_feature_summary_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
     _, qs = exact_quantiles(df, "v", [0.25, 0.5, 0.75])
