@@ -107,36 +107,41 @@ def season_code(season: str) -> str:
 
 
 class SelectedMatchData(MatchData):
-    """MatchData restricted to chosen leagues and seasons.
+    """MatchData restricted to chosen leagues, chosen seasons or both.
 
     Result files are chosen by path (league code and season code) before any
     content is read; schedule rows by their league and season columns, which
-    Parquet filters skip at the scan.  Unknown league names are an error.
+    Parquet filters skip at the scan.  Unknown league names are an error. A
+    list that is None leaves its side unrestricted.
     """
 
-    def __init__(self, spark: SparkSession, base: str, leagues: list[str], seasons: list[str]):
+    def __init__(self, spark: SparkSession, base: str, leagues: list[str] | None, seasons: list[str] | None):
         super().__init__(spark, base)
-        self.leagues = list(leagues)
-        self.seasons = list(seasons)
-        known = {r["league"] for r in self.table("league_codes")
-                 .where(F.col("league").isin(*self.leagues)).select("league").collect()}
-        missing = sorted(set(self.leagues) - known)
+        self.leagues = None if leagues is None else list(leagues)
+        self.seasons = None if seasons is None else list(seasons)
+        known = {r["league"] for r in self.league_codes.select("league").collect()} if self.leagues else set()
+        missing = sorted(set(self.leagues or []) - known)
         if missing:
             raise ValueError(f"unknown league(s): {missing}")
 
     @cached_property
     def league_codes(self) -> DataFrame:
-        return self.table("league_codes").where(F.col("league").isin(*self.leagues))
+        codes = self.table("league_codes")
+        return codes if self.leagues is None else codes.where(F.col("league").isin(*self.leagues))
 
     @cached_property
     def result_files(self) -> DataFrame:
-        codes = [r["code"] for r in self.league_codes.select("code").collect()]
-        season_codes = [season_code(s) for s in self.seasons]
-        paths = [f"landing/results/{s}/{c}.csv" for s in season_codes for c in codes]
-        return self.table("result_files").where(F.col("path").isin(*paths))
+        files, folders = self.table("result_files"), F.split("path", "/")
+        if self.leagues is not None:
+            names = [f"{r['code']}.csv" for r in self.league_codes.select("code").collect()]
+            files = files.where(F.get(folders, F.lit(3)).isin(*names))
+        if self.seasons is not None:
+            files = files.where(F.get(folders, F.lit(2)).isin(*map(season_code, self.seasons)))
+        return files
 
     @cached_property
     def xg_schedule(self) -> DataFrame:
-        return self.table("xg_schedule").where(F.col("league").isin(*self.leagues)
-                                               & F.col("season").isin(*self.seasons))
-
+        rows = self.table("xg_schedule")
+        for column, chosen in (("league", self.leagues), ("season", self.seasons)):
+            rows = rows if chosen is None else rows.where(F.col(column).isin(*chosen))
+        return rows

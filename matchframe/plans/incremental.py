@@ -5,12 +5,13 @@ State lives in one folder::
     results/    landing store (see ``sources.landing``)
     schedule/   current schedule, partitioned by league and season
     features/   rolling features, partitioned by league and season
-    progress/   keys of the fetches and scrapes already processed, and the aliases used
+    progress/   keys of the fetches and scrapes already processed, and the aliases
+                and league codes used
 
 A run takes only fetches and scrapes that no earlier run has recorded, however old,
 replaces the schedule partitions those scrapes touch, and rewrites only the
 feature partitions whose inputs changed: partitions with a new results
-fetch or a changed alias, and partitions holding a match of a team with a new or revised game
+fetch, a changed alias or a changed league code, and partitions holding a match of a team with a new or revised game
 on or before that match's date (form carries across seasons and leagues, so
 a late game changes that team's later features).  Progress is written last:
 a run stopped midway is simply run again, and every write is a replacement
@@ -75,11 +76,18 @@ def refresh_once(spark: SparkSession, base: str, state: str) -> DataFrame:
     known = _read(spark, f"{done}/aliases", "alias string, team string")
     names = data.aliases.select("alias", "team")
     new_names = materialize(known.subtract(names).union(names.subtract(known)).select("alias").distinct())
-    if new_fetches.isEmpty() and new_scrapes.isEmpty() and new_names.isEmpty():
+    codes = data.league_codes.select("league", "code")
+    known_codes = _read(spark, f"{done}/codes", "league string, code string")
+    moved = materialize(known_codes.subtract(codes).union(codes.subtract(known_codes)).select("league").distinct())
+    if all(changed.isEmpty() for changed in (new_fetches, new_scrapes, new_names, moved)):
         return read_features(spark, state)
 
     store = f"{state}/results"
-    landing.refresh_partitions(spark, new_fetches.select("path", "fetched_at", "content"),
+    relanded = spark.createDataFrame([], "league string, season string")
+    if not known_codes.isEmpty() and not moved.isEmpty():
+        relanded = materialize(landing.replace_leagues(spark, data.result_files, data.league_codes, store, moved))
+    to_land = new_fetches.join(relanded.select("league").distinct(), "league", "left_anti")
+    landing.refresh_partitions(spark, to_land.select("path", "fetched_at", "content"),
                                data.league_codes, store)
 
     # Schedule: merge new scrapes into the partitions they touch.
@@ -96,7 +104,7 @@ def refresh_once(spark: SparkSession, base: str, state: str) -> DataFrame:
                      .select(F.to_date("date").alias("day"),
                              F.explode(F.array("home_team", "away_team")).alias("team"))
                      .groupBy("team").agg(F.min("day").alias("since")))
-    results = landing.read_store(spark, store).drop("fetched_at")
+    results = landing.read_store(spark, store, data.league_codes).drop("fetched_at")
     named = canonical_names(results, data.aliases)
     hit = (named.select("league", "season", "date", F.explode(
         F.array("home_canon", "away_canon")).alias("team"))
@@ -104,7 +112,8 @@ def refresh_once(spark: SparkSession, base: str, state: str) -> DataFrame:
         .select("league", "season"))
     renamed = (results.select("league", "season", F.explode(F.array("home_team", "away_team")).alias("alias"))
                .join(new_names, "alias", "left_semi").select("league", "season"))
-    affected = materialize(hit.union(renamed).union(new_fetches.select("league", "season")).distinct())
+    affected = materialize(hit.union(renamed).union(new_fetches.select("league", "season"))
+                           .union(relanded).distinct())
 
     # Recompute features of the affected partitions from full team history. A row
     # without match_id makes the write replace partitions that have no match left.
@@ -115,6 +124,7 @@ def refresh_once(spark: SparkSession, base: str, state: str) -> DataFrame:
     new_fetches.select("league", "season", "path", "fetched_at").write.mode("append").parquet(f"{done}/fetches")
     new_scrapes.select("game_id", "scraped_at").write.mode("append").parquet(f"{done}/scrapes")
     materialize(names).write.mode("overwrite").parquet(f"{done}/aliases")
+    materialize(codes).write.mode("overwrite").parquet(f"{done}/codes")
     return read_features(spark, state)
 
 

@@ -39,13 +39,11 @@ def league_season_run(spark: SparkSession, base: str, leagues: list[str] | None
 
     Only the chosen files are read, the schedule is cut to the chosen leagues
     and seasons at the scan, and form runs over those seasons alone.  An
-    unknown league name raises ValueError.  Without both lists every league
-    and season runs.  With ``out`` the features are
+    unknown league name raises ValueError.  Without a list all leagues, or all
+    seasons, run.  With ``out`` the features are
     written there, replacing only the chosen partitions.
     """
-    everything = leagues is None or seasons is None
-    data = MatchData(spark, base) if everything else SelectedMatchData(spark, base, leagues, seasons)
-    feats = data.features
+    feats = SelectedMatchData(spark, base, leagues, seasons).features
     if out:
         (rebalanced(feats, LEAGUE_SEASON).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("league", "season").parquet(out))

@@ -6,8 +6,9 @@ Layout under ``store``::
     manifest/part-*.parquet                               one row per landed fetch
 
 Writes use dynamic partition overwrite, so a job replaces exactly the
-partitions present in its output and Spark's commit protocol makes each job
-all-or-nothing.  A partition counts as present when either its data or its
+partitions present in its output.  A stop while it replaces them can leave some
+replaced and some not; the manifest is written last, so the next run writes
+them all again from the landed files.  A partition counts as present when either its data or its
 manifest row exists, so a run stopped between the two writes, or rerun from
 the start, never lands a partition twice.
 """
@@ -33,20 +34,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
+def read_store(spark: SparkSession, store: str, league_codes: DataFrame | None = None) -> DataFrame:
     """The store's rows (empty when nothing has been landed).
 
     Rows older than their partition's last landed fetch are left out: that
-    fetch had no data lines to replace them.
+    fetch had no data lines to replace them. With ``league_codes`` only fetches
+    of files that still belong to their partition's league count as landed.
     """
     path = f"{store}/data"
     if not _exists(spark, path):
         return spark.createDataFrame([], STORE_DDL)
     rows = spark.read.schema(STORE_DDL).option("basePath", path).parquet(path).select(*STORE_COLUMNS)
-    landed = (read_manifest(spark, store).groupBy("league", "season")
+    manifest = read_manifest(spark, store)
+    if league_codes is not None:
+        manifest = with_file_keys(manifest.select("path", "fetched_at"), league_codes)
+    landed = (manifest.groupBy("league", "season")
               .agg(F.max("fetched_at").alias("landed_at")))
     return (rows.join(landed, ["league", "season"], "left")
-            .where(F.col("landed_at").isNull() | (F.col("fetched_at") >= F.col("landed_at")))
+            .where(F.col("fetched_at") >= F.coalesce("landed_at", "fetched_at"))
             .select(*STORE_COLUMNS))
 
 
@@ -88,6 +93,25 @@ def _write(spark: SparkSession, store: str, fetches: DataFrame, league_codes: Da
     fetches.unpersist()
 
 
+def replace_leagues(spark: SparkSession, result_files: DataFrame, league_codes: DataFrame,
+                    store: str, leagues: DataFrame) -> DataFrame:
+    """Land the given leagues anew, whatever the store holds of them.
+
+    Used when files have come to belong to another league. Returns the (league,
+    season) partitions that were emptied or written.
+    """
+    held = stored_fetches(spark, store).join(leagues, "league", "left_semi").select("league", "season")
+    newest = (result_files.groupBy("path")
+              .agg(F.max("fetched_at").alias("fetched_at"), F.max_by("content", "fetched_at").alias("content")))
+    todo = materialize(with_file_keys(newest, league_codes).join(leagues, "league", "left_semi"))
+    # A row without a fetch takes the place of each partition's rows and is never read.
+    blank = spark.createDataFrame([], STORE_DDL).unionByName(held, allowMissingColumns=True)
+    (rebalanced(blank.select(*STORE_COLUMNS), ["league", "season"]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("league", "season").parquet(f"{store}/data"))
+    _write(spark, store, todo.select("path", "fetched_at", "content"), league_codes)
+    return held.union(todo.select("league", "season")).distinct()
+
+
 def land_partitions(spark: SparkSession, result_files: DataFrame, league_codes: DataFrame,
                     store: str) -> DataFrame:
     """Land each absent (league, season) partition from its earliest fetch.

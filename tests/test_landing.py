@@ -73,6 +73,37 @@ def test_league_season_run_reads_only_chosen_partitions(spark):
     assert landing.league_season_run(spark, base, ["GFZ-Premier Division"], ["1999-2000"]).count() == 0
 
 
+def test_league_season_run_with_one_list(spark):
+    base = sf("sf0.01")
+    full = landing.league_season_run(spark, base).select("league", "season").distinct().collect()
+    league, season = full[0]
+    own = landing.league_season_run(spark, base, leagues=[league]).select("league", "season").distinct().collect()
+    assert set(own) == {r for r in full if r.league == league}
+    own = landing.league_season_run(spark, base, seasons=[season]).select("league", "season").distinct().collect()
+    assert set(own) == {r for r in full if r.season == season}
+    with pytest.raises(ValueError, match="unknown league"):
+        landing.league_season_run(spark, base, leagues=["Nowhere League"])
+
+
+def test_refresh_follows_renamed_and_swapped_leagues(spark, scratch):
+    """One league gets a new name and two others trade their codes; nothing of the old names stays."""
+    base, part, state = sf("sf0.01"), f"{scratch}/part", f"{scratch}/state"
+    for name in ("result_files", "xg_schedule", "team_aliases"):
+        spark.read.parquet(f"{base}/{name}.parquet").write.parquet(f"{part}/{name}.parquet")
+    codes = [tuple(r) for r in spark.read.parquet(f"{base}/league_codes.parquet").select("league", "code").collect()]
+    used = {r.league for r in matches.ingest_results(spark, base).select("league").distinct().collect()}
+    own = [c for c in codes if c[0] in used]
+    save = lambda rows: spark.createDataFrame(rows, "league string, code string").write.mode("overwrite").parquet(
+        f"{part}/league_codes.parquet")
+    save(codes)
+    incremental.refresh_once(spark, part, state)
+    rest = [c for c in codes if c not in own[:3]]
+    save(rest + [("Renamed League", own[0][1])] + [(a[0], b[1]) for a, b in zip(own[1:3], own[1:3][::-1])])
+    found = incremental.refresh_once(spark, part, state)
+    assert own[0][0] not in {r.league for r in found.select("league").distinct().collect()}
+    assert_same_rows(found, matches.build_rolling_features(spark, part), found.columns)
+
+
 def test_incremental_refresh_equals_full_build(spark, scratch):
     base = sf("sf0.01")
     cutoff = dt.datetime(2023, 9, 1)
