@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchframe.operators.checks import LeakageError, fail_if_any
 from matchframe.operators.form import check_window, team_form
 from matchframe.operators.reconcile import MATCH_COLUMNS, Reconciled, reconcile
+from matchframe.session import materialize
 
 
 def feature_name(window: int) -> str:
@@ -79,7 +80,11 @@ class Features:
 
 def rolling_features(results: DataFrame, aliases: DataFrame, team_xg: DataFrame,
                      windows: tuple[int, ...] = (5,)) -> Features:
-    """Reconcile results with team form rows and derive the features."""
-    formed = multi_form(team_xg, windows)
+    """Reconcile results with team form rows and derive the features.
+
+    Form is computed once and written to the checkpoint folder; both sides of
+    the matches read it from there.
+    """
+    formed = materialize(multi_form(team_xg, windows))
     extra = [c for w in windows for c in (f"form_{w}", f"_src_n_{w}", f"_src_last_{w}")]
     return Features(reconcile(results, aliases, formed, extra), team_xg, tuple(windows))

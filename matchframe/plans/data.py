@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.operators.features import Features, rolling_features
+from matchframe.operators.reconcile import Reconciled, reconcile
 from matchframe.operators.teams import team_xg
 from matchframe.sources.players import ValidatedRows, validate_appearances
 from matchframe.sources.results import ParsedResults, ingest_results
@@ -72,6 +73,11 @@ class MatchData:
     def team_xg(self) -> DataFrame:
         return team_xg(self.schedule)
 
+    @cached_property
+    def reconciled(self) -> Reconciled:
+        """Results joined to team xG, without any form."""
+        return reconcile(self.results, self.aliases, self.team_xg)
+
     def rolling(self, windows: tuple[int, ...] = (5,)) -> Features:
         return rolling_features(self.results, self.aliases, self.team_xg, windows)
 
@@ -80,9 +86,9 @@ class MatchData:
         """Reconciled matches with ``xg_diff_5``."""
         return self.rolling((5,)).features
 
-    @cached_property
+    @property
     def matches(self) -> DataFrame:
-        return self.rolling((5,)).reconciled.matches
+        return self.reconciled.matches
 
     @cached_property
     def validated_appearances(self) -> ValidatedRows:

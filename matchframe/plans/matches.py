@@ -7,13 +7,13 @@ have a ``write_*`` companion taking the output folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.columns import overround_probabilities, result_from_goals
 from matchframe.operators.checks import LeakageError, fail_if_any
 from matchframe.operators.features import feature_name
-from matchframe.operators.form import as_of_value
+from matchframe.operators.form import entity_window
 from matchframe.operators.metrics import known_result, score
 from matchframe.operators.naming import suggest_aliases
 from matchframe.operators.point_in_time import known_form
@@ -74,7 +74,7 @@ def reconcile_matches(spark: SparkSession, base: str, strict: bool = False) -> D
     be empty or a ValueError is raised.
     """
     data = MatchData(spark, base)
-    rec = data.rolling((5,)).reconciled
+    rec = data.reconciled
     if strict:
         rec.check()
     return rec.matches
@@ -82,7 +82,7 @@ def reconcile_matches(spark: SparkSession, base: str, strict: bool = False) -> D
 
 def unmapped_team_names(spark: SparkSession, base: str) -> DataFrame:
     """Raw results-file team names that have no alias row, sorted."""
-    return MatchData(spark, base).rolling((5,)).reconciled.unmapped
+    return MatchData(spark, base).reconciled.unmapped
 
 
 def suggest_team_aliases(spark: SparkSession, base: str) -> DataFrame:
@@ -93,7 +93,7 @@ def suggest_team_aliases(spark: SparkSession, base: str) -> DataFrame:
 
 def unmatched_matches(spark: SparkSession, base: str) -> DataFrame:
     """Mapped results rows lacking the home or away team's xG on that date."""
-    return MatchData(spark, base).rolling((5,)).reconciled.unmatched
+    return MatchData(spark, base).reconciled.unmatched
 
 
 def pairing_mismatches(spark: SparkSession, base: str) -> DataFrame:
@@ -102,7 +102,7 @@ def pairing_mismatches(spark: SparkSession, base: str) -> DataFrame:
     The join by date and team can't notice that; the home side's xG against
     (``away_xg_check``) then differs from the away side's xG.
     """
-    return MatchData(spark, base).rolling((5,)).reconciled.pairing
+    return MatchData(spark, base).reconciled.pairing
 
 
 def write_matches(matches: DataFrame, out: str) -> None:
@@ -113,7 +113,7 @@ def write_matches(matches: DataFrame, out: str) -> None:
 
 def reconcile_reports(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """The three reconciliation reports as DataFrames."""
-    rec = MatchData(spark, base).rolling((5,)).reconciled
+    rec = MatchData(spark, base).reconciled
     return {"unmapped_names": rec.unmapped, "unmatched_matches": rec.unmatched,
             "pairing_mismatches": rec.pairing}
 
@@ -240,34 +240,25 @@ def latest_matches(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
 def prior_matches(spark: SparkSession, base: str, window: int = 5) -> DataFrame:
     """For each featured match and side, the team's last rows before it.
 
-    A team row's position in its team's history is numbered once; each
-    probe (team, match date) takes, as of its date, the position of the
-    latest earlier row, and the ``window`` wanted positions are joined back
-    on (team, position): equi-joins only, no range join.
+    Every team row carries its ``window`` earlier rows as an array, so a match
+    finds them with one join on its team and date.
     """
     data = MatchData(spark, base)
     sides = (data.features.where(F.col("xg_diff_5").isNotNull())
              .select("match_id", "date", F.inline(F.array(
                  F.struct(F.lit("home").alias("side"), F.col("home_team").alias("team")),
                  F.struct(F.lit("away").alias("side"), F.col("away_team").alias("team"))))))
-    rows = data.team_xg.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("team").orderBy("date", "game_id")))
-    # The latest earlier position depends only on (team, date), so each
-    # distinct pair is looked up once and joined back on those columns.
-    asks = sides.select("team", "date").distinct()
-    last_pos = as_of_value(rows, asks, "_pos", "_last_pos", keys=("team", "date"))
-    wanted = (sides.join(last_pos, ["team", "date"])
-              .where(F.col("_last_pos").isNotNull())
-              .select("match_id", "side", "team", "_last_pos",
-                      F.explode(F.sequence(F.lit(1), F.least(F.lit(window),
-                                                              F.col("_last_pos").cast("int"))))
-                      .alias("rank"))
-              .withColumn("_pos", F.col("_last_pos") - F.col("rank") + 1))
-    src = rows.select("team", "_pos", F.col("game_id").alias("source_game_id"),
-                      F.col("date").alias("source_date"), "xg_for", "xg_against")
-    return (wanted.join(src, ["team", "_pos"])
-            .select("match_id", "side", "team", F.col("rank").cast("int").alias("rank"),
-                    "source_game_id", "source_date", "xg_for", "xg_against"))
+    order = entity_window(["team"], ["date", "game_id"])
+    source = F.struct(F.col("game_id").alias("source_game_id"), F.col("date").alias("source_date"),
+                      "xg_for", "xg_against")
+    # Only the first row of a date has none of that date before it.
+    carried = (data.team_xg
+               .select("team", "date", F.lag("date").over(order).alias("before"),
+                       F.collect_list(source).over(order.rowsBetween(-window, -1)).alias("earlier"))
+               .where("before is null or before < date").select("team", "date", "earlier"))
+    return (sides.join(carried, ["team", "date"])
+            .select("match_id", "side", "team", F.posexplode(F.reverse("earlier")).alias("place", "row"))
+            .select("match_id", "side", "team", (F.col("place") + 1).alias("rank"), "row.*"))
 
 
 def implied_probabilities(spark: SparkSession, base: str) -> DataFrame:

@@ -15,13 +15,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.functions.columns import CLASSES, overround_probabilities
+from matchframe.functions.columns import CLASSES, PROB_FLOOR, overround_probabilities
 from matchframe.operators.calibration import isotonic, platt
 from matchframe.operators.elo import elo_ratings as elo_recurrence
 from matchframe.operators.holdout import cut_dates, is_test, is_train, with_split
 from matchframe.operators.logistic import fit_outcome_model
 from matchframe.operators.metrics import known_result, score
 from matchframe.operators.nested_logistic import fit_nested, log_losses, period_of
+from matchframe.operators.resampling import mean_intervals
 from matchframe.plans import players as player_jobs
 from matchframe.plans.data import MatchData
 from matchframe.plans.teams import upcoming_fixture_features
@@ -32,6 +33,7 @@ TEAM_SET = ["xg_diff_5"]
 ELO_SET = ["elo_diff"]
 PLAYER_SET = ["xg_w_diff", "progressive_passes_w_diff", "defensive_actions_w_diff",
               "depth_gap_diff"]
+LINEUP_SET = ["xg_lineup", "progressive_passes_lineup", "defensive_actions_lineup"]
 COLLINEARITY_ORDER = ["xg_diff_5", "elo_diff", "xg_w_diff", "progressive_passes_w_diff",
                       "pressures_w_diff", "defensive_actions_w_diff", "depth_gap_diff"]
 COLLINEARITY_THRESHOLD = 0.9
@@ -269,25 +271,27 @@ def elo_outcome_model(spark: SparkSession, base: str) -> DataFrame:
     return model.predict(test).select("match_id", "date", "result", *PROBS, "elo_diff")
 
 
+def side_differences(base_rows: DataFrame, form: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add home minus away values of per-match team rows, found by date, team and venue.
+
+    ``columns`` names the column of ``form`` behind each new column.
+    """
+    out = base_rows
+    for venue, side in (("Home", "home"), ("Away", "away")):
+        own = (form.where(F.col("venue") == venue)
+               .groupBy(F.col("team").alias(f"{side}_team"), "date")
+               .agg(*[F.min_by(c, "match_ref").alias(f"_{side}_{new}") for new, c in columns.items()]))
+        out = out.join(own, [f"{side}_team", "date"], "left")
+    return out.select(*base_rows.columns,
+                      *[(F.col(f"_home_{new}") - F.col(f"_away_{new}")).alias(new) for new in columns])
+
+
 def _model_features(data: ModelData) -> DataFrame:
-    base_rows = data.stable_features
     form = player_jobs.team_player_form(data.appearances)
     cols = ["xg_w", "progressive_passes_w", "pressures_w", "defensive_actions_w", "depth_gap"]
-
-    def side(venue: str, team_col: str, prefix: str) -> DataFrame:
-        one = (form.where(F.col("venue") == venue)
-               .groupBy(F.col("team").alias(f"_{prefix}_team"), F.col("date").alias(f"_{prefix}_date"))
-               .agg(*[F.min_by(f"{c}_form", "match_ref").alias(f"{prefix}_{c}") for c in cols]))
-        return one
-
-    home, away = side("Home", "home_team", "h"), side("Away", "away_team", "a")
-    out = (base_rows.join(data.elo_diff, "match_id", "left")
-           .join(home, (F.col("home_team") == F.col("_h_team")) & (F.col("date") == F.col("_h_date")),
-                 "left")
-           .join(away, (F.col("away_team") == F.col("_a_team")) & (F.col("date") == F.col("_a_date")),
-                 "left"))
-    return out.select(*base_rows.columns, "elo_diff",
-                      *[(F.col(f"h_{c}") - F.col(f"a_{c}")).alias(f"{c}_diff") for c in cols])
+    rows = data.stable_features.join(data.elo_diff, "match_id", "left").select(
+        *data.stable_features.columns, "elo_diff")
+    return side_differences(rows, form, {f"{c}_diff": f"{c}_form" for c in cols})
 
 
 def model_feature_table(spark: SparkSession, base: str) -> DataFrame:
@@ -321,58 +325,93 @@ def feature_collinearity(spark: SparkSession, base: str) -> DataFrame:
                       F.coalesce(F.abs(r) > COLLINEARITY_THRESHOLD, F.lit(False)).alias("drop_b"))
 
 
+def _usable_rows(data: ModelData) -> tuple[DataFrame, DataFrame]:
+    """Train rows and scored test rows on which every compared model has its features."""
+    usable = _bookmaker(data.model_split).where(known_result()).dropna(subset=TEAM_SET + ELO_SET + PLAYER_SET)
+    usable = materialize(usable)
+    return usable.where(is_train()), usable.where(is_test() & F.col("b_p_home").isNotNull())
+
+
+def _score_table(scored: dict[str, DataFrame], bookmaker: DataFrame) -> DataFrame:
+    """One row of scores per model, and the bookmaker's."""
+    out = score(bookmaker, p_home="b_p_home", p_draw="b_p_draw", p_away="b_p_away").withColumn(
+        "model", F.lit("bookmaker"))
+    for name, rows in scored.items():
+        out = out.unionByName(score(rows).withColumn("model", F.lit(name)))
+    return out.select("model", "n", "log_loss", "brier", "accuracy")
+
+
 def feature_set_ablation(spark: SparkSession, base: str) -> DataFrame:
     """Logistic models on team, Elo, player and all features against the bookmaker."""
-    data = ModelData(spark, base)
-    all_set = TEAM_SET + ELO_SET + PLAYER_SET
-    rows = _bookmaker(data.model_split)
-    usable = rows.where(known_result())
-    for f in all_set:
-        usable = usable.where(F.col(f).isNotNull())
-    usable = usable.cache()
-    train = usable.where(is_train())
-    scored = usable.where(is_test() & F.col("b_p_home").isNotNull())
-    parts = []
-    for name, feats in (("team", TEAM_SET), ("elo", ELO_SET), ("player", PLAYER_SET),
-                        ("all", all_set)):
-        model = fit_outcome_model(train, feats)
-        parts.append(score(model.predict(scored)).withColumn("model", F.lit(name)))
-    parts.append(score(scored, p_home="b_p_home", p_draw="b_p_draw", p_away="b_p_away")
-                 .withColumn("model", F.lit("bookmaker")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("model", "n", "log_loss", "brier", "accuracy")
+    train, scored = _usable_rows(ModelData(spark, base))
+    sets = {"team": TEAM_SET, "elo": ELO_SET, "player": PLAYER_SET, "all": TEAM_SET + ELO_SET + PLAYER_SET}
+    return _score_table({name: fit_outcome_model(train, feats).predict(scored) for name, feats in sets.items()}, scored)
 
 
-def boosted_outcome_model(spark: SparkSession, base: str, max_iter: int = 50,
+def boosted_probabilities(train: DataFrame, test: DataFrame, features: list[str], max_iter: int = 50,
                           max_depth: int = 3) -> DataFrame:
-    """Gradient-boosted trees on player-level features; test probabilities.
+    """``test`` with probabilities from gradient-boosted trees fitted on ``train``; no feature may be null.
 
-    Uses the player form differences with the xG form and Elo gap, on rows
-    where all of them are known (pressures are left out: they are missing
-    from whole seasons).
-
-    MLlib's GBT is binary, so one model per class (that class against the
+    MLlib's trees are binary, so one model per class (that class against the
     rest) is fitted and the three scores are renormalised to sum to 1.
     """
-    data = ModelData(spark, base)
-    feats = PLAYER_SET + TEAM_SET + ELO_SET
-    rows = data.model_split
-    for f in feats:
-        rows = rows.where(F.col(f).isNotNull())
-    assembled = VectorAssembler(inputCols=feats, outputCol="_features").transform(rows).cache()
-    train = assembled.where(is_train() & known_result())
-    test = assembled.where(is_test())
-    scored = test
-    for cls, p in zip(CLASSES, PROBS):
+    assemble = VectorAssembler(inputCols=features, outputCol="_features").transform
+    fitted = materialize(assemble(train).select("_features", "result"))
+    scored = assemble(test)
+    for cls in CLASSES:
         gbt = GBTClassifier(featuresCol="_features", labelCol="_y", maxIter=max_iter,
                             maxDepth=max_depth, seed=7)
-        model = gbt.fit(train.withColumn("_y", (F.col("result") == cls).cast("double")))
+        model = gbt.fit(fitted.withColumn("_y", (F.col("result") == cls).cast("double")))
         model = (model.setProbabilityCol(f"_prob_{cls}").setRawPredictionCol(f"_raw_{cls}")
                  .setPredictionCol(f"_pred_{cls}"))
         scored = model.transform(scored).withColumn(
             f"_s_{cls}", vector_to_array(F.col(f"_prob_{cls}"))[1])
     total = F.col("_s_H") + F.col("_s_D") + F.col("_s_A")
-    return scored.select("match_id", "date", "result",
-                         *[(F.col(f"_s_{c}") / total).alias(p) for c, p in zip(CLASSES, PROBS)])
+    return scored.select(*test.columns, *[(F.col(f"_s_{c}") / total).alias(p) for c, p in zip(CLASSES, PROBS)])
+
+
+def boosted_outcome_model(spark: SparkSession, base: str, max_iter: int = 50,
+                          max_depth: int = 3) -> DataFrame:
+    """Gradient-boosted trees on player-level features; test probabilities.
+
+    Uses the player form differences with the xG form and Elo gap, on rows
+    where all of them are known (pressures are left out: they are missing
+    from whole seasons).
+    """
+    feats = PLAYER_SET + TEAM_SET + ELO_SET
+    rows = ModelData(spark, base).model_split.dropna(subset=feats)
+    return boosted_probabilities(rows.where(is_train() & known_result()), rows.where(is_test()), feats,
+                                 max_iter, max_depth).select("match_id", "date", "result", *PROBS)
+
+
+def boosted_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The boosted player-feature model next to the logistic model and the bookmaker, on the same test rows."""
+    train, scored = _usable_rows(ModelData(spark, base))
+    return _score_table({"boosted": boosted_probabilities(train, scored, PLAYER_SET + TEAM_SET + ELO_SET),
+                         "logistic": fit_outcome_model(train, TEAM_SET).predict(scored)}, scored)
+
+
+def model_lead_confidence(spark: SparkSession, base: str) -> DataFrame:
+    """How far each model leads another on the holdout, and how certain the lead is.
+
+    ``lead`` is the mean of the other model's log-loss minus the model's own;
+    ``low`` and ``high`` bound it over random redraws of the scored matches. The
+    line-up model knows only the starters' own earlier form.
+    """
+    data = ModelData(spark, base)
+    rows = side_differences(data.model_split, player_jobs.lineup_form(data.appearances),
+                            {c: c for c in LINEUP_SET})
+    usable = materialize(_bookmaker(rows).where(known_result()).dropna(subset=TEAM_SET + ELO_SET + LINEUP_SET))
+    train, scored = usable.where(is_train()), usable.where(is_test() & F.col("b_p_home").isNotNull())
+    for name, feats in (("lineup", LINEUP_SET), ("team", TEAM_SET), ("elo", ELO_SET)):
+        scored = fit_outcome_model(train, feats).predict(scored, prefix=f"{name}_")
+    scored = scored.withColumnsRenamed({f"b_{p}": p.replace("p_", "bookmaker_") for p in PROBS})
+    order = ["lineup", "team", "elo", "bookmaker"]
+    pairs = [(a, b) for k, a in enumerate(order) for b in order[k + 1:]]
+    actual = {name: F.when(F.col("result") == "H", F.col(f"{name}_home"))
+              .when(F.col("result") == "D", F.col(f"{name}_draw")).otherwise(F.col(f"{name}_away")) for name in order}
+    loss = {name: -F.log(F.greatest(p, F.lit(PROB_FLOOR))) for name, p in actual.items()}
+    leads = materialize(scored.select("match_id", *[(loss[b] - loss[a]).alias(f"{a}-{b}") for a, b in pairs]))
+    names = F.split("name", "-")
+    return mean_intervals(leads, "match_id", [f"{a}-{b}" for a, b in pairs]).select(
+        names[0].alias("model_a"), names[1].alias("model_b"), "n", F.col("mean").alias("lead"), "low", "high")

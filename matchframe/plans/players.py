@@ -117,20 +117,27 @@ def top_players_npxg(spark: SparkSession, base: str, top: int = 10) -> DataFrame
                     "npxg", "minutes", "appearances"))
 
 
+def _team_match_aggregates() -> list[Column]:
+    """What every per-match team table takes from the appearances."""
+    return [F.min("league").alias("league"), F.min("season").alias("season"), F.min("date").alias("date"),
+            F.min("opponent").alias("opponent"), F.min("venue").alias("venue"),
+            F.count(F.lit(1)).alias("players"), F.sum("minutes").cast("long").alias("minutes")]
+
+
+def _weighted_means() -> list[Column]:
+    return [_ratio(*_weighted(s)).alias(f"{s}_w") for s in WEIGHTED_STATS]
+
+
+def _depth_columns() -> list[Column]:
+    """Starters' and substitutes' xG per 90 and the gap."""
+    starters = _ratio(*_weighted_sum_minutes(F.col("starter")), 90.0)
+    bench = _ratio(*_weighted_sum_minutes(~F.col("starter")), 90.0)
+    return [starters.alias("starter_xg90"), bench.alias("bench_xg90"), (starters - bench).alias("depth_gap")]
+
+
 def minutes_weighted_team_stats(apps: DataFrame) -> DataFrame:
     """Per (match_ref, team): minutes-weighted means of the player stats."""
-    aggs = [F.min("league").alias("league"), F.min("season").alias("season"),
-            F.min("date").alias("date"), F.min("opponent").alias("opponent"),
-            F.min("venue").alias("venue"), F.count(F.lit(1)).alias("players"),
-            F.sum("minutes").cast("long").alias("minutes")]
-    for s in WEIGHTED_STATS:
-        num, den = _weighted(s)
-        aggs += [num.alias(f"_{s}_num"), den.alias(f"_{s}_den")]
-    out = apps.groupBy("match_ref", "team").agg(*aggs)
-    return out.select("match_ref", "team", "league", "season", "date", "opponent", "venue",
-                      "players", "minutes",
-                      *[_ratio(F.col(f"_{s}_num"), F.col(f"_{s}_den")).alias(f"{s}_w")
-                        for s in WEIGHTED_STATS])
+    return apps.groupBy("match_ref", "team").agg(*_team_match_aggregates(), *_weighted_means())
 
 
 def minutes_weighted_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -140,16 +147,7 @@ def minutes_weighted_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def squad_depth_stats(apps: DataFrame) -> DataFrame:
     """Per (match_ref, team): starters' and substitutes' xG per 90 and the gap."""
-    s_num, s_den = _weighted_sum_minutes(F.col("starter"))
-    b_num, b_den = _weighted_sum_minutes(~F.col("starter"))
-    out = (apps.groupBy("match_ref", "team")
-           .agg(F.min("date").alias("date"), s_num.alias("_sn"), s_den.alias("_sd"),
-                b_num.alias("_bn"), b_den.alias("_bd")))
-    return out.select("match_ref", "team", "date",
-                      _ratio(F.col("_sn"), F.col("_sd"), 90.0).alias("starter_xg90"),
-                      _ratio(F.col("_bn"), F.col("_bd"), 90.0).alias("bench_xg90"),
-                      (_ratio(F.col("_sn"), F.col("_sd"), 90.0)
-                       - _ratio(F.col("_bn"), F.col("_bd"), 90.0)).alias("depth_gap"))
+    return apps.groupBy("match_ref", "team").agg(F.min("date").alias("date"), *_depth_columns())
 
 
 def _weighted_sum_minutes(cond: Column) -> tuple[Column, Column]:
@@ -244,8 +242,8 @@ def player_per90_rates(spark: SparkSession, base: str) -> DataFrame:
 
 def team_player_form(apps: DataFrame, window: int = 5) -> DataFrame:
     """Lag-safe team form of the minutes-weighted stats and squad depth."""
-    stats = minutes_weighted_team_stats(apps).join(
-        squad_depth_stats(apps).drop("date"), ["match_ref", "team"])
+    stats = apps.groupBy("match_ref", "team").agg(
+        F.min("date").alias("date"), F.min("venue").alias("venue"), *_weighted_means(), *_depth_columns())
     keys, order = ["team"], ["date", "match_ref"]
     return stats.select("match_ref", "team", "date", "venue",
                         *[lagged_mean(F.col(c), keys, order, window)

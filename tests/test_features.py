@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from matchframe.operators import features
 from matchframe.operators.checks import LeakageError
 from matchframe.plans import matches, teams
+from matchframe.plans.data import MatchData
 from tests import brute
 from tests.helpers import assert_same_rows, sf
 
@@ -115,6 +117,22 @@ def test_leakage_check_fires_on_repeated_team_dates(spark, scratch):
         matches.build_rolling_features(spark, scratch, strict=True)
 
 
+def test_leakage_report_fires_on_a_form_with_its_own_match(spark, scratch, monkeypatch):
+    """A form whose frame ends with the match itself instead of the one before."""
+    write_golden(spark, scratch)
+    honest = features.multi_form
+
+    def leaking(rows, windows):
+        return honest(rows, windows).withColumns({"_src_last_5": F.col("date"), "form_5": F.col("xg_diff")})
+
+    monkeypatch.setattr(features, "multi_form", leaking)
+    found = MatchData(spark, scratch).rolling((5,))
+    assert found.leakage.count() == len(GOLDEN)
+    assert found.repeated_team_dates.count() == 0
+    with pytest.raises(LeakageError, match="not strictly earlier"):
+        matches.build_rolling_features(spark, scratch, strict=True)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_features_match_brute_force(spark, folder):
     base = sf(folder)
