@@ -4,8 +4,10 @@ Two texts link when the Jaccard similarity of their sets of five-word shingles
 is at least ``THRESHOLD`` percent. The work is cut down in exact steps:
 
 1. Texts with equal sets are one class, known by a digest of the set.
-2. Shingles get one global order, rare ones first, from a table of counts over
-   all texts. Two similar sets share a shingle within their leading quarters.
+2. Shingles get one global order, rare ones first, from exact counts: the sets
+   are dealt out by ranges of shingles, so no count table has to fit anywhere.
+   Two similar sets share a shingle within their leading quarters; a text whose
+   leading quarter no other text has a part of links with nothing.
 3. Sets that share such a shingle and are of similar size form a family.
 4. In each family, the sets are put into a prefix tree. One walk of the tree
    carries the overlaps of all sets with the path so far, so sets with a common
@@ -16,7 +18,6 @@ is at least ``THRESHOLD`` percent. The work is cut down in exact steps:
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,20 +30,15 @@ from matchframe.llm.words import shingle_hashes
 from matchframe.session import scratch_path
 
 THRESHOLD = 75
-# The count table has 2**24 one-byte cells whatever the size of the corpus. It
-# steers the order of shingles and tells some that only one text has; cells
-# shared by several shingles cost work, never a link.
-COUNT_BITS = 24
-COUNT_BLOCKS = 64
 # Families with more shingles than this are compared in parts.
 BLOCK_SHINGLES = 4_000_000
 # A table of at most this many rows of two numbers may be broadcast.
 BROADCAST_ROWS = 1_000_000
 _MATRIX_CELLS = 64_000_000
-
-
-def _cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+# Within its range a shingle is known by the last six bytes of its hash.
+_TOKEN_BYTES = 6
+# Sets are cut by ranges together until they have this many shingles.
+_CUT_SHINGLES = 1_000_000
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -50,32 +46,115 @@ def _digest(shingles: np.ndarray) -> bytes:
 
 
 def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per text its set's size and digest; per task its counts of shingles, in blocks."""
-    counts = np.zeros(1 << COUNT_BITS, dtype=np.uint8)
+    """Size and digest of every text's set."""
     for batch in batches:
-        sizes, digests = [], []
-        for text in batch["text"]:
-            shingles = shingle_hashes(text)
-            cells = _cells(shingles)
-            counts[cells] = np.minimum(counts[cells], 254) + 1
-            sizes.append(len(shingles))
-            digests.append(_digest(shingles) if len(shingles) else None)
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": digests,
-                            "block": -1, "counts": None})
-    blocks = counts.reshape(COUNT_BLOCKS, -1)
-    yield pd.DataFrame({"doc_id": None, "n_shingles": 0, "set_key": None,
-                        "block": np.arange(COUNT_BLOCKS), "counts": [zlib.compress(x.tobytes(), 1) for x in blocks]})
-
-
-def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sum the tasks' counts block by block; a byte keeps twice the base-2 logarithm."""
-    sums: dict[int, np.ndarray] = {}
+        sets = [shingle_hashes(text) for text in batch["text"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
+                            "set_key": [_digest(s) if len(s) else None for s in sets]})
+
+
+def _cut(sets: dict[int, np.ndarray], ranges: int) -> pd.DataFrame:
+    nodes = np.array(list(sets), dtype=np.int64)
+    sizes = np.array([len(x) for x in sets.values()], dtype=np.int32)
+    shingles, owner = np.concatenate(list(sets.values())), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+    part = ((shingles >> np.uint64(48)) * np.uint64(ranges) >> np.uint64(16)).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    shingles, owner, part = shingles[order], owner[order], part[order]
+    tokens = shingles.view(np.uint8).reshape(-1, 8)[:, :_TOKEN_BYTES]
+    edges = np.flatnonzero(np.diff(part.astype(np.int32), prepend=-1, append=-1))
+    rows = []
+    for low, high in zip(edges[:-1], edges[1:]):
+        first = low + np.flatnonzero(np.diff(owner[low:high], prepend=-1))
+        own = owner[first]
+        rows.append((int(part[low]), nodes[own].tobytes(), sizes[own].tobytes(),
+                     np.diff(first, append=high).astype(np.int32).tobytes(), tokens[low:high].tobytes()))
+    return pd.DataFrame(rows, columns=["range", "nodes", "sizes", "counts", "tokens"])
+
+
+def _dealt_sets(ranges: int):
+    """Rows ``range, nodes, sizes, counts, tokens``: distinct sets of a batch, cut by ranges of shingles.
+
+    Per range, the arrays hold each set that reaches into it, the size of the
+    whole set, how many of its shingles lie in the range, and these shingles.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets, seen, total = {}, set(), 0
+            for text in batch["text"]:
+                shingles = shingle_hashes(text)
+                node = int.from_bytes(_digest(shingles)[:8], "big", signed=True) if len(shingles) else None
+                if node is None or node in seen:
+                    continue
+                seen.add(node)
+                sets[node] = shingles
+                total += len(shingles)
+                if total >= _CUT_SHINGLES:
+                    yield _cut(sets, ranges)
+                    sets, total = {}, 0
+            if sets:
+                yield _cut(sets, ranges)
+
+    return run
+
+
+def _wide(tokens: bytes) -> np.ndarray:
+    """Six-byte numbers as 64-bit ones."""
+    wide = np.zeros((len(tokens) // _TOKEN_BYTES, 8), dtype=np.uint8)
+    wide[:, :_TOKEN_BYTES] = np.frombuffer(tokens, dtype=np.uint8).reshape(-1, _TOKEN_BYTES)
+    return wide.view(np.int64)[:, 0]
+
+
+def _groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """Frames of whole groups, from rows in order of ``key``; a group may span batches."""
+    rest = []
     for batch in batches:
-        for block, counts in zip(batch["block"], batch["counts"]):
-            cells = np.frombuffer(zlib.decompress(counts), dtype=np.uint8)
-            sums[block] = sums.get(block, 0) + cells.astype(np.int64)
-    levels = {k: (2 * np.log2(np.maximum(v, 1))).astype(np.uint8) for k, v in sums.items()}
-    yield pd.DataFrame({"block": list(levels), "levels": [v.tobytes() for v in levels.values()]})
+        if not len(batch):
+            continue
+        last = (batch[key] == batch[key].iloc[-1]).to_numpy()
+        if rest and (not last.all() or rest[0][key].iloc[0] != batch[key].iloc[-1]):
+            yield pd.concat([*rest, batch[~last]], ignore_index=True)
+            rest = []
+        elif not last.all():
+            yield batch[~last]
+        rest.append(batch[last])
+    if rest:
+        yield pd.concat(rest, ignore_index=True)
+
+
+def _shared_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per range and set, its shingles that another set has too, with a level for their counts."""
+    for frame in _groups(batches, "range"):
+        for part, rows in frame.groupby("range"):
+            nodes = np.frombuffer(b"".join(rows["nodes"]), dtype=np.int64)
+            sizes, counts = (np.frombuffer(b"".join(rows[c]), dtype=np.int32) for c in ("sizes", "counts"))
+            known, first, place = np.unique(nodes, return_index=True, return_inverse=True)
+            token = _wide(b"".join(rows["tokens"]))
+            order = np.argsort(token, kind="stable")
+            token = token[order]
+            # Most shingles stand alone and go first, so that little is left to sort by set.
+            again = token[1:] == token[:-1]
+            again = np.append(again, False) | np.append(False, again)
+            token, owner = token[again], np.repeat(place.astype(np.int32), counts)[order[again]]
+            if not len(token):
+                continue
+            order = np.lexsort((owner, token))
+            owner, token = owner[order], token[order]
+            # A set that several batches hold counts once.
+            new = np.append(True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1]))
+            owner, token = owner[new], token[new]
+            starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+            texts = np.diff(starts, append=len(token))
+            texts = np.repeat(texts, texts)
+            owner, token, texts = (x[texts > 1] for x in (owner, token, texts))
+            order = np.argsort(owner, kind="stable")
+            owner, token = owner[order], token[order]
+            level = (2 * np.log2(texts[order])).astype(np.uint8)
+            edges = np.flatnonzero(np.diff(owner, prepend=-1, append=-1))
+            packed = token.view(np.uint8).reshape(-1, 8)[:, :_TOKEN_BYTES]
+            yield pd.DataFrame({
+                "node": known[owner[edges[:-1]]], "size": sizes[first[owner[edges[:-1]]]], "range": part,
+                "tokens": [packed[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])],
+                "levels": [level[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]})
 
 
 def _islands(token, low, high, node):
@@ -102,43 +181,34 @@ def _family_links(token, low, high, node):
     return (np.unique(pairs, axis=0) if len(pairs) else pairs), starts, tops
 
 
-def _leading_shingles(levels):
-    """Rows ``token, low, high, node``: chains by leading shingle within a batch of texts.
+def _leading_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows ``token, low, high, node``: chains by leading shingle within some texts.
 
-    Links found in the batch come as rows with sizes 0 and the other node as
-    token, so a large group of copies sends one row a batch, not one a text.
-    A shingle whose cell counts one text (level 0) is in no other and isn't sent.
+    Shingles of one text alone lead its order and link it with nothing, so only
+    what is left of its leading quarter is sent. Links found here come as rows
+    with sizes 0 and the other node as token, so a large group of copies sends
+    few rows.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.frombuffer(levels.value, dtype=np.uint8)
-        for batch in batches:
-            tokens, sizes, nodes, seen = [], [], [], set()
-            for text in batch["text"]:
-                shingles = shingle_hashes(text)
-                n = len(shingles)
-                node = int.from_bytes(_digest(shingles)[:8], "big", signed=True) if n else 0
-                if not n or node in seen:
-                    continue
-                seen.add(node)
-                leading = n - -(-THRESHOLD * n // 100) + 1
-                level = table[_cells(shingles)]
-                first = np.argsort(level, kind="stable")[:leading]
-                first = first[level[first] > 0]
-                if len(first):
-                    tokens.append(shingles[first].view(np.int64))
-                    sizes.append(np.full(len(first), n, dtype=np.int64))
-                    nodes.append(np.full(len(first), node, dtype=np.int64))
-            if not tokens:
-                continue
-            token, size, node = map(np.concatenate, (tokens, sizes, nodes))
-            order = np.lexsort((size, token))
-            token, size, node = token[order], size[order], node[order]
-            links, starts, tops = _family_links(token, size, size, node)
-            yield pd.DataFrame({"token": token[starts], "low": size[starts], "high": tops,
-                                "node": node[starts]})
-            yield pd.DataFrame({"token": links[:, 1], "low": 0, "high": 0, "node": links[:, 0]})
-
-    return run
+    for frame in _groups(batches, "node"):
+        count = frame["levels"].str.len().to_numpy(np.int64)
+        token = _wide(b"".join(frame["tokens"])) | np.repeat(frame["range"].to_numpy(np.int64) << 48, count)
+        level = np.frombuffer(b"".join(frame["levels"]), dtype=np.uint8)
+        node, size = (np.repeat(frame[c].to_numpy(np.int64), count) for c in ("node", "size"))
+        order = np.lexsort((token, level, node))
+        token, node, size = token[order], node[order], size[order]
+        starts = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+        shared = np.diff(starts, append=len(node))
+        n = size[starts]
+        leading = n - -(-THRESHOLD * n // 100) + 1 - (n - shared)
+        keep = np.arange(len(node)) - np.repeat(starts, shared) < np.repeat(leading, shared)
+        if not keep.any():
+            continue
+        token, node, size = token[keep], node[keep], size[keep]
+        order = np.lexsort((size, token))
+        token, size, node = token[order], size[order], node[order]
+        links, starts, tops = _family_links(token, size, size, node)
+        yield pd.DataFrame({"token": token[starts], "low": size[starts], "high": tops, "node": node[starts]})
+        yield pd.DataFrame({"token": links[:, 1], "low": 0, "high": 0, "node": links[:, 0]})
 
 
 def _join_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -237,19 +307,6 @@ def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(table) if table.count() <= rows else table
 
 
-def _survey_texts(texts: DataFrame) -> tuple[DataFrame, bytes]:
-    """``doc_id, n_shingles, set_key`` of every text, and the corpus's table of counts."""
-    spark = texts.sparkSession
-    path = scratch_path(spark, "shingle-sets")
-    texts.mapInPandas(_survey, "doc_id long, n_shingles long, set_key binary, block int, counts binary") \
-        .write.parquet(path)
-    survey = spark.read.parquet(path)
-    levels = (survey.where("block >= 0").select("block", "counts").repartition("block")
-              .mapInPandas(_add_counts, "block int, levels binary").orderBy("block").collect())
-    return (survey.where("block = -1").select("doc_id", "n_shingles", "set_key"),
-            b"".join(row.levels for row in levels))
-
-
 def _classes(sets: DataFrame) -> DataFrame:
     """One row per distinct set: the smallest doc_id that has it, copies and size."""
     return sets.where("set_key is not null").groupBy("set_key").agg(
@@ -257,11 +314,16 @@ def _classes(sets: DataFrame) -> DataFrame:
         F.first("n_shingles").alias("size"))
 
 
-def _families(texts: DataFrame, sets: DataFrame, levels: bytes) -> DataFrame:
+def _families(texts: DataFrame, sets: DataFrame) -> DataFrame:
     """``doc_id, size, family, family_size`` for first copies that may link with another text."""
-    table = texts.sparkSession.sparkContext.broadcast(levels)
-    leading = texts.select("text").mapInPandas(
-        _leading_shingles(table), "token long, low long, high long, node long")
+    # Ranges follow the number of the input's parts, so none grows beyond what a part holds.
+    ranges = min(max(2 * texts.rdd.getNumPartitions(), 8), 1 << 15)
+    shared = (texts.select("text")
+              .mapInPandas(_dealt_sets(ranges), "range int, nodes binary, sizes binary, counts binary, tokens binary")
+              .repartition(ranges, "range").sortWithinPartitions("range")
+              .mapInPandas(_shared_tokens, "node long, size long, range int, tokens binary, levels binary"))
+    leading = (shared.repartition("node").sortWithinPartitions("node")
+               .mapInPandas(_leading_shingles, "token long, low long, high long, node long"))
     links = (leading.repartition("token").sortWithinPartitions("token", "low")
              .mapInPandas(_join_chains, "a long, b long"))
     node = F.conv(F.hex(F.substring("set_key", 1, 8)), 16, -10).cast("long")
@@ -271,28 +333,6 @@ def _families(texts: DataFrame, sets: DataFrame, levels: bytes) -> DataFrame:
     return members.join(totals, "family").checkpoint()
 
 
-def _placed(texts: DataFrame, sets: DataFrame, levels: bytes) -> DataFrame:
-    """Families as ``_families`` has them, the large ones divided again.
-
-    Counts over fewer texts tell rare shingles better, so a large family is
-    searched anew on its own. That goes on while it at least halves what is in
-    large families; a group of real near copies stays whole.
-    """
-    placed = _families(texts, sets, levels)
-    large = placed.where(F.col("family_size") > BLOCK_SHINGLES)
-    total = large.agg(F.sum("size")).first()[0]
-    while total:
-        chosen = texts.join(broadcast_if_small(large.select("doc_id")), "doc_id", "left_semi")
-        own_sets, own_levels = _survey_texts(chosen)
-        placed = placed.where(F.col("family_size") <= BLOCK_SHINGLES).union(
-            _families(chosen, own_sets, own_levels).select(placed.columns))
-        large = placed.where(F.col("family_size") > BLOCK_SHINGLES)
-        before, total = total, large.agg(F.sum("size")).first()[0]
-        if total and 2 * total > before:
-            break
-    return placed
-
-
 def _in_parts(placed: DataFrame) -> DataFrame:
     """Deal out families too large for one task by size, and what is still too large in blocks.
 
@@ -320,12 +360,11 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    sets, levels = _survey_texts(texts)
-    if not levels:
-        return sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"),
-                           F.lit(0).cast("long").alias("n_links"))
+    path, columns = scratch_path(texts.sparkSession, "shingle-sets"), "doc_id long, n_shingles long, set_key binary"
+    texts.mapInPandas(_survey, columns).write.parquet(path)
+    sets = texts.sparkSession.read.schema(columns).parquet(path)
     classes = _classes(sets)
-    placed = (_in_parts(_placed(texts, sets, levels))
+    placed = (_in_parts(_families(texts, sets))
               .join(classes.select(F.col("first_id").alias("doc_id"), "copies"), "doc_id")
               .select("doc_id", "copies", "family", "band", "lower", "n_blocks", "own_block").checkpoint())
     grouped = (texts.join(broadcast_if_small(placed), "doc_id")
