@@ -217,14 +217,17 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
     Found are mail and IP addresses, phone and card numbers, passwords, access
     tokens, and names with a known given name or a title, also where the same
-    text repeats a part of them. Texts without any, null and empty texts stay as they are. Equal entities get equal surrogates
-    in all documents of one call. Only entities are grouped, never texts.
+    text repeats a part of them. Texts without any, null and empty texts stay as
+    they are. Equal entities get equal surrogates in all documents of one call.
+    Whoever knows ``key`` can test guesses at the originals, so keep it secret. Only entities are grouped, never texts.
     """
     text_key = F.md5(F.col("text").cast("binary"))
     found = (docs.where("text is not null").select(text_key.alias("text_key"), "text")
              .mapInPandas(_mentions, "text_key string, kind string, value string").distinct().checkpoint())
     maps = (found.join(_surrogates(found, key), ["kind", "value"]).groupBy("text_key")
-            .agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("own_names"))
-            .withColumnRenamed("text_key", "own_key"))
-    joined = docs.join(broadcast_if_small(maps, 100_000), text_key == F.col("own_key"), "left")
-    return joined.withColumn("text", F.pandas_udf(_replaced, "string")("text", "own_names")).select(docs.columns)
+            .agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("names")))
+    # Packed into one column, the documents' own columns may have any names.
+    packed = docs.select(F.struct("*").alias("doc"), text_key.alias("text_key"))
+    joined = packed.join(broadcast_if_small(maps, 100_000), "text_key", "left")
+    replaced = F.pandas_udf(_replaced, "string")("doc.text", "names")
+    return joined.select(F.col("doc").withField("text", replaced).alias("doc")).select("doc.*")

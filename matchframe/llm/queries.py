@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+import secrets
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm import chunks, circulant, decontaminate, jaccard, licences, lm, pieces, pii, quality, urls, warc
 from matchframe.session import scratch_path, table_path
 
-# Surrogates follow from this key; pass another to ``pii.with_surrogates`` where they must stay secret.
-SURROGATE_KEY = "corpus"
+# The session's setting for the key that surrogates follow from.
+SURROGATE_KEY_SETTING = "spark.matchframe.surrogateKey"
+
+
+@cache
+def _drawn_key(application: str) -> str:
+    return secrets.token_hex(32)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The key named in the session's settings; without one, a secret drawn once for the application.
+
+    Set it to get the same surrogates in every run.
+    """
+    return spark.conf.get(SURROGATE_KEY_SETTING, None) or _drawn_key(spark.sparkContext.applicationId)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -59,7 +75,7 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def documents_with_surrogates(spark: SparkSession, base: str) -> DataFrame:
     """All documents, with personal data replaced."""
-    return pii.with_surrogates(_table(spark, base, "documents"), SURROGATE_KEY)
+    return pii.with_surrogates(_table(spark, base, "documents"), surrogate_key(spark))
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:

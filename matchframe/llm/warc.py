@@ -128,7 +128,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
               .where("n > 1").drop("n"))
     revisits = digests.join(latest, "digest").where("page_id < refers_to").select(
         "page_id", F.col("refers_to").cast("string").alias("refers_to")).distinct()
-    written = rows.join(revisits, "page_id", "left").mapInPandas(_writer(folder, date), "n_records long")
+    # An empty table has no task that would make the folder.
+    store, root = pyarrow.fs.FileSystem.from_uri(folder)
+    store.create_dir(root)
+    # In a fixed order a repeated task writes the same archives again.
+    written = (rows.join(revisits, "page_id", "left").sortWithinPartitions("page_id")
+               .mapInPandas(_writer(folder, date), "n_records long"))
     return written.agg(F.sum("n_records")).first()[0] or 0
 
 
