@@ -1,4 +1,9 @@
-"""Prepares a text corpus: each stage reads what the one before it kept."""
+"""Prepares a text corpus: each stage reads what the one before it kept.
+
+Documents without a doc_id are kept by the first three stages, as no verdict can
+name them. Null and empty texts pass all stages that keep them. An empty table
+gives an empty result.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchframe.llm import decontaminate, jaccard, pieces, pii, quality
 from matchframe.llm.jaccard import broadcast_if_small
-from matchframe.llm.queries import SURROGATE_KEY
+from matchframe.llm.queries import surrogate_key
 from matchframe.session import scratch_path, table_path
 
 
@@ -33,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data; ``n_chars`` follows the new text."""
-    return pii.with_surrogates(docs, SURROGATE_KEY).withColumn("n_chars", F.length("text").cast("long"))
+    return pii.with_surrogates(docs, surrogate_key(spark)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
