@@ -38,14 +38,15 @@ PRIOR = 1.0
 _SLICE_BYTES = 8_000_000
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+                size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a bounded size of text; one text is never split.
 
     Rows are copied: Arrow's text functions misread arrays that begin inside a longer one.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
+        part = np.cumsum(sizes, dtype=np.int64) // size
         edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else []
         for a, b in zip(edges[:-1], edges[1:]):
             yield batch.take(pa.array(np.arange(a, b)))

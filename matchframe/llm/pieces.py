@@ -25,6 +25,8 @@ from matchframe.llm.words import mix
 SPACE = "▁"  # stands for a space inside pieces
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNKNOWN_COST = 10.0
+# Decoding takes some thirty bytes of memory for each byte of text.
+_SLICE_BYTES = 1_000_000
 _LITERAL = 0x110000  # for a SPACE character that the text itself has
 
 
@@ -201,7 +203,7 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = SplitWords(shared.value)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=_SLICE_BYTES):
             texts = batch.column("text")
             ids = encode_texts(texts, known)
             same = pc.fill_null(pc.equal(decode_ids(ids, shared.value), texts.cast(pa.string())), True)
