@@ -102,8 +102,8 @@ def fit_nested(rows: DataFrame, features: list[str], folds: list[int], penalties
     return done | models
 
 
-def log_losses(rows: DataFrame, features: list[str], models: Models) -> DataFrame:
-    """``fold, c, log_loss`` of every model over the rows of its own period, in one pass."""
+def own_period_chances(rows: DataFrame, features: list[str], models: Models) -> DataFrame:
+    """Rows of every model's own period with its ``fold``, ``c`` and ``chances``, an array in the order of ``CLASSES``."""
     names = [f"w{i}_{j}" for i in range(len(CLASSES)) for j in range(len(features) + 1)]
     table = rows.sparkSession.createDataFrame(
         [(k, float(c), *map(float, w.ravel())) for (k, c), w in models.items()],
@@ -111,7 +111,12 @@ def log_losses(rows: DataFrame, features: list[str], models: Models) -> DataFram
     scored = rows.join(F.broadcast(table), F.col("period") == F.col("fold"))
     scores = [sum((F.col(f"w{i}_{j + 1}") * F.col(f) for j, f in enumerate(features)), F.col(f"w{i}_0"))
               for i in range(len(CLASSES))]
-    top = F.greatest(*scores)
-    total = sum((F.exp(s - top) for s in scores[1:]), F.exp(scores[0] - top))
-    actual = F.exp(F.element_at(F.array(*scores), F.col("class") + 1) - top) / total
-    return scored.groupBy("fold", "c").agg(F.avg(-F.log(F.greatest(actual, F.lit(PROB_FLOOR)))).alias("log_loss"))
+    parts = [F.exp(s - F.greatest(*scores)) for s in scores]
+    return scored.withColumn("chances", F.array(*[p / sum(parts[1:], parts[0]) for p in parts])).drop(*names)
+
+
+def log_losses(rows: DataFrame, features: list[str], models: Models) -> DataFrame:
+    """``fold, c, log_loss`` of every model over the rows of its own period, in one pass."""
+    actual = F.element_at("chances", F.col("class") + 1)
+    return (own_period_chances(rows, features, models).groupBy("fold", "c")
+            .agg(F.avg(-F.log(F.greatest(actual, F.lit(PROB_FLOOR)))).alias("log_loss")))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.columns import CLASSES, PROB_FLOOR, overround_probabilities
 from matchframe.operators.calibration import isotonic, platt
+from matchframe.operators.drift import season_drift
 from matchframe.operators.elo import elo_ratings as elo_recurrence
 from matchframe.operators.holdout import cut_dates, is_test, is_train, with_split
 from matchframe.operators.logistic import fit_outcome_model
@@ -148,9 +149,13 @@ def holdout_by_league(spark: SparkSession, base: str) -> DataFrame:
 
 def upcoming_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Probabilities for unplayed fixtures from a model fitted on all played matches."""
-    data = ModelData(spark, base)
+    return fixture_chances(ModelData(spark, base))
+
+
+def fixture_chances(data: ModelData) -> DataFrame:
+    """As ``upcoming_predictions``, from tables that are already at hand."""
     model = fit_outcome_model(data.stable_features, TEAM_SET)
-    fixtures = upcoming_fixture_features(spark, base).where(F.col("xg_diff_5").isNotNull())
+    fixtures = upcoming_fixture_features(data.spark, data.base).where(F.col("xg_diff_5").isNotNull())
     return model.predict(fixtures).select("game_id", "date", "home_team", "away_team", *PROBS)
 
 
@@ -325,6 +330,15 @@ def feature_collinearity(spark: SparkSession, base: str) -> DataFrame:
                       F.coalesce(F.abs(r) > COLLINEARITY_THRESHOLD, F.lit(False)).alias("drop_b"))
 
 
+def feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Each season's model features against all earlier seasons: rows, known values, mean and distance.
+
+    A statistic that a source no longer delivers has no known values in that season;
+    one that it measures differently has a large distance.
+    """
+    return season_drift(ModelData(spark, base).model_features, COLLINEARITY_ORDER)
+
+
 def _usable_rows(data: ModelData) -> tuple[DataFrame, DataFrame]:
     """Train rows and scored test rows on which every compared model has its features."""
     usable = _bookmaker(data.model_split).where(known_result()).dropna(subset=TEAM_SET + ELO_SET + PLAYER_SET)

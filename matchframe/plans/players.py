@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from matchframe.operators.form import entity_window, lagged_mean
 from matchframe.operators.quantiles import approx_quantiles
+from matchframe.operators.ridge import fit_ridge
 from matchframe.plans.data import MatchData
 from matchframe.plans.teams import TEAM_XG_CTE
-from matchframe.session import LEAGUE_SEASON, rebalanced
+from matchframe.session import LEAGUE_SEASON, materialize, rebalanced
 
 WEIGHTED_STATS = ("xg", "progressive_passes", "pressures", "defensive_actions")
 FORM_STATS = ("minutes", "xg", "progressive_passes", "pressures", "defensive_actions")
@@ -256,6 +257,68 @@ def player_feature_table(spark: SparkSession, base: str, window: int = 5) -> Dat
     return team_player_form(MatchData(spark, base).appearances, window)
 
 
+def team_workload(apps: DataFrame, days: int = 28) -> DataFrame:
+    """Rest and recent minutes of every side before each match, from earlier dates only."""
+    apps = apps.withColumn("_day", F.unix_date("date"))
+    earlier = Window.orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    recent = Window.orderBy("_day").rangeBetween(-days, -1)
+    played = F.coalesce(F.sum("minutes").over(recent.partitionBy("player_id")), F.lit(0))
+    sides = (apps.withColumn("_recent", played).groupBy("match_ref", "team")
+             .agg(F.min("date").alias("date"), F.min("venue").alias("venue"), F.min("_day").alias("_day"),
+                  F.count(F.when(F.col("starter"), 1)).alias("starters"),
+                  F.avg(F.when(F.col("starter"), F.col("_recent"))).alias("starter_minutes")))
+    return sides.select(
+        "match_ref", "team", "date", "venue",
+        (F.col("_day") - F.max("_day").over(earlier.partitionBy("team"))).alias("rest_days"),
+        F.count("match_ref").over(recent.partitionBy("team")).alias("recent_matches"), "starters", "starter_minutes")
+
+
+def workload_features(spark: SparkSession, base: str) -> DataFrame:
+    """Each side's rest and its starters' minutes over four weeks before every match, cup matches included.
+
+    A starter's minutes count for whichever team they were played. ``rest_days`` is
+    null for a team's first match, ``starter_minutes`` where no starter is recorded.
+    """
+    return team_workload(MatchData(spark, base).appearances)
+
+
+RATING_PENALTY = 100.0
+RATING_PRECISION = 1e-7
+
+
+def rated_matches(apps: DataFrame) -> DataFrame:
+    """Matches with one home and one away team that both have xG: players, signed weights, and the xG difference.
+
+    A player's weight is the minutes over 90, negative for the away team.
+    """
+    home, away = F.col("venue") == "Home", F.col("venue") == "Away"
+    sign = F.when(home, 1.0).otherwise(-1.0)
+    sides = [F.struct(*[kind(F.when(at, F.col("team"))).alias(name) for name, kind in (("low", F.min), ("high", F.max))],
+                      F.sum(F.when(at, F.col("xg"))).alias("xg")) for at in (home, away)]
+    h, a = F.col("home"), F.col("away")
+    return (apps.groupBy("match_ref")
+            .agg(sides[0].alias("home"), sides[1].alias("away"), F.count(F.when(~(home | away), 1)).alias("elsewhere"),
+                 F.collect_list(F.struct("player_id", (sign * F.col("minutes") / 90.0).alias("weight"))).alias("rows"))
+            .where((F.col("elsewhere") == 0) & (h["low"] == h["high"]) & (a["low"] == a["high"])
+                   & (h["low"] != a["low"]) & h["xg"].isNotNull() & a["xg"].isNotNull())
+            .select("match_ref", F.col("rows.player_id").alias("players"), F.col("rows.weight").alias("weights"),
+                    (h["xg"] - a["xg"]).alias("y")))
+
+
+def adjusted_player_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """How the xG difference moves with each player's minutes, given everyone else on the pitch.
+
+    A ridge regression over all matches: one rating per person, whatever the
+    club, and one home advantage. Few minutes keep a rating close to 0.
+    """
+    apps = MatchData(spark, base).appearances
+    rated = materialize(rated_matches(apps))
+    played = (apps.join(rated.select("match_ref"), "match_ref", "left_semi").groupBy("player_id")
+              .agg(F.count(F.lit(1)).alias("matches"), F.sum("minutes").cast("long").alias("minutes")))
+    return (played.join(fit_ridge(rated, RATING_PENALTY, RATING_PRECISION), "player_id")
+            .select("player_id", "matches", "minutes", "rating"))
+
+
 def xg_source_agreement(spark: SparkSession, base: str) -> DataFrame:
     """Player logs' team xG against the schedule's team xG on the same day."""
     data = MatchData(spark, base)
@@ -439,3 +502,22 @@ SELECT match_ref, team, min(league) AS league, min(season) AS season, min(date)
        sum(r * m) / nullif(sum(m) FILTER (WHERE r IS NOT NULL), 0) AS pressures_lineup,
        sum(d * m) / nullif(sum(m) FILTER (WHERE d IS NOT NULL), 0) AS defensive_actions_lineup
 FROM formed WHERE starter GROUP BY match_ref, team"""
+
+WORKLOAD_SQL = f"""
+WITH {APPEARANCES_CTE},
+sides AS (
+  SELECT match_ref, team, min(date) AS date, min(venue) AS venue, count(*) FILTER (WHERE starter) AS starters
+  FROM appearances GROUP BY match_ref, team),
+starter_load AS (
+  SELECT s.match_ref, s.team, s.player_id, coalesce(sum(e.minutes), 0) AS played
+  FROM appearances s LEFT JOIN appearances e
+    ON e.player_id = s.player_id AND date_diff('day', e.date, s.date) BETWEEN 1 AND 28
+  WHERE s.starter GROUP BY s.match_ref, s.team, s.player_id),
+loads AS (SELECT match_ref, team, avg(played) AS starter_minutes FROM starter_load GROUP BY match_ref, team)
+SELECT s.match_ref, s.team, s.date, s.venue,
+       CAST(min(date_diff('day', e.date, s.date)) AS INTEGER) AS rest_days,
+       count(DISTINCT e.match_ref) FILTER (WHERE date_diff('day', e.date, s.date) <= 28) AS recent_matches,
+       s.starters, any_value(l.starter_minutes) AS starter_minutes
+FROM sides s LEFT JOIN sides e ON e.team = s.team AND e.date < s.date
+LEFT JOIN loads l ON l.match_ref = s.match_ref AND l.team = s.team
+GROUP BY s.match_ref, s.team, s.date, s.venue, s.starters"""

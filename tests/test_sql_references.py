@@ -32,6 +32,7 @@ CASES = [
     (players.xg_source_agreement, players.XG_SOURCE_AGREEMENT_SQL,
      ("player_match", "xg_schedule")),
     (players.lineup_form_features, players.LINEUP_FORM_SQL, ("player_match",)),
+    (players.workload_features, players.WORKLOAD_SQL, ("player_match",)),
     (shots.link_shots_to_players, shots.SHOT_PLAYERS_SQL, ("shots", "player_match")),
 ]
 
