@@ -27,6 +27,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNKNOWN_COST = 10.0
 # Decoding takes some thirty bytes of memory for each byte of text.
 _SLICE_BYTES = 1_000_000
+LONG = 24  # words from this length on are cut where no piece can stand; the result is the same
 _LITERAL = 0x110000  # for a SPACE character that the text itself has
 
 
@@ -80,6 +81,36 @@ def _hash(characters: np.ndarray) -> np.uint64:
     return total[0]
 
 
+def _letters(text: str) -> np.ndarray:
+    """Characters as in the pieces: a space is ``SPACE``, a ``SPACE`` of the text is ``_LITERAL``."""
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.int64)
+    return np.where(codes == ord(SPACE), _LITERAL, np.where(codes == 32, ord(SPACE), codes))
+
+
+def cut_word(word: str, pieces: Pieces) -> list[str]:
+    """Parts of a word between which no piece can stand, so that each part can be split by itself.
+
+    All substrings of one length are looked up at once. Text without spaces, such as
+    Chinese or encoded data, falls into short parts.
+    """
+    letters = _letters(word)
+    n = len(letters)
+    covered = np.zeros(n + 1, dtype=np.int64)  # by differences: +1 where a piece's inside begins, -1 where it ends
+    values = mix((letters + 1).astype(np.uint64))
+    window = values
+    powers = np.cumprod(np.array([1, *[_BASE] * pieces.longest], dtype=np.uint64))
+    for length in range(2, min(n, pieces.longest) + 1):
+        window = values[: n - length + 1] * powers[length - 1] + window[1:]
+        likely = np.flatnonzero(pieces.maybe[window & np.uint64(0xFFFFF)])
+        at = np.minimum(np.searchsorted(pieces.keys, window[likely]), len(pieces.keys) - 1)
+        start = likely[pieces.keys[at] == window[likely]]
+        covered[start + 1] += 1
+        covered[start + length] -= 1
+    free = np.flatnonzero(np.cumsum(covered)[1:n] == 0) + 1
+    edges = [0, *free.tolist(), n]
+    return [word[a:b] for a, b in zip(edges[:-1], edges[1:])]
+
+
 def split_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the best pieces of every word, one word after another, and their number."""
     found: list = [None] * len(words)
@@ -92,9 +123,7 @@ def split_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarra
             for k in group:
                 found[k] = np.empty(0, dtype=np.int64)
             continue
-        text = "".join(words[k] for k in group).encode("utf-32-le", "replace")
-        letters = np.frombuffer(text, dtype=np.uint32).reshape(-1, length).astype(np.int64)
-        letters = np.where(letters == ord(SPACE), _LITERAL, np.where(letters == 32, ord(SPACE), letters)).T
+        letters = _letters("".join(words[k] for k in group)).reshape(-1, length).T
         n = len(group)
         sums = np.zeros((length + 1, n), dtype=np.uint64)
         best = np.zeros((length + 1, n))
@@ -146,13 +175,22 @@ class SplitWords:
         self.places: dict[str, int] = {}
         self.ids, self.counts = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
 
+    def _split(self, parts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words one after another and their number, each distinct part split once."""
+        order = {part: k for k, part in enumerate(dict.fromkeys(part for word in parts for part in word))}
+        ids, counts = split_words(list(order), self.pieces)
+        place = np.array([order[part] for word in parts for part in word], dtype=np.int64)
+        first = np.cumsum([0, *(len(word) for word in parts[:-1])])
+        return _gather(ids, (np.cumsum(counts) - counts)[place], counts[place]), np.add.reduceat(counts[place], first)
+
     def look_up(self, words: list[str]) -> np.ndarray:
         """Place of each word in ``counts``; its ids lie in ``ids`` in the same order."""
         if len(self.places) > self.LIMIT:
             self.__init__(self.pieces)
         new = [word for word in words if word not in self.places]
         if new:
-            ids, counts = split_words([f" {word}" for word in new], self.pieces)
+            parts = [cut_word(f" {word}", self.pieces) if len(word) >= LONG else [f" {word}"] for word in new]
+            ids, counts = self._split(parts)
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
         return np.array([self.places[word] for word in words], dtype=np.int64)

@@ -48,16 +48,9 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, base: str) -> DataFrame:
-    """Verdict on every page's URL.
-
-    The rules decide the URLs they fit; these, with their verdicts, are the
-    labelled URLs from which the classifier learns to judge the others.
-    """
-    pages = _table(spark, base, "pages").select("page_id", "url")
-    rule = urls.matching_rule(urls.RULES)
-    labelled = (pages.select("url", urls.host(F.col("url")).alias("host"), urls.path(F.col("url")).alias("path"))
-                .select("url", F.when(rule.isNotNull(), urls.blocks(rule, urls.RULES).cast("int")).alias("blocked")))
-    return urls.judge_urls(pages, labelled)
+    """Verdict on every page's URL: by the rules, else by a classifier that learned from the labelled URLs."""
+    labelled = spark.createDataFrame(urls.labelled_urls(), "url string, blocked int")
+    return urls.judge_urls(_table(spark, base, "pages"), labelled)
 
 
 def licence_notices(spark: SparkSession, base: str) -> DataFrame:

@@ -18,6 +18,22 @@ RULES = {
     "example.com/de/": "block",
     "org/fr/": "allow",
 }
+# Words of the labelled URLs: hosts and paths that a corpus should go without, and ordinary ones.
+UNWANTED_WORDS = """adult ads bet bets betting bingo bonus casino cheap clicks coupon crack escort farm forex free gamble
+    hookup jackpot keygen loan loans lottery nude payday pharmacy pills poker popup porn prize replica roulette seo sex
+    slots spam spins torrent track tracker viagra warez win winner xxx""".split()
+ORDINARY_WORDS = """academy archive art atlas bakery bicycle biology books bridge castle chemistry choir church city clinic
+    college council craft culture daily design dictionary engineer energy family farmers festival film forest forum
+    garden gazette geography harbour health heritage herald history hospital institute island journal kitchen language
+    law library linux market math medical moon mountain museum music nature news nurse observatory ocean orchestra
+    parliament philosophy photo physics poetry post radio railway recipes research review river school science
+    society software sport station stories street students teacher theatre times tower travel tribune university
+    valley village weather wiki wood writers""".split()
+SUBDOMAINS = ("", "www.", "", "m.", "blog.")
+DOMAINS = (".com", ".org", ".net", ".example.com", ".de", ".example.org", ".info", ".fr", ".example.net", ".co.uk", ".es")
+SECTIONS = ("", "/", "/en/{}", "/fr/{}.html", "/de/{}", "/es/{}/", "/{}", "/index.html", "/2021/{}", "/it/{}", "/page/{}",
+            "/item?id={}", "/about")
+URLS_PER_WORD = 8
 GRAM = 3
 FEATURES = 1 << 16
 # The classifier is fitted on at most this many labelled URLs.
@@ -49,6 +65,23 @@ def blocks(rule: Column, rules: dict[str, str]) -> Column:
     return rule.isin([name for name, verdict in rules.items() if verdict == "block"])
 
 
+def labelled_urls() -> list[tuple[str, int]]:
+    """``url, blocked`` of a small table: every word stands in ``URLS_PER_WORD`` URLs, alone or with another one.
+
+    Subdomains, top-level domains and language folders are dealt alike to both
+    kinds, so none of them tells the kinds apart.
+    """
+    rows = []
+    for blocked, names in ((1, UNWANTED_WORDS), (0, ORDINARY_WORDS)):
+        for n in range(len(names) * URLS_PER_WORD):
+            k, turn = n % len(names), n // len(names)
+            other = names[(k + 7 * turn + 3) % len(names)]
+            name = (names[k], f"{names[k]}-{other}", names[k] + other, f"{other}{n % 90}")[turn % 4]
+            section = SECTIONS[n % len(SECTIONS)].format(n * 37 % 997)
+            rows.append((f"https://{SUBDOMAINS[n % len(SUBDOMAINS)]}{name}{DOMAINS[n % len(DOMAINS)]}{section}", blocked))
+    return rows
+
+
 def _grams(kind: str) -> Column:
     """Runs of three characters of a column, marked with the column's name."""
     text = F.concat(F.lit("^"), kind, F.lit("$"))

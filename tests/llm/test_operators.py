@@ -199,6 +199,36 @@ def test_urls(spark):
     assert {r.verdict for r in urls.judge_urls(others, labelled.where("blocked = 1")).collect()} == {"allow"}
 
 
+def test_labelled_urls_teach_words_not_domains(spark):
+    """Every fifth word is held out with all URLs that it stands in; language and domain alone decide nothing."""
+    table = urls.labelled_urls()
+    held = [w for words in (urls.UNWANTED_WORDS, urls.ORDINARY_WORDS) for w in words[::5]]
+    train = [row for row in table if not any(w in row[0] for w in held)]
+    mixed = [(f"http://{sub}{a}-{b}.{end}/{lang}/12", blocked) for sub in ("www.", "m.", "") for end in ("com", "net", "fr")
+             for lang in ("en", "es", "fr") for a, b, blocked in (
+                 ("cheap", "pills", 1), ("casino", "win", 1), ("free", "bets", 1), ("adult", "x", 1),
+                 ("river", "museum", 0), ("city", "school", 0), ("tulvo", "mensat", 0), ("ostra", "quelin", 0))]
+    def share(labelled, judged):
+        pages = spark.createDataFrame([(k, url) for k, (url, _) in enumerate(judged)], "page_id long, url string")
+        found = urls.judge_urls(pages, spark.createDataFrame(labelled, "url string, blocked int"), {}).collect()
+        right = [(r.verdict == "block") == bool(judged[r.page_id][1]) for r in found]
+        return sum(right) / len(judged)
+    assert share(table, mixed) >= 0.95
+    unseen = [row for row in table if row not in train]
+    assert share(train, unseen) >= 0.75
+
+
+def test_licences_that_wrap(spark):
+    """Notices of eight words or more, broken every six words as comments in source files are."""
+    rng = random.Random(21)
+    notices = [(family, text) for family, texts in licences.NOTICES.items() for text in texts if len(text.split()) > 7]
+    wrap = lambda words: "\n".join(" * " + " ".join(words[k : k + 6]) for k in range(0, len(words), 6))
+    texts = [f"{sentence(rng, 30)}\n{wrap(text.split())}\n{sentence(rng, 30)}" for _, text in notices]
+    docs = documents(spark, [*texts, None, "", "\n\n", *(wrap(sentence(rng, 60).split()) for _ in range(100))])
+    found = sorted((r.doc_id, r.paragraph_no, r.family) for r in licences.licence_paragraphs(docs).collect())
+    assert found == [(k, 1, family) for k, (family, _) in enumerate(notices)]
+
+
 def test_licences(spark):
     rng = random.Random(6)
     texts = [None, "", *(sentence(rng, 40) for _ in range(60)), sentence(rng, 30) + "\nReleased under the MIT License."]
@@ -298,6 +328,19 @@ def test_pieces_round_trip_and_best_score(spark):
     assert pieces.encode_texts(pa.array([None, "a"]), pieces.SplitWords(known)).null_count == 1
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
+def test_long_words_are_cut_without_changing_their_pieces():
+    rng, known = random.Random(5), pieces.Pieces.load()
+    letters = ["的一是不了人我在有他这", "ABCdefgh0123+/", "=", "▁x", "é😀a", "tionthes"]
+    words = ["".join(rng.choice(kind) for _ in range(n)) for kind in letters for n in (pieces.LONG, 90, 400)]
+    cut = pieces.SplitWords(known)
+    cut.look_up(words)
+    ids, counts = pieces.split_words([f" {word}" for word in words], known)
+    assert cut.ids.tolist() == ids.tolist() and cut.counts.tolist() == counts.tolist()
+    assert all("".join(pieces.cut_word(word, known)) == word for word in words)
+    assert len(pieces.cut_word(words[2], known)) > 100
+
+
 def test_benchmark_items_inside_documents(spark):
     rng = random.Random(8)
     items = [sentence(rng, n) for n in (15, 30, 55)] + ["two words", None, ""]
