@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.sources.schedule import latest_per_key
+from matchframe.sources.keys import latest_row
 
 APPEARANCE_COLUMNS = (
     "match_ref", "league", "season", "date", "team", "opponent", "venue", "player_id",
@@ -54,15 +54,20 @@ def appearance_problem() -> Column:
 def validate_appearances(player_match: DataFrame) -> ValidatedRows:
     """One row per (match_ref, player_id): the latest scrape, checked.
 
-    Exact repeats count once.  Appearances failing a range check are
+    Exact repeats count once.  Rows are judged before they are shuffled, so columns
+    that only the checks read stay behind.  Appearances failing a range check are
     quarantined with the reason; nulls pass and stay null.
     """
-    latest = latest_per_key(player_match, ["match_ref", "player_id"], "scraped_at",
-                            APPEARANCE_COLUMNS)
-    checked = latest.withColumn("_problem", appearance_problem())
+    judged = player_match.withColumn("_problem", appearance_problem())
+    return split_by_problem(latest_row(judged, ["match_ref", "player_id"], "scraped_at",
+                                       (*APPEARANCE_COLUMNS, "_problem")))
+
+
+def split_by_problem(judged: DataFrame) -> ValidatedRows:
+    """Rows without a ``_problem``, and the others with it as their reason."""
     return ValidatedRows(
-        checked.where(F.col("_problem").isNull()).drop("_problem"),
-        checked.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason"))
+        judged.where(F.col("_problem").isNull()).drop("_problem"),
+        judged.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason"))
 
 
 def appearances(player_match: DataFrame) -> DataFrame:
