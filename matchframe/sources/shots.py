@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.sources.players import ValidatedRows
+from matchframe.sources.keys import any_row
+from matchframe.sources.players import ValidatedRows, split_by_problem
 
 SHOT_COLUMNS = ("shot_id", "game_id", "league", "season", "date", "team", "h_a", "player",
                 "minute", "result", "situation", "shot_type", "x", "y", "xg", "scraped_at")
@@ -37,24 +38,14 @@ def shot_problem() -> Column:
              .when(_not_in("shot_type", SHOT_TYPES), F.lit("unknown shot type")))
 
 
-def unique_shots(shots: DataFrame) -> DataFrame:
-    """One row per shot_id (rows sharing it are identical).
-
-    A grouped ``any_value`` combines map-side, so heavily repeated shots
-    do not pile up in one task.
-    """
-    payload = [c for c in SHOT_COLUMNS if c != "shot_id"]
-    return (shots.groupBy("shot_id")
-            .agg(F.any_value(F.struct(*payload)).alias("_row"))
-            .select("shot_id", *[F.col(f"_row.{c}").alias(c) for c in payload]))
+def judged_shots(shots: DataFrame) -> DataFrame:
+    """The rows as they come, with ``_problem``."""
+    return shots.select(*SHOT_COLUMNS).withColumn("_problem", shot_problem())
 
 
 def validate_shots(shots: DataFrame) -> ValidatedRows:
-    """Unique shots, with impossible ones quarantined with a reason."""
-    checked = unique_shots(shots).withColumn("_problem", shot_problem())
-    return ValidatedRows(
-        checked.where(F.col("_problem").isNull()).drop("_problem"),
-        checked.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason"))
+    """One row per shot_id (rows sharing it are identical), with impossible ones quarantined with a reason."""
+    return split_by_problem(any_row(judged_shots(shots), ["shot_id"]))
 
 
 def valid_shots(shots: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from matchframe.sources.keys import any_row, latest_row, reduced_by_key
 from matchframe.sources.players import validate_appearances
+from matchframe.sources.shots import validate_shots
 
 COLUMNS = ("ref", "player", "name", "at")
 
@@ -41,7 +42,7 @@ def _lowest_exchange(df) -> tuple[str, str]:
 
 
 def test_logs_are_not_sorted_before_their_shuffle(spark, data_dir):
-    for name, validate in (("player_match", validate_appearances),):
+    for name, validate in (("player_match", validate_appearances), ("shots", validate_shots)):
         rows = validate(spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")).rows
         above, below = _lowest_exchange(rows)
         assert "Aggregate" in above and "Aggregate" not in below, name
