@@ -126,18 +126,19 @@ def xg_timeline(spark: SparkSession, base: str) -> DataFrame:
     return timeline_from_shots(shots)
 
 
-def timeline_from_shots(shots: DataFrame) -> DataFrame:
+def timeline_from_shots(shots: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Per (game_id, team, minute): shots, xG, and running xG and goals.
 
     Shots are first reduced to one row per minute, so the running window
-    sees at most one row per minute of a game.
+    sees at most one row per minute of a game. ``also`` names columns that a
+    game's shots share and the result keeps.
     """
-    per_minute = (shots.groupBy("game_id", "team", "minute")
+    per_minute = (shots.groupBy(*also, "game_id", "team", "minute")
                   .agg(F.count(F.lit(1)).alias("n_shots"), F.sum("xg").alias("minute_xg"),
                        F.count(F.when(_goal(), 1)).alias("_goals")))
-    w = (Window.partitionBy("game_id", "team").orderBy("minute")
+    w = (Window.partitionBy(*also, "game_id", "team").orderBy("minute")
          .rowsBetween(Window.unboundedPreceding, 0))
-    return per_minute.select("game_id", "team", "minute", "n_shots", "minute_xg",
+    return per_minute.select(*also, "game_id", "team", "minute", "n_shots", "minute_xg",
                              F.sum("minute_xg").over(w).alias("cum_xg"),
                              F.sum("_goals").over(w).cast("long").alias("cum_goals"))
 
