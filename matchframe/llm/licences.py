@@ -1,9 +1,9 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by templates.
 
-A logistic regression on hashed words and word pairs tells licence families from
-ordinary paragraphs. It learns from the notices below and a bounded sample of
-the corpus. How sure it must be is set on other ordinary paragraphs; anything
-less is unknown. A prediction stands if the paragraph has most of a notice of
+A logistic regression on the notices' words and word pairs tells licence families
+from ordinary paragraphs. It learns from the notices below and every different
+ordinary paragraph of the corpus. How sure it must be is set on all of these as
+well; anything less is unknown. A prediction stands if the paragraph has most of a notice of
 that family.
 
 A long paragraph is judged in overlapping stretches, so that the words around a
@@ -12,14 +12,14 @@ notice don't outvote it. Only paragraphs that can have most of a notice are judg
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.words import once
+from matchframe.operators.quantiles import exact_quantiles
 
 # Common short notices of each licence family.
 NOTICES = {
@@ -49,9 +49,6 @@ NOTICES = {
     "reserved": ["All rights reserved.", "No part of this publication may be reproduced without written permission."],
 }
 FAMILIES = sorted(NOTICES)
-FEATURES = 1 << 15
-# Ordinary paragraphs to learn from, and as many again to set the needed certainty.
-SAMPLE = 4_000
 # At most this share of ordinary paragraphs may look as certain as a licence.
 FALSE_SHARE = 0.001
 MIN_SIMILARITY = 0.7
@@ -127,16 +124,10 @@ def _similarity(notices: dict[str, list]) -> Column:
 
 
 def _ordinary_paragraphs(docs: DataFrame) -> DataFrame:
-    """Twice ``SAMPLE`` different paragraphs without words of licences: those with the lowest hashes."""
+    """All different paragraphs without words of licences."""
     lines = docs.select(F.explode(F.split("text", "\n", -1)).alias("paragraph"))
-    ordinary = F.col("paragraph").rlike(r"\S") & ~F.lower("paragraph").rlike(
-        "licen[cs]e|rights reserved|copyright|permi(t|ssion)")
-    place = F.xxhash64("paragraph")
-    # Hashes alone are made distinct first, so only the chosen paragraphs are shuffled.
-    last = (lines.where(ordinary).select(place.alias("place")).distinct().orderBy("place").limit(2 * SAMPLE)
-            .agg(F.max("place")).first()[0])
-    return (lines.where(place <= F.lit(last).cast("long")).where(ordinary).distinct()
-            .orderBy(place, "paragraph").limit(2 * SAMPLE))
+    return lines.where(F.col("paragraph").rlike(r"\S") & ~F.lower("paragraph").rlike(
+        "licen[cs]e|rights reserved|copyright|permi(t|ssion)")).distinct()
 
 
 def licence_paragraphs(docs: DataFrame) -> DataFrame:
@@ -163,24 +154,25 @@ def licence_paragraphs(docs: DataFrame) -> DataFrame:
                   .withColumn("terms", F.explode(_stretches(sizes)))
                   .withColumn("grams", F.concat("terms", _pairs())).drop("terms"))
 
-    ordinary = _ordinary_paragraphs(docs)
-    ordinary = _grams(ordinary.withColumn("fit", F.pmod(F.hash("paragraph"), F.lit(2)) == 0)).checkpoint()
+    # Paragraphs with the same of the notices' grams count as one row with their number as its weight.
+    vocabulary = sorted({gram for texts in known.values() for grams in texts for gram in grams})
+    ordinary = (_grams(_ordinary_paragraphs(docs))
+                .select(F.array_sort(F.array_distinct(F.filter("grams", lambda g: g.isin(vocabulary)))).alias("grams"))
+                .groupBy("grams").agg(F.count("*").cast("double").alias("weight")).checkpoint())
     label = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")).cast("double")
-    weight = SAMPLE / notices.count()
-    rows = (notices.select("grams", label.alias("label"), F.lit(weight).alias("weight"))
-            .union(ordinary.where("fit").select("grams", F.lit(0.0), F.lit(1.0))).coalesce(1).checkpoint())
-    model = Pipeline(stages=[
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40, family="multinomial"),
-    ]).fit(rows)
+    weight = (ordinary.agg(F.sum("weight")).first()[0] or 1.0) / notices.count()
+    features = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="features").setBinary(True)
+    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40, family="multinomial").fit(
+        features.transform(notices.select("grams", label.alias("label"), F.lit(weight).alias("weight"))
+                           .union(ordinary.select("grams", F.lit(0.0), "weight"))))
 
     chances = vector_to_array("probability")
     def judged(rows: DataFrame) -> DataFrame:
         best = F.array_max(F.slice(F.col("chances"), 2, len(FAMILIES)))
-        return (model.transform(rows).withColumn("chances", chances).withColumn("certain", best)
+        return (model.transform(features.transform(rows)).withColumn("chances", chances).withColumn("certain", best)
                 .drop("features", "rawPrediction", "probability"))
 
-    needed = judged(ordinary.where("not fit")).agg(F.percentile_approx("certain", 1 - FALSE_SHARE, 10_000)).first()[0]
+    needed = exact_quantiles(judged(ordinary), "certain", [1 - FALSE_SHARE], times="weight")[1][0]
     family = F.get(F.array(*map(F.lit, FAMILIES)), F.array_position("chances", F.col("certain")).cast("int") - 2)
     sure = F.when(F.col("certain") > max(needed or 0, 0.5), F.array(family))
     # explode() drops unsure rows; a filter would be pushed down and repeat the work above it.

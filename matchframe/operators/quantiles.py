@@ -30,13 +30,15 @@ def approx_quantiles(df: DataFrame, column: str, probs: list[float],
                  F.percentile_approx(column, probs, accuracy).alias("_q")))
 
 
-def value_counts(df: DataFrame, column: str) -> DataFrame:
+def value_counts(df: DataFrame, column: str, times: str | None = None) -> DataFrame:
     """``v, n, part``: the distinct values of a column (nulls skipped), their counts and their range.
 
-    Every value of a range is smaller than all values of the next. The table is
-    written to the checkpoint folder, so that later passes see the same ranges.
+    A row counts once, or as often as its column ``times`` says. Every value of a
+    range is smaller than all values of the next. The table is written to the
+    checkpoint folder, so that later passes see the same ranges.
     """
-    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(F.count("*").alias("n"))
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(
+        (F.sum(times) if times else F.count("*")).cast("long").alias("n"))
     return materialize(counts.repartitionByRange("v").withColumn("part", F.spark_partition_id()))
 
 
@@ -66,10 +68,11 @@ def quantiles_of_counts(counts: DataFrame, probs: list[float]) -> tuple[int, lis
     return total, out
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> tuple[int, list]:
+def exact_quantiles(df: DataFrame, column: str, probs: list[float], times: str | None = None) -> tuple[int, list]:
     """Linearly interpolated quantiles of a column (nulls skipped).
 
-    Returns ``(n, [value per prob])``; values are None when n is 0.
+    Returns ``(n, [value per prob])``; values are None when n is 0. A row counts
+    once, or as often as its column ``times`` says.
     Quantile q lies at position q*(n-1) of the ascending values.
     """
-    return quantiles_of_counts(value_counts(df, column), probs)
+    return quantiles_of_counts(value_counts(df, column, times), probs)

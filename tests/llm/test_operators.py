@@ -246,12 +246,11 @@ def test_licences_inside_long_lines(spark):
     assert found == [*((k, family) for k, (family, _) in enumerate(notices)), (len(texts), "apache"), (len(texts), "mit")]
 
 
-def test_ordinary_paragraphs_differ(spark, monkeypatch):
-    monkeypatch.setattr(licences, "SAMPLE", 20)
+def test_ordinary_paragraphs_differ(spark):
     lines = [f"line {k}" for k in range(60)]
     docs = documents(spark, [None, "", *("\n".join(lines) for _ in range(50)), "All rights reserved."])
     sample = [r.paragraph for r in licences._ordinary_paragraphs(docs).collect()]
-    assert len(sample) == len(set(sample)) == 40 and set(sample) <= set(lines)
+    assert len(sample) == len(set(sample)) == 60 and set(sample) == set(lines)
 
 
 def test_archives_round_trip(spark):
