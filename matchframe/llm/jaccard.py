@@ -121,40 +121,51 @@ def _groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]
         yield pd.concat(rest, ignore_index=True)
 
 
-def _shared_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per range and set, its shingles that another set has too, with a level for their counts."""
-    for frame in _groups(batches, "range"):
-        for part, rows in frame.groupby("range"):
-            nodes = np.frombuffer(b"".join(rows["nodes"]), dtype=np.int64)
-            sizes, counts = (np.frombuffer(b"".join(rows[c]), dtype=np.int32) for c in ("sizes", "counts"))
-            known, first, place = np.unique(nodes, return_index=True, return_inverse=True)
-            token = _wide(b"".join(rows["tokens"]))
-            order = np.argsort(token, kind="stable")
-            token = token[order]
-            # Most shingles stand alone and go first, so that little is left to sort by set.
-            again = token[1:] == token[:-1]
-            again = np.append(again, False) | np.append(False, again)
-            token, owner = token[again], np.repeat(place.astype(np.int32), counts)[order[again]]
-            if not len(token):
-                continue
-            order = np.lexsort((owner, token))
-            owner, token = owner[order], token[order]
-            # A set that several batches hold counts once.
-            new = np.append(True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1]))
-            owner, token = owner[new], token[new]
-            starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
-            texts = np.diff(starts, append=len(token))
-            texts = np.repeat(texts, texts)
-            owner, token, texts = (x[texts > 1] for x in (owner, token, texts))
-            order = np.argsort(owner, kind="stable")
-            owner, token = owner[order], token[order]
-            level = (2 * np.log2(texts[order])).astype(np.uint8)
-            edges = np.flatnonzero(np.diff(owner, prepend=-1, append=-1))
-            packed = token.view(np.uint8).reshape(-1, 8)[:, :_TOKEN_BYTES]
-            yield pd.DataFrame({
-                "node": known[owner[edges[:-1]]], "size": sizes[first[owner[edges[:-1]]]], "range": part,
-                "tokens": [packed[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])],
-                "levels": [level[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]})
+def _shared_tokens(buckets: int):
+    """Per range and bucket of sets, the shingles that another set has too, with a level for their counts.
+
+    The arrays of a row hold all sets of the bucket, as in ``_dealt_sets``, so the
+    number of rows follows from ranges and buckets, not from the number of sets.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _groups(batches, "range"):
+            for part, rows in frame.groupby("range"):
+                nodes = np.frombuffer(b"".join(rows["nodes"]), dtype=np.int64)
+                sizes, counts = (np.frombuffer(b"".join(rows[c]), dtype=np.int32) for c in ("sizes", "counts"))
+                known, first, place = np.unique(nodes, return_index=True, return_inverse=True)
+                token = _wide(b"".join(rows["tokens"]))
+                order = np.argsort(token, kind="stable")
+                token = token[order]
+                # Most shingles stand alone and go first, so that little is left to sort by set.
+                again = token[1:] == token[:-1]
+                again = np.append(again, False) | np.append(False, again)
+                token, owner = token[again], np.repeat(place.astype(np.int32), counts)[order[again]]
+                if not len(token):
+                    continue
+                order = np.lexsort((owner, token))
+                owner, token = owner[order], token[order]
+                # A set that several batches hold counts once.
+                new = np.append(True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1]))
+                owner, token = owner[new], token[new]
+                starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+                texts = np.diff(starts, append=len(token))
+                texts = np.repeat(texts, texts)
+                owner, token, texts = (x[texts > 1] for x in (owner, token, texts))
+                bucket = known % buckets
+                order = np.lexsort((owner, bucket[owner]))
+                owner, token = owner[order], token[order]
+                level = (2 * np.log2(texts[order])).astype(np.uint8)
+                packed = token.view(np.uint8).reshape(-1, 8)[:, :_TOKEN_BYTES]
+                edges = np.flatnonzero(np.diff(owner, prepend=-1, append=-1))
+                own, counts = owner[edges[:-1]], np.diff(edges).astype(np.int32)
+                cuts = np.flatnonzero(np.diff(bucket[own], prepend=-1, append=-1))
+                yield pd.DataFrame([
+                    (bucket[own[a]], part, known[own[a:b]].tobytes(), sizes[first[own[a:b]]].tobytes(), counts[a:b].tobytes(),
+                     packed[edges[a]:edges[b]].tobytes(), level[edges[a]:edges[b]].tobytes())
+                    for a, b in zip(cuts[:-1], cuts[1:])],
+                    columns=["bucket", "range", "nodes", "sizes", "counts", "tokens", "levels"])
+
+    return run
 
 
 def _islands(token, low, high, node):
@@ -189,11 +200,13 @@ def _leading_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     with sizes 0 and the other node as token, so a large group of copies sends
     few rows.
     """
-    for frame in _groups(batches, "node"):
-        count = frame["levels"].str.len().to_numpy(np.int64)
-        token = _wide(b"".join(frame["tokens"])) | np.repeat(frame["range"].to_numpy(np.int64) << 48, count)
+    for frame in _groups(batches, "bucket"):
+        part = np.repeat(frame["range"].to_numpy(np.int64) << 48, frame["levels"].str.len())
+        token = _wide(b"".join(frame["tokens"])) | part
         level = np.frombuffer(b"".join(frame["levels"]), dtype=np.uint8)
-        node, size = (np.repeat(frame[c].to_numpy(np.int64), count) for c in ("node", "size"))
+        count = np.frombuffer(b"".join(frame["counts"]), dtype=np.int32)
+        node = np.repeat(np.frombuffer(b"".join(frame["nodes"]), dtype=np.int64), count)
+        size = np.repeat(np.frombuffer(b"".join(frame["sizes"]), dtype=np.int32).astype(np.int64), count)
         order = np.lexsort((token, level, node))
         token, node, size = token[order], node[order], size[order]
         starts = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
@@ -321,8 +334,9 @@ def _families(texts: DataFrame, sets: DataFrame) -> DataFrame:
     shared = (texts.select("text")
               .mapInPandas(_dealt_sets(ranges), "range int, nodes binary, sizes binary, counts binary, tokens binary")
               .repartition(ranges, "range").sortWithinPartitions("range")
-              .mapInPandas(_shared_tokens, "node long, size long, range int, tokens binary, levels binary"))
-    leading = (shared.repartition("node").sortWithinPartitions("node")
+              .mapInPandas(_shared_tokens(ranges), "bucket int, range int, nodes binary, sizes binary, counts binary, "
+                                                   "tokens binary, levels binary"))
+    leading = (shared.repartition(ranges, "bucket").sortWithinPartitions("bucket")
                .mapInPandas(_leading_shingles, "token long, low long, high long, node long"))
     links = (leading.repartition("token").sortWithinPartitions("token", "low")
              .mapInPandas(_join_chains, "a long, b long"))

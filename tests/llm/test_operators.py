@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -68,6 +69,16 @@ def test_similar_texts_equal_all_pairs(spark, corpus, monkeypatch, limit):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in rows} == linked(corpus)
 
 
+def test_shared_shingles_of_many_texts_come_in_few_rows():
+    common = " ".join(f"w{k}" for k in range(200))
+    texts = pd.DataFrame({"text": [f"{common} own{k}".encode() for k in range(100)]})
+    dealt = pd.concat(jaccard._dealt_sets(4)(iter([texts]))).sort_values("range", ignore_index=True)
+    shared = pd.concat(jaccard._shared_tokens(4)(iter([dealt])))
+    assert len(shared) <= 4 * 4
+    # Each text shares all its shingles but the last.
+    assert shared["levels"].str.len().sum() == 100 * 196
+
+
 def test_similar_texts_of_empty_table(spark):
     assert jaccard.similar_texts(spark.createDataFrame([], SCHEMA)).count() == 0
 
