@@ -98,6 +98,10 @@ class MatchData:
     def appearances(self) -> DataFrame:
         return self.validated_appearances.rows
 
+    def appearances_by(self, key: str) -> DataFrame:
+        """Appearances for work per ``player_id`` or per ``match_ref``: all rows of one share a task."""
+        return validate_appearances(self.player_match, key).rows
+
     @cached_property
     def validated_shots(self) -> ValidatedRows:
         return validate_shots(self.shots)

@@ -51,16 +51,17 @@ def appearance_problem() -> Column:
     return expr
 
 
-def validate_appearances(player_match: DataFrame) -> ValidatedRows:
+def validate_appearances(player_match: DataFrame, together: str | None = None) -> ValidatedRows:
     """One row per (match_ref, player_id): the latest scrape, checked.
 
     Exact repeats count once.  Rows are judged before they are shuffled, so columns
     that only the checks read stay behind.  Appearances failing a range check are
-    quarantined with the reason; nulls pass and stay null.
+    quarantined with the reason; nulls pass and stay null.  With ``together``, one of
+    the two keys, all rows of a match or of a player share a task.
     """
     judged = player_match.withColumn("_problem", appearance_problem())
     return split_by_problem(latest_row(judged, ["match_ref", "player_id"], "scraped_at",
-                                       (*APPEARANCE_COLUMNS, "_problem")))
+                                       (*APPEARANCE_COLUMNS, "_problem"), [together] if together else None))
 
 
 def split_by_problem(judged: DataFrame) -> ValidatedRows:

@@ -51,3 +51,9 @@ def test_logs_are_not_sorted_before_their_shuffle(spark, data_dir):
 def test_any_row_keeps_one_of_equal_rows(spark):
     rows = _log(spark).where("ref = 'a' and name = 'new'")
     assert rows.count() == 2 and any_row(rows, ["ref", "player"]).count() == 1
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    rows = spark.range(3000).select((F.col("id") % 1000).alias("ref"), F.col("id").alias("player"))
+    found = reduced_by_key(rows, ["ref", "player"], lambda df: df.groupBy("ref", "player").count(), task_rows=100)
+    assert found.count() == 3000 and found.rdd.getNumPartitions() == 30
