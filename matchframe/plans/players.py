@@ -172,7 +172,7 @@ def with_player_form(apps: DataFrame, window: int = 5) -> DataFrame:
 
 def player_form(spark: SparkSession, base: str, window: int = 5) -> DataFrame:
     """Each appearance with the player's mean stats over the previous five."""
-    return with_player_form(MatchData(spark, base).appearances, window).select(
+    return with_player_form(MatchData(spark, base).appearances_by("player_id"), window).select(
         "match_ref", "player_id", "date", "team", "n_prior", *[f"{s}_form" for s in FORM_STATS])
 
 

@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from matchframe.plans import players
 from matchframe.sources.keys import any_row, latest_row, reduced_by_key
 from matchframe.sources.players import validate_appearances
 from matchframe.sources.shots import validate_shots
@@ -57,3 +58,12 @@ def test_tasks_follow_the_number_of_rows(spark):
     rows = spark.range(3000).select((F.col("id") % 1000).alias("ref"), F.col("id").alias("player"))
     found = reduced_by_key(rows, ["ref", "player"], lambda df: df.groupBy("ref", "player").count(), task_rows=100)
     assert found.count() == 3000 and found.rdd.getNumPartitions() == 30
+
+
+def test_work_per_player_or_per_match_shuffles_the_logs_once(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    for job in (players.player_form,):
+        plan = job(spark, base)._jdf.queryExecution().executedPlan().toString()
+        keyed = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and
+                 ("player_id" in line or "match_ref" in line)]
+        assert len(keyed) == 1, (job.__name__, keyed)
