@@ -88,7 +88,7 @@ def player_name_collisions(spark: SparkSession, base: str) -> DataFrame:
 
 def player_transfers(spark: SparkSession, base: str) -> DataFrame:
     """Appearances for a different team than the player's previous one."""
-    apps = MatchData(spark, base).appearances
+    apps = MatchData(spark, base).appearances_by("player_id")
     w = entity_window(["player_id"], ["date", "match_ref"])
     return (apps.select("player_id", "team", "date",
                         F.lag("team").over(w).alias("from_team"),
