@@ -212,7 +212,7 @@ def player_venue_splits(spark: SparkSession, base: str) -> DataFrame:
     A range frame over the day number takes every strictly earlier date,
     whatever the number of appearances on one day.
     """
-    apps = MatchData(spark, base).appearances.withColumn("_day", F.unix_date("date"))
+    apps = MatchData(spark, base).appearances_by("player_id").withColumn("_day", F.unix_date("date"))
     earlier = (Window.partitionBy("player_id").orderBy("_day")
                .rangeBetween(Window.unboundedPreceding, -1))
 
