@@ -279,7 +279,7 @@ def workload_features(spark: SparkSession, base: str) -> DataFrame:
     A starter's minutes count for whichever team they were played. ``rest_days`` is
     null for a team's first match, ``starter_minutes`` where no starter is recorded.
     """
-    return team_workload(MatchData(spark, base).appearances)
+    return team_workload(MatchData(spark, base).appearances_by("player_id"))
 
 
 RATING_PENALTY = 100.0
