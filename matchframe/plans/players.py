@@ -341,7 +341,7 @@ def approx_distinct_players(spark: SparkSession, base: str) -> DataFrame:
 def approx_player_npxg_quantiles(spark: SparkSession, base: str,
                                  min_minutes: int = 900) -> DataFrame:
     """Quantiles of players' non-penalty xG per 90 within a 1e-4 rank error."""
-    apps = MatchData(spark, base).appearances.where(F.col("npxg").isNotNull())
+    apps = MatchData(spark, base).appearances_by("player_id").where(F.col("npxg").isNotNull())
     rates = (apps.groupBy("league", "season", "player_id")
              .agg(F.sum("npxg").alias("_npxg"), F.sum("minutes").alias("_min"))
              .where(F.col("_min") >= min_minutes)
