@@ -158,7 +158,7 @@ def _weighted_sum_minutes(cond: Column) -> tuple[Column, Column]:
 
 def squad_depth(spark: SparkSession, base: str) -> DataFrame:
     """Starters' minus substitutes' xG per 90 for each team and match."""
-    return squad_depth_stats(MatchData(spark, base).appearances)
+    return squad_depth_stats(MatchData(spark, base).appearances_by("match_ref"))
 
 
 def with_player_form(apps: DataFrame, window: int = 5) -> DataFrame:
