@@ -62,7 +62,7 @@ def _weighted(stat: str, cond: Column | None = None) -> tuple[Column, Column]:
 
 def team_minutes_check(spark: SparkSession, base: str) -> DataFrame:
     """Per team and match: appearances, starters, minutes and the opponent's presence."""
-    apps = MatchData(spark, base).appearances
+    apps = MatchData(spark, base).appearances_by("match_ref")
     per_team = (apps.groupBy("match_ref", "team")
                 .agg(F.min("date").alias("date"), F.count(F.lit(1)).alias("players"),
                      F.count(F.when(F.col("starter"), 1)).alias("starters"),
