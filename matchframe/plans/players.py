@@ -197,7 +197,7 @@ def lineup_form(apps: DataFrame, window: int = 5) -> DataFrame:
 
 def lineup_form_features(spark: SparkSession, base: str, window: int = 5) -> DataFrame:
     """Each starting eleven rated by its players' own earlier form."""
-    return lineup_form(MatchData(spark, base).appearances, window)
+    return lineup_form(MatchData(spark, base).appearances_by("player_id"), window)
 
 
 def write_lineup_form(spark: SparkSession, base: str, out: str) -> None:
