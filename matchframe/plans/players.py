@@ -254,7 +254,7 @@ def team_player_form(apps: DataFrame, window: int = 5) -> DataFrame:
 
 def player_feature_table(spark: SparkSession, base: str, window: int = 5) -> DataFrame:
     """Team form of player-level stats per match, from earlier matches only."""
-    return team_player_form(MatchData(spark, base).appearances, window)
+    return team_player_form(MatchData(spark, base).appearances_by("match_ref"), window)
 
 
 def team_workload(apps: DataFrame, days: int = 28) -> DataFrame:
