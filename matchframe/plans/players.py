@@ -104,7 +104,7 @@ def top_players_npxg(spark: SparkSession, base: str, top: int = 10) -> DataFrame
     The rank filter sits right above the window, which Spark turns into a
     per-partition group limit before the shuffle.
     """
-    apps = MatchData(spark, base).appearances
+    apps = MatchData(spark, base).appearances_by("player_id")
     per_player = (apps.groupBy("league", "season", "player_id")
                   .agg(F.sum(F.col("npxg").cast(XG_DECIMAL)).cast("double").alias("npxg"),
                        F.sum("minutes").cast("long").alias("minutes"),
@@ -143,7 +143,7 @@ def minutes_weighted_team_stats(apps: DataFrame) -> DataFrame:
 
 def minutes_weighted_stats(spark: SparkSession, base: str) -> DataFrame:
     """Team-level stats per match, each player weighted by minutes played."""
-    return minutes_weighted_team_stats(MatchData(spark, base).appearances)
+    return minutes_weighted_team_stats(MatchData(spark, base).appearances_by("match_ref"))
 
 
 def squad_depth_stats(apps: DataFrame) -> DataFrame:
@@ -311,7 +311,7 @@ def adjusted_player_ratings(spark: SparkSession, base: str) -> DataFrame:
     A ridge regression over all matches: one rating per person, whatever the
     club, and one home advantage. Few minutes keep a rating close to 0.
     """
-    rated = materialize(rated_matches(MatchData(spark, base).appearances))
+    rated = materialize(rated_matches(MatchData(spark, base).appearances_by("match_ref")))
     played = (rated.select(F.inline(F.arrays_zip("players", "minutes"))).groupBy(F.col("players").alias("player_id"))
               .agg(F.count(F.lit(1)).alias("matches"), F.sum("minutes").cast("long").alias("minutes")))
     return (played.join(fit_ridge(rated, RATING_PENALTY, RATING_PRECISION), "player_id")
@@ -321,7 +321,7 @@ def adjusted_player_ratings(spark: SparkSession, base: str) -> DataFrame:
 def xg_source_agreement(spark: SparkSession, base: str) -> DataFrame:
     """Player logs' team xG against the schedule's team xG on the same day."""
     data = MatchData(spark, base)
-    per_team = (data.appearances.groupBy("match_ref", "team")
+    per_team = (data.appearances_by("match_ref").groupBy("match_ref", "team")
                 .agg(F.min("date").alias("date"), F.sum("xg").alias("player_xg")))
     txg = data.team_xg.select("team", "date", "game_id", F.col("xg_for").alias("schedule_xg"))
     return (per_team.join(txg, ["team", "date"])

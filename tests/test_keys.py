@@ -62,7 +62,8 @@ def test_tasks_follow_the_number_of_rows(spark):
 
 def test_work_per_player_or_per_match_shuffles_the_logs_once(spark, data_dir):
     base = f"{data_dir}/sf0.001"
-    for job in (players.player_form,):
+    for job in (players.player_transfers, players.player_form, players.player_venue_splits, players.player_per90_rates,
+                players.approx_player_npxg_quantiles, players.squad_depth, players.team_minutes_check):
         plan = job(spark, base)._jdf.queryExecution().executedPlan().toString()
         keyed = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and
                  ("player_id" in line or "match_ref" in line)]
