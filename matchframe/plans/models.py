@@ -292,7 +292,7 @@ def side_differences(base_rows: DataFrame, form: DataFrame, columns: dict[str, s
 
 
 def _model_features(data: ModelData) -> DataFrame:
-    form = player_jobs.team_player_form(data.appearances)
+    form = player_jobs.team_player_form(data.appearances_by("match_ref"))
     cols = ["xg_w", "progressive_passes_w", "pressures_w", "defensive_actions_w", "depth_gap"]
     rows = data.stable_features.join(data.elo_diff, "match_id", "left").select(
         *data.stable_features.columns, "elo_diff")
@@ -413,7 +413,7 @@ def model_lead_confidence(spark: SparkSession, base: str) -> DataFrame:
     line-up model knows only the starters' own earlier form.
     """
     data = ModelData(spark, base)
-    rows = side_differences(data.model_split, player_jobs.lineup_form(data.appearances),
+    rows = side_differences(data.model_split, player_jobs.lineup_form(data.appearances_by("player_id")),
                             {c: c for c in LINEUP_SET})
     usable = materialize(_bookmaker(rows).where(known_result()).dropna(subset=TEAM_SET + ELO_SET + LINEUP_SET))
     train, scored = usable.where(is_train()), usable.where(is_test() & F.col("b_p_home").isNotNull())
