@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -367,15 +369,22 @@ def boosted_probabilities(train: DataFrame, test: DataFrame, features: list[str]
     """``test`` with probabilities from gradient-boosted trees fitted on ``train``; no feature may be null.
 
     MLlib's trees are binary, so one model per class (that class against the
-    rest) is fitted and the three scores are renormalised to sum to 1.
+    rest) is fitted and the three scores are renormalised to sum to 1. Each fit is a
+    long chain of short jobs, so the three run side by side.
     """
     assemble = VectorAssembler(inputCols=features, outputCol="_features").transform
     fitted = materialize(assemble(train).select("_features", "result"))
-    scored = assemble(test)
-    for cls in CLASSES:
+
+    def fit(cls: str):
         gbt = GBTClassifier(featuresCol="_features", labelCol="_y", maxIter=max_iter,
                             maxDepth=max_depth, seed=7)
-        model = gbt.fit(fitted.withColumn("_y", (F.col("result") == cls).cast("double")))
+        return gbt.fit(fitted.withColumn("_y", (F.col("result") == cls).cast("double")))
+
+    with ThreadPoolExecutor(len(CLASSES)) as pool:
+        tasks = [pool.submit(inheritable_thread_target(train.sparkSession)(fit), cls) for cls in CLASSES]
+    scored = assemble(test)
+    for cls, task in zip(CLASSES, tasks):
+        model = task.result()
         model = (model.setProbabilityCol(f"_prob_{cls}").setRawPredictionCol(f"_raw_{cls}")
                  .setPredictionCol(f"_pred_{cls}"))
         scored = model.transform(scored).withColumn(

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -91,6 +92,13 @@ def test_boosted_trees_learn_what_decides_the_result(spark):
     assert len(found) == 300 and log_loss(p, found["result"]) < 0.6
 
 
+def test_the_boosted_models_of_all_results_are_fitted_side_by_side(spark, monkeypatch):
+    meet, fit = Barrier(3, timeout=60), models.GBTClassifier.fit
+    monkeypatch.setattr(models.GBTClassifier, "fit", lambda self, rows: (meet.wait(), fit(self, rows))[1])
+    table = spark.createDataFrame([(float(k), "HDA"[k % 3]) for k in range(30)], "a double, result string")
+    assert models.boosted_probabilities(table, table, ["a"], max_iter=1).count() == 30
+
+
 def test_boosted_scores_share_the_rows_of_the_comparison(spark, base):
     found = {r.model: r for r in models.boosted_model_scores(spark, base).collect()}
     compared = {r.model: r for r in models.feature_set_ablation(spark, base).collect()}
